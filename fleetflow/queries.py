@@ -11,11 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetflow.operators import approx as ap
 from fleetflow.operators import frames as fr
 from fleetflow.operators import metrics as me
+from fleetflow.operators import quality as qu
 from fleetflow.operators import status as st
+from fleetflow.operators import store as so
 from fleetflow.operators import text as tx
-from fleetflow.sources.topics import read_frames, read_frames_raw, read_text, read_text_raw, table_path
+from fleetflow.sources.topics import (
+    read_frames, read_frames_raw, read_stat_log_raw, read_status_store, read_text, read_text_raw, table_path,
+)
 
 
 def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,3 +149,93 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.top_words(_lines(spark, tables_dir))
+
+
+# Input quality --------------------------------------------------------------
+
+def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_status_store(spark, table_path(tables_dir, "status_store"))
+
+
+def _stat_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_stat_log_raw(spark, table_path(tables_dir, "stat_minute_log"))
+
+
+def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qu.reject_counts(_frames(spark, tables_dir))
+
+
+def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qu.redelivered_records(_frames(spark, tables_dir))
+
+
+def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qu.offset_gaps(_frames(spark, tables_dir))
+
+
+def late_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qu.late_frames(_frames(spark, tables_dir))
+
+
+def key_vehicle_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qu.key_vehicle_mismatch(_frames(spark, tables_dir))
+
+
+def mixed_vehicle_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qu.mixed_vehicle_frames(_frames(spark, tables_dir))
+
+
+def reading_counts_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qu.reading_counts_by_code(_frames(spark, tables_dir))
+
+
+def vehicle_protocols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qu.vehicle_protocols(_frames(spark, tables_dir))
+
+
+# Stored state ---------------------------------------------------------------
+
+def status_store_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return so.status_store_rejects(_store(spark, tables_dir))
+
+
+def status_restart_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return so.status_changes_after_store(_store(spark, tables_dir), _frames(spark, tables_dir))
+
+
+def latest_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return so.latest_status_upsert(_store(spark, tables_dir), _frames(spark, tables_dir))
+
+
+def stat_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return so.stat_log_rejects(_stat_log(spark, tables_dir))
+
+
+def stat_minute_materialize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return so.stat_minute_materialize(_stat_log(spark, tables_dir))
+
+
+def minute_sums_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return so.minute_sums_resume(_stat_log(spark, tables_dir), _frames(spark, tables_dir))
+
+
+# Approximate ----------------------------------------------------------------
+
+def approx_active_vehicles_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.approx_active_vehicles_per_hour(_frames(spark, tables_dir))
+
+
+def approx_series_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.approx_series_per_day(_frames(spark, tables_dir))
+
+
+def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.approx_distinct_words(_lines(spark, tables_dir))
+
+
+def approx_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.approx_heavy_words(_lines(spark, tables_dir))
+
+
+def approx_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.approx_clock_skew(_frames(spark, tables_dir))

@@ -201,3 +201,8 @@ SELECT src_partition, src_offset, pos, vehicle_id, metric_code, value, reading_m
 FROM readings
 WHERE metric_code IN ('BMS_SOC', 'GB_VEH_SOC', 'BUS_TOTAL_MILEAGE', 'GB_VEH_TOTAL_MILEAGE')
 """
+
+READ_FRAMES_SQL = """
+SELECT DISTINCT ON (src_partition, src_offset) key, payload, src_partition, src_offset, record_ts
+FROM telemetry_frames
+"""

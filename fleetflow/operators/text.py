@@ -44,19 +44,29 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "word", "n")
 
 
-def tag_long_texts(lines: DataFrame, min_length: int = 6) -> DataFrame:
-    """Lines of at least ``min_length`` UTF-16 units as ``'R' + text + length``."""
+def tag_lines(lines: DataFrame, min_length: int = 6) -> DataFrame:
+    """Lines of at least ``min_length`` UTF-16 units as ``'R' + text + length`` (row by row)."""
     n = utf16_length(F.col("text"))
-    return (unique_lines(lines).where(F.col("text").isNotNull() & (n >= min_length))
+    return (lines.where(F.col("text").isNotNull() & (n >= min_length))
             .select(*LINE_KEY, F.concat(F.lit("R"), F.col("text"), n.cast("string")).alias("tagged")))
 
 
-def text_lengths(lines: DataFrame) -> DataFrame:
-    """Each line's length in UTF-16 units as decimal text."""
-    return (unique_lines(lines).where(F.col("text").isNotNull())
+def length_lines(lines: DataFrame) -> DataFrame:
+    """Each line's length in UTF-16 units as decimal text (row by row)."""
+    return (lines.where(F.col("text").isNotNull())
             .select(*LINE_KEY, utf16_length(F.col("text")).cast("string").alias("length_text")))
 
 
+def tag_long_texts(lines: DataFrame, min_length: int = 6) -> DataFrame:
+    """Tagged long lines of the topic, copies once."""
+    return tag_lines(unique_lines(lines), min_length)
+
+
+def text_lengths(lines: DataFrame) -> DataFrame:
+    """Lengths of the topic's lines, copies once."""
+    return length_lines(unique_lines(lines))
+
+
 # Reference SQL (DuckDB) -----------------------------------------------------
 
 # Unique lines, their kept tokens and positions among kept tokens.
@@ -103,3 +113,15 @@ SELECT src_partition, src_offset, {_UTF16_LEN}::VARCHAR AS length_text
 FROM (SELECT DISTINCT ON (src_partition, src_offset) src_partition, src_offset, text FROM text_lines)
 WHERE text IS NOT NULL
 """
+
+READ_TEXT_SQL = """
+SELECT DISTINCT ON (src_partition, src_offset) key, text, src_partition, src_offset, record_ts FROM text_lines
+"""
+
+WRITE_WORD_COUNTS_SQL = "WITH " + TOKENS_CTE + """
+SELECT word AS message_key, count(*)::VARCHAR AS message_value FROM tokens GROUP BY word
+"""
+
+WORD_COUNT_JOB_SQL = "WITH " + TOKENS_CTE + """
+SELECT word, count(*) AS n, count(*)::VARCHAR AS count_text FROM tokens GROUP BY word
+"""

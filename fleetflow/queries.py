@@ -18,9 +18,17 @@ from fleetflow.operators import quality as qu
 from fleetflow.operators import status as st
 from fleetflow.operators import store as so
 from fleetflow.operators import text as tx
+from fleetflow.config import DAY_MS
+from fleetflow.plans import jobs as jb
+from fleetflow.session import new_work_dir
+from fleetflow.sinks import messages as ms
+from fleetflow.sinks.folders import BATCH_COL, read_changelog, read_topic, write_batch
+from fleetflow.sinks.tables import LatestStatusTable
 from fleetflow.sources.topics import (
-    read_frames, read_frames_raw, read_stat_log_raw, read_status_store, read_text, read_text_raw, table_path,
+    read_frames, read_frames_raw, read_stat_log_raw, read_status_store, read_text, read_text_raw, stream_frames,
+    stream_text, table_path,
 )
+from fleetflow.streaming.pipelines import drop_redelivered, pass_through
 
 
 def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,3 +247,149 @@ def approx_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ap.approx_clock_skew(_frames(spark, tables_dir))
+
+
+# Sinks ------------------------------------------------------------------------
+
+def _publish_and_read(spark: SparkSession, df: DataFrame, label: str, key: list[str],
+                      order: list[str] = ()) -> DataFrame:
+    """Write ``df`` as one batch of a topic folder and return what the folder holds."""
+    path = new_work_dir(spark, label)
+    write_batch(df, path, 0, key=key, order=order)
+    return read_topic(spark, path).drop(BATCH_COL)
+
+
+def write_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    msgs = ms.status_messages(st.status_changes(_frames(spark, tables_dir)))
+    return _publish_and_read(spark, msgs, "status-topic", ["message_key"], ["src_partition", "src_offset"])
+
+
+def write_window_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    msgs = ms.window_sum_messages(me.metric_window_sums(_frames(spark, tables_dir)))
+    out = _publish_and_read(spark, msgs, "stat-minute", ["message_key"])
+    return out.select("message_key", "total", "message_value")
+
+
+def write_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    msgs = ms.word_count_messages(tx.word_counts(_lines(spark, tables_dir)))
+    return _publish_and_read(spark, msgs, "word-counts", ["message_key"]).select("message_key", "message_value")
+
+
+def write_plain_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    msgs = ms.plain_keyed_messages(me.metric_readings(_frames(spark, tables_dir)))
+    return _publish_and_read(spark, msgs, "plain-keyed", ["message_key"], ["src_partition", "src_offset", "pos"])
+
+
+def tag_long_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tagged long texts, passed through an intermediate folder and read back."""
+    return _publish_and_read(spark, tx.tag_long_texts(_lines(spark, tables_dir)), "tagged-text",
+                             ["src_partition", "src_offset"])
+
+
+def text_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text lengths, passed through an intermediate folder and read back."""
+    return _publish_and_read(spark, tx.text_lengths(_lines(spark, tables_dir)), "text-length",
+                             ["src_partition", "src_offset"])
+
+
+def fleet_status_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the newest reports into a copy of the status table, then serve its whole content."""
+    table = LatestStatusTable(new_work_dir(spark, "latest-status"))
+    table.upsert(so.readable_store(_store(spark, tables_dir)))
+    table.upsert(st.latest_status(_frames(spark, tables_dir)))
+    return table.read(spark)
+
+
+# Jobs and streams -------------------------------------------------------------
+
+def _frame_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_frames(spark, tables_dir, file_glob="telemetry_frames.parquet")
+
+
+def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_text(spark, tables_dir, file_glob="text_lines.parquet")
+
+
+def vehicle_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = jb.vehicle_status_job(spark, _frame_stream(spark, tables_dir), new_work_dir(spark, "status-job"))
+    return out.select(*st.STATUS_COLS)
+
+
+def status_changes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vehicle_status_job(spark, tables_dir)
+
+
+def latest_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "status-stream")
+    jb.vehicle_status_job(spark, _frame_stream(spark, tables_dir), root)
+    return jb.latest_status_table(spark, jb.Layout(root))
+
+
+def minute_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = jb.minute_statistics_job(spark, _frame_stream(spark, tables_dir), new_work_dir(spark, "stats-job"))
+    return out.select("vehicle_id", "metric_code", "window_start_ms", "total")
+
+
+def metric_window_sums_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return minute_statistics_job(spark, tables_dir)
+
+
+def metric_window_sums_late(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute sums that drop records more than one day behind the stream's event time."""
+    out = jb.minute_statistics_job(spark, _frame_stream(spark, tables_dir), new_work_dir(spark, "stats-late"),
+                                   lateness_ms=DAY_MS)
+    return out.select("vehicle_id", "metric_code", "window_start_ms", "total")
+
+
+def metric_window_updates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every running-sum update the statistics changelog received, per micro-batch."""
+    root = new_work_dir(spark, "stats-updates")
+    jb.minute_statistics_job(spark, _frame_stream(spark, tables_dir), root)
+    return jb.sum_updates(spark, jb.Layout(root))
+
+
+def soc_window_sums_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = jb.Layout(new_work_dir(spark, "soc-stream"))
+    jb.land_telemetry(spark, _frame_stream(spark, tables_dir), layout)
+    jb.start_first_charge_sums(spark, layout).awaitTermination()
+    return read_changelog(spark, layout.table("soc_minute"), ["vehicle_id", "window_start_ms"])
+
+
+def telemetry_fanout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jb.telemetry_fanout_job(spark, _frame_stream(spark, tables_dir), new_work_dir(spark, "fanout"))
+
+
+def frame_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jb.frame_ingest_job(spark, _frame_stream(spark, tables_dir), new_work_dir(spark, "ingest"))
+
+
+def frames_dedupe_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records with redelivered copies dropped by the streaming de-duplicator."""
+    root = new_work_dir(spark, "dedupe-stream")
+    clean = drop_redelivered(_frame_stream(spark, tables_dir))
+    pass_through(clean, f"{root}/frames", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/frames").select("key", "payload", "src_partition", "src_offset", "record_ts")
+
+
+def custom_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Example user pipeline on the shared stream: tracked readings with negative values."""
+    return jb.custom_stream_job(spark, _frame_stream(spark, tables_dir), new_work_dir(spark, "custom"),
+                                jb.negative_gauge_readings, name="negative_gauges")
+
+
+def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jb.word_count_job(spark, _line_stream(spark, tables_dir), new_work_dir(spark, "word-count"))
+
+
+def word_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return word_count_job(spark, tables_dir).select("word", "n")
+
+
+def tag_long_text_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jb.text_through_topic(spark, _line_stream(spark, tables_dir), new_work_dir(spark, "tag-stream"),
+                                 tx.tag_lines)
+
+
+def text_length_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jb.text_through_topic(spark, _line_stream(spark, tables_dir), new_work_dir(spark, "length-stream"),
+                                 tx.length_lines)

@@ -59,20 +59,26 @@ def read_stat_log(spark: SparkSession, path: str) -> DataFrame:
     return read_stat_log_raw(spark, path).dropDuplicates(["src_partition", "src_offset"])
 
 
-def _stream_parquet(spark, schema, path, max_files_per_trigger):
+def _stream_parquet(spark, schema, folder, max_files_per_trigger, file_glob):
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(folder)
 
 
-def stream_frames(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Telemetry records as a stream from a folder of dumps, in file order."""
-    return _stream_parquet(spark, FRAME_SCHEMA, path, max_files_per_trigger)
+def stream_frames(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                  file_glob: str | None = None) -> DataFrame:
+    """Telemetry records as a stream from a folder of dump files (optionally only those matching
+    ``file_glob``), picked up in file order."""
+    return _stream_parquet(spark, FRAME_SCHEMA, folder, max_files_per_trigger, file_glob)
 
 
-def stream_text(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return _stream_parquet(spark, TEXT_SCHEMA, path, max_files_per_trigger)
+def stream_text(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                file_glob: str | None = None) -> DataFrame:
+    """Text records as a stream from a folder of dump files."""
+    return _stream_parquet(spark, TEXT_SCHEMA, folder, max_files_per_trigger, file_glob)
 
 
 def _kafka(spark, bootstrap, topic, starting_offsets, max_offsets_per_trigger, options):

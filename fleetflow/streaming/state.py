@@ -1,0 +1,122 @@
+"""Per-group state functions for ``applyInPandasWithState``.
+
+Both run vectorised over the Arrow batches of one group in one micro-batch;
+their state is small and bounded per group, and never times out.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+
+# Offset chunk that keys the de-duplication state: one group per partition and
+# 2^16 consecutive offsets, holding the seen offsets as a few intervals.
+DEDUPE_CHUNK_OFFSETS = 1 << 16
+
+SEEN_STATE = T.StructType([
+    T.StructField("starts", T.ArrayType(T.LongType())),
+    T.StructField("ends", T.ArrayType(T.LongType())),
+])
+
+
+def _merge_runs(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[list, list]:
+    """Union of closed intervals and single offsets, as sorted disjoint intervals."""
+    s = np.concatenate([starts, offsets]).astype(np.int64)
+    e = np.concatenate([ends, offsets]).astype(np.int64)
+    order = np.argsort(s, kind="mergesort")
+    s, e = s[order], e[order]
+    out_s, out_e = [], []
+    for a, b in zip(s.tolist(), e.tolist()):
+        if out_e and a <= out_e[-1] + 1:
+            if b > out_e[-1]:
+                out_e[-1] = b
+        else:
+            out_s.append(a)
+            out_e.append(b)
+    return out_s, out_e
+
+
+def drop_seen_offsets(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Pass each ``src_offset`` of the group once, across micro-batches and restarts.
+
+    State: the offsets already passed, as sorted disjoint intervals.
+    """
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    if state.exists:
+        starts, ends = state.get
+        starts = np.asarray(starts, dtype=np.int64)
+        ends = np.asarray(ends, dtype=np.int64)
+    else:
+        starts = ends = np.empty(0, dtype=np.int64)
+    offsets = pdf["src_offset"].to_numpy(dtype=np.int64)
+    if len(starts):
+        i = np.searchsorted(starts, offsets, side="right") - 1
+        seen = (i >= 0) & (offsets <= ends[np.clip(i, 0, None)])
+    else:
+        seen = np.zeros(len(offsets), dtype=bool)
+    fresh = pdf[~seen].drop_duplicates(subset=["src_offset"])
+    if len(fresh):
+        new_s, new_e = _merge_runs(starts, ends, np.unique(fresh["src_offset"].to_numpy(dtype=np.int64)))
+        state.update((new_s, new_e))
+    yield fresh
+
+
+STATUS_STATE = T.StructType([
+    T.StructField("status", T.IntegerType()),
+    T.StructField("reading_ms", T.LongType()),
+    T.StructField("partitions", T.ArrayType(T.IntegerType())),
+    T.StructField("high_offsets", T.ArrayType(T.LongType())),
+])
+
+STATUS_EVENTS = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("src_partition", T.IntegerType()),
+    T.StructField("src_offset", T.LongType()),
+    T.StructField("vehicle_id", T.StringType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("reading_ms", T.LongType()),
+])
+
+CHANGE = "change"
+LATEST = "latest"
+
+
+def track_status(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Walk one vehicle's accepted statuses in arrival order against its stored status.
+
+    Emits a ``change`` row for each status that is the vehicle's first or
+    differs from the previous one, and one ``latest`` row with the last
+    report of the batch.  State: last status and report time, plus the
+    highest offset seen per partition, so records at or below it (replays,
+    redelivered copies) are ignored.  Each partition's records must arrive in
+    offset order, as a topic delivers them.
+    """
+    vehicle = key[0]
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    pdf = (pdf.sort_values(["src_partition", "src_offset"], kind="mergesort")
+              .drop_duplicates(subset=["src_partition", "src_offset"]))
+    if state.exists:
+        last_status, last_ms, parts, highs = state.get
+        high = dict(zip(list(parts), list(highs)))
+    else:
+        last_status, last_ms, high = None, None, {}
+    floor = pdf["src_partition"].map(lambda p: high.get(int(p), -1)).to_numpy(dtype=np.int64)
+    pdf = pdf[pdf["src_offset"].to_numpy(dtype=np.int64) > floor]
+    if pdf.empty:
+        return
+    statuses = pdf["status"].to_numpy(dtype=np.int64)
+    before = np.empty_like(statuses)
+    before[0] = -1 if last_status is None else int(last_status)
+    before[1:] = statuses[:-1]
+    changes = pdf[statuses != before]
+    for p, o in pdf.groupby("src_partition")["src_offset"].max().items():
+        high[int(p)] = max(int(o), high.get(int(p), -1))
+    tail = pdf.iloc[-1]
+    tail_ms = None if pd.isna(tail["reading_ms"]) else int(tail["reading_ms"])
+    state.update((int(tail["status"]), tail_ms, list(high.keys()), list(high.values())))
+    out = pd.concat([changes.assign(kind=CHANGE), pdf.iloc[[-1]].assign(kind=LATEST)], ignore_index=True)
+    out["vehicle_id"] = vehicle
+    yield out[["kind", "src_partition", "src_offset", "vehicle_id", "status", "reading_ms"]]

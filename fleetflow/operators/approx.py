@@ -73,7 +73,7 @@ def approx_clock_skew(frames: DataFrame, accuracy: int = 10_000) -> DataFrame:
     rows = (accepted_statuses(decode(frames))
             .where(F.col("reading_ms").isNotNull())
             .select(*FRAME_KEY, "vehicle_id", (epoch_ms(F.col("record_ts")) - F.col("reading_ms")).alias("delay"))
-            .dropDuplicates(FRAME_KEY))
+            .distinct())
     q = F.percentile_approx("delay", [0.5, 0.95], accuracy)
     return (rows.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("vehicle_id", "n", F.col("_q")[0].cast("double").alias("p50_ms"),

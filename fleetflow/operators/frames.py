@@ -6,9 +6,14 @@ been decoded and narrowed to the few columns the result needs, so the
 de-duplication shuffle carries small typed rows instead of whole payloads.
 
 The payload is parsed once per frame.  Everything derived from the parsed
-list is computed in one projection and turned into rows by a generator
-(``inline``), so later filters cannot be pushed back onto the JSON parser and
-re-run it.
+list is computed in one projection and turned into rows by an *outer*
+generator whose empty rows are dropped afterwards: filters then sit above the
+generator and cannot be pushed back onto the JSON parser to re-run it (the
+optimizer infers such a filter for a plain ``inline``).
+
+Redelivered copies agree in every column, so dropping them is a ``distinct``
+over the narrow result: a hash aggregate that reuses the partitioning by
+record when the input was spread that way.
 """
 
 from __future__ import annotations
@@ -29,6 +34,23 @@ FRAME_KEY = ["src_partition", "src_offset"]
 READING_KEY = ["src_partition", "src_offset", "pos"]
 
 
+def spread(frames: DataFrame) -> DataFrame:
+    """Batch input with fewer partitions than the cluster has cores, hash-spread by record.
+
+    Parsing JSON is the costliest step, so a dump stored as a few large files
+    is redistributed before it; the hash on ``(src_partition, src_offset)``
+    also co-locates redelivered copies, which lets the later de-duplication
+    reuse this partitioning.  Inputs already split across enough tasks are
+    left as they are, so large scans add no shuffle.
+    """
+    if frames.isStreaming:
+        return frames
+    target = frames.sparkSession.sparkContext.defaultParallelism
+    if frames.rdd.getNumPartitions() >= target:
+        return frames
+    return frames.repartition(target, "src_partition", "src_offset")
+
+
 def decode(frames: DataFrame) -> DataFrame:
     """One row per delivered frame: key, position, ``frame_error`` and ``readings``.
 
@@ -36,12 +58,20 @@ def decode(frames: DataFrame) -> DataFrame:
     reading_ms>>``, null when the frame is unusable; ``frame_error`` then says
     why (``undecodable`` or ``null_reading``).
     """
-    parsed = frames.select("key", *FRAME_COLS, parse_payload(F.col("payload")).alias("_parsed"))
+    parsed = spread(frames).select("key", *FRAME_COLS, parse_payload(F.col("payload")).alias("_parsed"))
     p = F.col("_parsed")
     return parsed.select("key", *FRAME_COLS, frame_error(p).alias("frame_error"),
                          readings_array(p).alias("readings"))
 
 
+def generate(decoded: DataFrame, keep_cols: Sequence[str], rows: Column, marker: str = "pos") -> DataFrame:
+    """Rows of the struct array ``rows`` beside ``keep_cols``; frames with none give no row.
+
+    ``marker`` is a field never null in a generated row.
+    """
+    return decoded.select(*keep_cols, F.inline_outer(rows)).where(F.col(marker).isNotNull())
+
+
 def explode_readings(decoded: DataFrame, keep: Callable[[Column], Column] | None = None,
                      extra: Sequence[str] = ()) -> DataFrame:
     """Readings of usable frames as rows (copies kept), optionally only those passing ``keep``.
@@ -50,28 +80,24 @@ def explode_readings(decoded: DataFrame, keep: Callable[[Column], Column] | None
     with hundreds of readings only emit the few a job needs.
     """
     arr = F.col("readings") if keep is None else F.filter("readings", keep)
-    return decoded.select(*FRAME_COLS, *extra, F.inline(arr))
+    return generate(decoded, [*FRAME_COLS, *extra], arr)
 
 
 def first_matching(decoded: DataFrame, codes: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     """Per usable frame, the first reading in list order whose code is in ``codes`` (copies kept)."""
     codes = list(codes)
     first = F.slice(F.filter("readings", lambda r: r["metric_code"].isin(codes)), 1, 1)
-    return decoded.select(*FRAME_COLS, *extra, F.inline(first))
+    return generate(decoded, [*FRAME_COLS, *extra], first)
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Every reading of every usable frame, one row per ``(src_partition, src_offset, pos)``."""
-    return (explode_readings(decode(frames))
-            .dropDuplicates(READING_KEY)
-            .select(*FRAME_COLS, *READING_COLS))
+    return explode_readings(decode(frames)).select(*FRAME_COLS, *READING_COLS).distinct()
 
 
 def first_reading_by_codes(frames: DataFrame, codes: Sequence[str] = STATUS_CODES) -> DataFrame:
     """Per frame, the first reading whose code is in ``codes``; the order of ``codes`` gives no priority."""
-    return (first_matching(decode(frames), codes)
-            .dropDuplicates(FRAME_KEY)
-            .select("src_partition", "src_offset", *READING_COLS))
+    return first_matching(decode(frames), codes).select("src_partition", "src_offset", *READING_COLS).distinct()
 
 
 def first_reading_by_code(frames: DataFrame, code: str = "BMS_SOC") -> DataFrame:
@@ -83,8 +109,7 @@ def readings_by_codes(frames: DataFrame, codes: Sequence[str] = TRACKED_CODES) -
     """All readings whose code is in ``codes``, repeats within a frame included."""
     codes = list(codes)
     return (explode_readings(decode(frames), lambda r: r["metric_code"].isin(codes))
-            .dropDuplicates(READING_KEY)
-            .select("src_partition", "src_offset", *READING_COLS))
+            .select("src_partition", "src_offset", *READING_COLS).distinct())
 
 
 def _reject_array(status_codes: Sequence[str], tracked_codes: Sequence[str]) -> Column:
@@ -99,6 +124,7 @@ def _reject_array(status_codes: Sequence[str], tracked_codes: Sequence[str]) ->
                            F.when(r["vehicle_id"].isNull(), F.lit(NULL_VEHICLE))
                             .otherwise(F.lit(NULL_VALUE)).alias("reason")))
     whole = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.col("frame_error").alias("reason")))
+    # Rejects are the frames' own rows, so ``reason`` (never null in a reject) marks generated rows.
     return F.when(F.col("frame_error").isNotNull(), whole).otherwise(bad)
 
 
@@ -110,10 +136,9 @@ def frame_rejects(frames: DataFrame, status_codes: Sequence[str] = STATUS_CODES,
     status code) and every reading with a tracked code; other readings are
     never rejected.
     """
-    return (decode(frames)
-            .select("src_partition", "src_offset", F.inline(_reject_array(status_codes, tracked_codes)))
-            .dropDuplicates(["src_partition", "src_offset", "pos"])
-            .select("src_partition", "src_offset", "pos", "reason"))
+    return (generate(decode(frames), ["src_partition", "src_offset"],
+                     _reject_array(status_codes, tracked_codes), marker="reason")
+            .select("src_partition", "src_offset", "pos", "reason").distinct())
 
 
 # Reference SQL (DuckDB) -----------------------------------------------------

@@ -32,8 +32,9 @@ def tracked_readings(decoded: DataFrame, codes: Sequence[str] = TRACKED_CODES) -
 
 def metric_readings(frames: DataFrame, codes: Sequence[str] = TRACKED_CODES) -> DataFrame:
     """One row per usable tracked reading, vehicle and code kept apart."""
-    return (tracked_readings(decode(frames), codes).dropDuplicates(READING_KEY)
-            .select("src_partition", "src_offset", "record_ts", "pos", "vehicle_id", "metric_code", "value"))
+    return (tracked_readings(decode(frames), codes)
+            .select("src_partition", "src_offset", "record_ts", "pos", "vehicle_id", "metric_code", "value")
+            .distinct())
 
 
 def _bucketed(frames: DataFrame, width_ms: int, out: str, codes: Sequence[str] = TRACKED_CODES) -> DataFrame:
@@ -45,10 +46,10 @@ def _bucketed(frames: DataFrame, width_ms: int, out: str, codes: Sequence[str] =
 def metric_window_sums(frames: DataFrame, width_ms: int = MINUTE_MS) -> DataFrame:
     """Sum per vehicle, code and tumbling window of record time.
 
-    Copies are dropped on the narrow reading rows; the sum is then combined
-    map-side before its shuffle.
+    Copies (identical rows) are dropped on the narrow reading rows; the sum is
+    then combined map-side before its shuffle.
     """
-    rows = _bucketed(frames, width_ms, "window_start_ms").dropDuplicates(READING_KEY)
+    rows = _bucketed(frames, width_ms, "window_start_ms").distinct()
     return rows.groupBy(*SERIES, "window_start_ms").agg(F.sum("value").alias("total"))
 
 
@@ -57,7 +58,7 @@ def metric_window_updates(frames: DataFrame, width_ms: int = MINUTE_MS,
     """After each tracked reading, the running total of its series and window so far."""
     rows = _bucketed(frames, width_ms, "window_start_ms")
     out = prefix_aggregate(rows, [*SERIES, "window_start_ms"], "value", "total", how="sum",
-                           tiebreak=["pos"], chunk_offsets=chunk_offsets, dedupe_on=READING_KEY)
+                           tiebreak=["pos"], chunk_offsets=chunk_offsets, drop_copies=True)
     return out.select(*READING_KEY, *SERIES, "window_start_ms", "total")
 
 
@@ -68,13 +69,13 @@ def soc_window_sums(frames: DataFrame, width_ms: int = MINUTE_MS,
     usable = (first.where(F.col("vehicle_id").isNotNull() & F.col("value").isNotNull())
               .select(*FRAME_KEY, "vehicle_id", "value",
                       floor_ms(epoch_ms(F.col("record_ts")), width_ms).alias("window_start_ms"))
-              .dropDuplicates(FRAME_KEY))
+              .distinct())
     return usable.groupBy("vehicle_id", "window_start_ms").agg(F.sum("value").alias("total"))
 
 
 def series_hourly_sums(frames: DataFrame) -> DataFrame:
     """Hourly sums per vehicle and code (UTC, epoch-aligned)."""
-    rows = _bucketed(frames, HOUR_MS, "hour_start_ms").dropDuplicates(READING_KEY)
+    rows = _bucketed(frames, HOUR_MS, "hour_start_ms").distinct()
     return rows.groupBy(*SERIES, "hour_start_ms").agg(F.sum("value").alias("total"))
 
 
@@ -82,7 +83,7 @@ def series_daily_sums(frames: DataFrame) -> DataFrame:
     """Daily sums and reading counts per vehicle and code by UTC day of record time."""
     rows = (tracked_readings(decode(frames))
             .select(*READING_KEY, *SERIES, "value", utc_day(F.col("record_ts")).alias("day"))
-            .dropDuplicates(READING_KEY))
+            .distinct())
     return rows.groupBy(*SERIES, "day").agg(F.sum("value").alias("total"),
                                             F.count(F.lit(1)).alias("n_readings"))
 
@@ -93,7 +94,7 @@ def window_sums_by_reading_time(frames: DataFrame, width_ms: int = MINUTE_MS) ->
             .where(F.col("reading_ms").isNotNull())
             .select(*READING_KEY, *SERIES, "value",
                     floor_ms(F.col("reading_ms"), width_ms).alias("window_start_ms"))
-            .dropDuplicates(READING_KEY))
+            .distinct())
     return rows.groupBy(*SERIES, "window_start_ms").agg(F.sum("value").alias("total"))
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from fleetflow.config import DAY_MS, DEFAULT_CHUNK_OFFSETS, IGNITION_CODE, VEHICLE_STATE_CODE
 from fleetflow.functions.timefn import epoch_ms
-from fleetflow.operators.frames import FRAME_COLS, FRAME_KEY, READING_KEY, decode, explode_readings, frame_rejects
+from fleetflow.operators.frames import (
+    FRAME_COLS, FRAME_KEY, READING_KEY, decode, explode_readings, frame_rejects, generate,
+)
 from fleetflow.plans.ordered import neighbor_in_order, prefix_aggregate
 
 
@@ -24,7 +26,7 @@ def per_frame(decoded: DataFrame, **facts: Column) -> DataFrame:
     and never re-run the payload parser.
     """
     row = F.struct(*[F.col(c) for c in (*FRAME_COLS, "key")], *[v.alias(k) for k, v in facts.items()])
-    return decoded.select(F.inline(F.when(F.col("readings").isNotNull(), F.array(row))))
+    return generate(decoded, [], F.when(F.col("readings").isNotNull(), F.array(row)), marker="src_partition")
 
 
 def _vehicles(readings: Column) -> Column:
@@ -47,7 +49,7 @@ def offset_gaps(frames: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -
     """Runs of offsets missing between consecutive delivered records of each partition."""
     offsets = frames.select(*FRAME_KEY)
     n = neighbor_in_order(offsets, ["src_partition"], ["src_offset"], chunk_offsets=chunk_offsets,
-                          dedupe_on=["src_offset"])
+                          drop_copies=True)
     prev = F.col("neighbor.src_offset")
     return (n.where(F.col("neighbor").isNotNull() & (F.col("src_offset") > prev + 1))
             .select("src_partition", (prev + 1).alias("first_missing"),
@@ -60,7 +62,7 @@ def late_frames(frames: DataFrame, lateness_ms: int = DAY_MS,
     """Records whose record time is more than ``lateness_ms`` behind what their partition already delivered."""
     rows = frames.select(*FRAME_KEY, "record_ts", epoch_ms(F.col("record_ts")).alias("_ms"))
     out = prefix_aggregate(rows, ["src_partition"], "_ms", "_prior_max", how="max", inclusive=False,
-                           chunk_offsets=chunk_offsets, dedupe_on=["src_offset"])
+                           chunk_offsets=chunk_offsets, drop_copies=True)
     prior = F.col("_prior_max")
     return (out.where(prior.isNotNull() & (F.col("_ms") < prior - F.lit(lateness_ms)))
             .select(*FRAME_KEY, "record_ts", (prior - F.col("_ms")).alias("behind_ms")))
@@ -73,7 +75,7 @@ def key_vehicle_mismatch(frames: DataFrame) -> DataFrame:
                       n_vehicles=F.size(_vehicles(r)).cast("long"),
                       mismatch=F.exists(r, lambda x: x["vehicle_id"].isNotNull() & (x["vehicle_id"] != F.col("key"))))
     return (facts.where(F.col("key").isNotNull() & F.col("mismatch"))
-            .select(*FRAME_KEY, "key", "n_vehicles").dropDuplicates(FRAME_KEY))
+            .select(*FRAME_KEY, "key", "n_vehicles").distinct())
 
 
 def mixed_vehicle_frames(frames: DataFrame) -> DataFrame:
@@ -82,26 +84,37 @@ def mixed_vehicle_frames(frames: DataFrame) -> DataFrame:
     facts = per_frame(decode(frames), n_vehicles=F.size(_vehicles(r)).cast("long"),
                       n_readings=F.size(r).cast("long"))
     return (facts.where(F.col("n_vehicles") >= 2)
-            .select(*FRAME_KEY, "n_vehicles", "n_readings").dropDuplicates(FRAME_KEY))
+            .select(*FRAME_KEY, "n_vehicles", "n_readings").distinct())
 
 
 def reading_counts_by_code(frames: DataFrame) -> DataFrame:
-    """Per exact metric code (null included): readings, frames, vehicles, null values."""
+    """Per exact metric code (null included): readings, frames, vehicles, null values.
+
+    Counts are first taken per code and frame, then per code, so no distinct
+    aggregate has to replicate rows; the two per-code results meet in a join
+    of one row per code.
+    """
     rows = (explode_readings(decode(frames))
             .select(*READING_KEY, "metric_code", "vehicle_id", F.col("value").isNull().alias("_null"))
-            .dropDuplicates(READING_KEY))
-    return rows.groupBy("metric_code").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.count_distinct("src_partition", "src_offset").alias("n_frames"),
-        F.count_distinct("vehicle_id").alias("n_vehicles"),
-        F.count(F.when(F.col("_null"), 1)).alias("n_null_value"))
+            .distinct())
+    per_frame = (rows.groupBy("metric_code", "src_partition", "src_offset")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_null"), 1)).alias("_nulls")))
+    per_code = per_frame.groupBy("metric_code").agg(
+        F.sum("_n").alias("n_readings"), F.count(F.lit(1)).alias("n_frames"),
+        F.sum("_nulls").alias("n_null_value"))
+    vehicles = (rows.where(F.col("vehicle_id").isNotNull()).select("metric_code", "vehicle_id").distinct()
+                .groupBy("metric_code").agg(F.count(F.lit(1)).alias("n_vehicles")))
+    joined = per_code.join(vehicles, per_code["metric_code"].eqNullSafe(vehicles["metric_code"]), "left")
+    return joined.select(per_code["metric_code"], "n_readings", "n_frames",
+                         F.coalesce("n_vehicles", F.lit(0)).cast("long").alias("n_vehicles"),
+                         F.col("n_null_value").cast("long"))
 
 
 def vehicle_protocols(frames: DataFrame) -> DataFrame:
     """Per vehicle: vehicle-state readings, ignition readings and all readings."""
     rows = (explode_readings(decode(frames), lambda r: r["vehicle_id"].isNotNull())
             .select(*READING_KEY, "vehicle_id", "metric_code")
-            .dropDuplicates(READING_KEY))
+            .distinct())
     code = F.col("metric_code")
     return rows.groupBy("vehicle_id").agg(
         F.count(F.when(code == VEHICLE_STATE_CODE, 1)).alias("n_gb"),

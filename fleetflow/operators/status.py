@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetflow.config import (
     DEFAULT_CHUNK_OFFSETS, IGNITION_CODE, OFFLINE, ONLINE, STATUS_CODES, VEHICLE_STATE_CODE,
 )
-from fleetflow.operators.frames import FRAME_KEY, READING_COLS, decode, first_matching
+from fleetflow.operators.frames import READING_COLS, decode, first_matching
 from fleetflow.plans.ordered import neighbor_in_order
 
 STATUS_COLS = ["src_partition", "src_offset", "vehicle_id", "status", "reading_ms"]
@@ -50,13 +50,13 @@ def accepted_statuses(decoded: DataFrame) -> DataFrame:
 
 def status_filter(frames: DataFrame) -> DataFrame:
     """Frames whose status reading is usable, with that reading."""
-    return (status_readings(decode(frames)).dropDuplicates(FRAME_KEY)
-            .select("src_partition", "src_offset", "record_ts", *READING_COLS))
+    return (status_readings(decode(frames))
+            .select("src_partition", "src_offset", "record_ts", *READING_COLS).distinct())
 
 
 def status_normalize(frames: DataFrame) -> DataFrame:
     """Accepted frames mapped to online/offline, keyed by the reading's vehicle."""
-    return accepted_statuses(decode(frames)).dropDuplicates(FRAME_KEY).select(*STATUS_COLS)
+    return accepted_statuses(decode(frames)).select(*STATUS_COLS).distinct()
 
 
 def flag_changes(statuses: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
@@ -66,7 +66,7 @@ def flag_changes(statuses: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OFFSETS
     are dropped inside the ordering shuffle, at no extra cost.
     """
     n = neighbor_in_order(statuses.select(*STATUS_COLS), ["vehicle_id"], ["status"],
-                          chunk_offsets=chunk_offsets, dedupe_on=["src_offset"])
+                          chunk_offsets=chunk_offsets, drop_copies=True)
     changed = F.col("neighbor").isNull() | (F.col("neighbor.status") != F.col("status"))
     return n.select(*STATUS_COLS, changed.alias("changed"))
 

@@ -49,7 +49,7 @@ def status_changes_after_store(store: DataFrame, frames: DataFrame,
     """
     statuses = accepted_statuses(decode(frames)).select(*STATUS_COLS)
     n = neighbor_in_order(statuses, ["vehicle_id"], ["status"], chunk_offsets=chunk_offsets,
-                          dedupe_on=["src_offset"])
+                          drop_copies=True)
     later = n.where(F.col("neighbor").isNotNull() & (F.col("neighbor.status") != F.col("status")))
     prior = readable_store(store).select("vehicle_id", F.col("status").alias("_stored"))
     first = (n.where(F.col("neighbor").isNull()).join(prior, "vehicle_id", "left")
@@ -105,8 +105,7 @@ def stat_log_rejects(log: DataFrame) -> DataFrame:
     d = decode_stat_log(log)
     reason = (F.when(F.col("series").isNull(), F.lit("bad_key"))
               .when(~F.col("deleted") & F.col("total").isNull(), F.lit("bad_value")))
-    return (d.select(*FRAME_KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
-            .dropDuplicates(FRAME_KEY))
+    return d.select(*FRAME_KEY, reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
 
 def stat_minute_materialize(log: DataFrame) -> DataFrame:

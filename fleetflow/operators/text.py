@@ -12,7 +12,7 @@ LINE_KEY = ["src_partition", "src_offset"]
 
 def unique_lines(lines: DataFrame) -> DataFrame:
     """Text lines with redelivered copies dropped; only the columns the jobs use travel."""
-    return lines.select(*LINE_KEY, "text").dropDuplicates(LINE_KEY)
+    return lines.select(*LINE_KEY, "text").distinct()
 
 
 def tokens_of(lines: DataFrame) -> DataFrame:

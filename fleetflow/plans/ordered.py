@@ -35,28 +35,28 @@ def _partition_keys(keys: Sequence[str]) -> list[str]:
 
 
 def _chunked(df: DataFrame, keys: Sequence[str], chunk_offsets: int,
-             dedupe_on: Sequence[str] | None) -> tuple[DataFrame, list[str]]:
+             drop_copies: bool) -> tuple[DataFrame, list[str]]:
     pk = _partition_keys(keys)
     d = df.withColumn(CHUNK, F.expr(f"src_offset div {int(chunk_offsets)}")).repartition(*pk)
-    if dedupe_on:
-        subset = list(dict.fromkeys([*pk, *dedupe_on]))
-        d = d.dropDuplicates(subset)
+    if drop_copies:
+        # Copies agree in every column: a distinct over the (narrow) rows is a
+        # hash aggregate that the partitioning above already satisfies.
+        d = d.distinct()
     return d, pk
 
 
 def neighbor_in_order(df: DataFrame, keys: Sequence[str], carry: Sequence[str], *,
                       previous: bool = True, tiebreak: Sequence[str] = (),
                       chunk_offsets: int = DEFAULT_CHUNK_OFFSETS,
-                      dedupe_on: Sequence[str] | None = None,
-                      out: str = "neighbor") -> DataFrame:
+                      drop_copies: bool = False, out: str = "neighbor") -> DataFrame:
     """Add ``out``: the ``carry`` columns of the previous (or next) row of the same key.
 
     Rows are ordered by ``(src_partition, src_offset, *tiebreak)`` within each
-    key; ``out`` is null for the key's first (or last) row.  Rows equal on
-    ``dedupe_on`` are copies and are dropped first.
+    key; ``out`` is null for the key's first (or last) row.  With
+    ``drop_copies``, identical rows (redelivered copies) are dropped first.
     """
     cols = df.columns
-    d, pk = _chunked(df, keys, chunk_offsets, dedupe_on)
+    d, pk = _chunked(df, keys, chunk_offsets, drop_copies)
     order = ["src_offset", *tiebreak]
     sort = [F.col(c) if previous else F.col(c).desc() for c in order]
     w = Window.partitionBy(*pk).orderBy(*sort)
@@ -81,16 +81,16 @@ def neighbor_in_order(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
 def prefix_aggregate(df: DataFrame, keys: Sequence[str], value: str, out: str, *,
                      how: str = "sum", inclusive: bool = True, tiebreak: Sequence[str] = (),
                      chunk_offsets: int = DEFAULT_CHUNK_OFFSETS,
-                     dedupe_on: Sequence[str] | None = None) -> DataFrame:
+                     drop_copies: bool = False) -> DataFrame:
     """Add ``out``: sum or max of ``value`` over the key's rows up to this one.
 
     Order is ``(src_partition, src_offset, *tiebreak)``.  With
     ``inclusive=False`` the row itself is left out (null for the first row).
-    Rows equal on ``dedupe_on`` are copies and are dropped first.
+    With ``drop_copies``, identical rows (redelivered copies) are dropped first.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
     cols = df.columns
-    d, pk = _chunked(df, keys, chunk_offsets, dedupe_on)
+    d, pk = _chunked(df, keys, chunk_offsets, drop_copies)
     order = ["src_offset", *tiebreak]
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*pk).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)

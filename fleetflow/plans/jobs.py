@@ -121,8 +121,14 @@ def published_changes(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def latest_status_table(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Latest-status table maintained by the status job (readable while it runs)."""
-    return read_changelog(spark, layout.table("latest_status_log"), ["vehicle_id"]).select(
+    """Latest-status table maintained by the status job (readable while it runs).
+
+    Each micro-batch logs the vehicles' last reports with their source
+    position; the table is the report with the greatest position, so it does
+    not depend on how the stream was cut into batches.
+    """
+    return read_changelog(spark, layout.table("latest_status_log"), ["vehicle_id"],
+                          order=["src_partition", "src_offset"], by_batch=False).select(
         "vehicle_id", "status", "reading_ms")
 
 

@@ -38,14 +38,17 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_changelog(spark: SparkSession, path: str, key: Sequence[str],
-                   order: Sequence[str] = ()) -> DataFrame:
+                   order: Sequence[str] = (), by_batch: bool = True) -> DataFrame:
     """Current state of a changelog folder: the last update of each key.
 
-    Updates are ordered by micro-batch, then by ``order`` within a batch.
+    Updates are ordered by micro-batch, then by ``order`` within a batch; with
+    ``by_batch=False`` by ``order`` alone (for updates that carry their own
+    position in the source).  ``max_by`` is combined map-side, so a key with
+    many updates never gathers them in one place.
     """
     log = read_topic(spark, path)
     cols = [c for c in log.columns if c != BATCH_COL]
-    rank = F.struct(F.col(BATCH_COL), *[F.col(c) for c in order])
+    rank = F.struct(*([F.col(BATCH_COL)] if by_batch else []), *[F.col(c) for c in order])
     last = F.max_by(F.struct(*[F.col(c) for c in cols if c not in key]), rank)
     return log.groupBy(*key).agg(last.alias("_last")).select(*key, "_last.*")
 

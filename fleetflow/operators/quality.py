@@ -122,6 +122,27 @@ def vehicle_protocols(frames: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_readings"))
 
 
+# Reading timestamps below this many ms (early 1973) are taken to be seconds.
+SECONDS_LIKE_BELOW_MS = 100_000_000_000
+
+
+def reading_clock_anomalies(frames: DataFrame, ahead_ms: int = DAY_MS) -> DataFrame:
+    """Per vehicle: readings with a reading time, and how many of those are zero,
+    look like seconds, or lie more than ``ahead_ms`` after their frame's record time.
+
+    Spots devices whose clocks need fixing before reading-time windows are trusted.
+    """
+    rows = (explode_readings(decode(frames), lambda r: r["vehicle_id"].isNotNull() & r["reading_ms"].isNotNull())
+            .select(*READING_KEY, "vehicle_id", "reading_ms", epoch_ms(F.col("record_ts")).alias("_rec"))
+            .distinct())
+    ms = F.col("reading_ms")
+    return rows.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("n_timed"),
+        F.count(F.when(ms == 0, 1)).alias("n_zero"),
+        F.count(F.when((ms != 0) & (F.abs(ms) < SECONDS_LIKE_BELOW_MS), 1)).alias("n_seconds_like"),
+        F.count(F.when(ms > F.col("_rec") + F.lit(ahead_ms), 1)).alias("n_ahead"))
+
+
 # Reference SQL (DuckDB) -----------------------------------------------------
 
 def _with(body: str) -> str:
@@ -183,3 +204,10 @@ def _reject_counts_sql() -> str:
 
 
 REJECT_COUNTS_SQL = _reject_counts_sql()
+
+READING_CLOCK_ANOMALIES_SQL = _with("""
+SELECT vehicle_id, count(*) AS n_timed, count(*) FILTER (WHERE reading_ms = 0) AS n_zero,
+       count(*) FILTER (WHERE reading_ms <> 0 AND abs(reading_ms) < 100000000000) AS n_seconds_like,
+       count(*) FILTER (WHERE reading_ms > epoch_ms(record_ts) + 86400000) AS n_ahead
+FROM readings WHERE vehicle_id IS NOT NULL AND reading_ms IS NOT NULL GROUP BY vehicle_id
+""")

@@ -90,6 +90,16 @@ def write_back_store(store: DataFrame, frames: DataFrame) -> DataFrame:
     return fresh.unionByName(kept.select("vehicle_id", "state"))
 
 
+def retired_vehicles(store: DataFrame, frames: DataFrame) -> DataFrame:
+    """Readable store entries of vehicles that send no accepted status in ``frames``.
+
+    An anti-join of two per-vehicle tables (store entries and reporting
+    vehicles), both sized by the fleet, not by the telemetry.
+    """
+    reporting = accepted_statuses(decode(frames)).select("vehicle_id").distinct()
+    return readable_store(store).join(reporting, "vehicle_id", "left_anti")
+
+
 # Minute-sum changelog -------------------------------------------------------
 
 
@@ -237,3 +247,8 @@ SELECT vehicle_id, metric_code, window_start_ms, sum(total) AS total FROM (
 
 
 MINUTE_SUMS_RESUME_SQL = _resume_sql()
+
+RETIRED_VEHICLES_SQL = _status_sql("""
+SELECT vehicle_id, status, reading_ms FROM store_parsed
+WHERE status IS NOT NULL AND vehicle_id NOT IN (SELECT vehicle_id FROM normalized)
+""")

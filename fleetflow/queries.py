@@ -201,8 +201,16 @@ def vehicle_protocols(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qu.vehicle_protocols(_frames(spark, tables_dir))
 
 
+def reading_clock_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qu.reading_clock_anomalies(_frames(spark, tables_dir))
+
+
 # Stored state ---------------------------------------------------------------
 
+def retired_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return so.retired_vehicles(_store(spark, tables_dir), _frames(spark, tables_dir))
+
+
 def status_store_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return so.status_store_rejects(_store(spark, tables_dir))
 

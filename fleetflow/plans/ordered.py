@@ -35,9 +35,15 @@ def _partition_keys(keys: Sequence[str]) -> list[str]:
 
 
 def _chunked(df: DataFrame, keys: Sequence[str], chunk_offsets: int,
-             drop_copies: bool) -> tuple[DataFrame, list[str]]:
+             drop_copies: bool, keys_present: bool = False) -> tuple[DataFrame, list[str]]:
     pk = _partition_keys(keys)
-    d = df.withColumn(CHUNK, F.expr(f"src_offset div {int(chunk_offsets)}")).repartition(*pk)
+    d = df.withColumn(CHUNK, F.expr(f"src_offset div {int(chunk_offsets)}"))
+    if keys_present:
+        present = F.lit(True)
+        for c in pk:
+            present = present & F.col(c).isNotNull()
+        d = d.where(present)
+    d = d.repartition(*pk)
     if drop_copies:
         # Copies agree in every column: a distinct over the (narrow) rows is a
         # hash aggregate that the partitioning above already satisfies.
@@ -86,11 +92,16 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], value: str, out: str, *
 
     Order is ``(src_partition, src_offset, *tiebreak)``.  With
     ``inclusive=False`` the row itself is left out (null for the first row).
+    Rows with a null key or position have no prefix and are not returned.
     With ``drop_copies``, identical rows (redelivered copies) are dropped first.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
     cols = df.columns
-    d, pk = _chunked(df, keys, chunk_offsets, drop_copies)
+    # Rows meet their chunk's prefix in an equi-join, so a row with a null key
+    # could never be matched.  Stating that filter up front keeps the rows
+    # branch and the chunk branch identical below the shuffle, so the shuffle
+    # (and everything before it) runs once and is reused.
+    d, pk = _chunked(df, keys, chunk_offsets, drop_copies, keys_present=True)
     order = ["src_offset", *tiebreak]
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*pk).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)

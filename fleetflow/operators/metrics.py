@@ -62,6 +62,24 @@ def metric_window_updates(frames: DataFrame, width_ms: int = MINUTE_MS,
     return out.select(*READING_KEY, *SERIES, "window_start_ms", "total")
 
 
+def metric_window_sums_on_time(frames: DataFrame, lateness_ms: int, width_ms: int = MINUTE_MS,
+                               chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
+    """Minute sums without records more than ``lateness_ms`` behind their partition's time.
+
+    A partition's time at a record is the greatest record time it delivered
+    before it (as :func:`fleetflow.operators.quality.late_frames` measures);
+    this is the replay of a stream that drops late records, with each topic
+    partition read in offset order.  The late records are few, so they are
+    removed with an anti-join the optimizer may broadcast once it has seen
+    their size.
+    """
+    from fleetflow.operators.quality import late_frames
+
+    late = late_frames(frames, lateness_ms, chunk_offsets).select(*FRAME_KEY)
+    rows = _bucketed(frames, width_ms, "window_start_ms").distinct().join(late, FRAME_KEY, "left_anti")
+    return rows.groupBy(*SERIES, "window_start_ms").agg(F.sum("value").alias("total"))
+
+
 def soc_window_sums(frames: DataFrame, width_ms: int = MINUTE_MS,
                     codes: Sequence[str] = CHARGE_CODES) -> DataFrame:
     """Sum of each frame's first charge reading per vehicle and window, both charge codes merged."""
@@ -204,3 +222,15 @@ FROM tracked WHERE metric_code IN ('BUS_TOTAL_MILEAGE', 'GB_VEH_TOTAL_MILEAGE')
 ACTIVE_VEHICLES_PER_MINUTE_SQL = _with("""
 SELECT window_start_ms, count(DISTINCT vehicle_id) AS n_vehicles FROM tracked GROUP BY ALL
 """)
+
+METRIC_WINDOW_SUMS_LATE_SQL = _with(""", late AS (
+    SELECT src_partition, src_offset FROM (
+        SELECT *, max(epoch_ms(record_ts)) OVER (PARTITION BY src_partition ORDER BY src_offset
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+        FROM (SELECT DISTINCT ON (src_partition, src_offset) src_partition, src_offset, record_ts
+              FROM telemetry_frames))
+    WHERE epoch_ms(record_ts) < prior_max - 86400000
+)
+SELECT vehicle_id, metric_code, window_start_ms, sum(value) AS total
+FROM tracked ANTI JOIN late USING (src_partition, src_offset) GROUP BY ALL
+""")

@@ -65,8 +65,9 @@ def land_telemetry(spark: SparkSession, frames: DataFrame, layout: Layout, avail
     return _finish([q], available_now)
 
 
-def decoded_stream(spark: SparkSession, layout: Layout) -> DataFrame:
-    return pl.stream_decoded(spark, layout.table("decoded_frames"))
+def decoded_stream(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed frames as a stream; ``max_files_per_trigger`` bounds a consumer's micro-batch."""
+    return pl.stream_decoded(spark, layout.table("decoded_frames"), max_files_per_trigger)
 
 
 def start_rejects(spark: SparkSession, layout: Layout, available_now: bool = True,
@@ -83,8 +84,9 @@ def start_status(spark: SparkSession, layout: Layout, available_now: bool = True
 
 
 def start_sums(spark: SparkSession, layout: Layout, lateness_ms: int | None = None,
-               available_now: bool = True, processing_time: str | None = "10 seconds") -> StreamingQuery:
-    return pl.sum_minutes(decoded_stream(spark, layout), layout.table("stat_minute"),
+               available_now: bool = True, processing_time: str | None = "10 seconds",
+               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    return pl.sum_minutes(decoded_stream(spark, layout, max_files_per_trigger), layout.table("stat_minute"),
                           layout.checkpoint("sums"), lateness_ms=lateness_ms,
                           **_options(available_now, processing_time))
 
@@ -167,12 +169,21 @@ def vehicle_status_job(spark: SparkSession, frames: DataFrame, root: str, availa
 
 
 def minute_statistics_job(spark: SparkSession, frames: DataFrame, root: str, lateness_ms: int | None = None,
-                          available_now: bool = True, processing_time: str | None = "10 seconds"):
-    """Statistics job: land, quarantine and publish running minute sums as a changelog."""
+                          available_now: bool = True, processing_time: str | None = "10 seconds",
+                          consumer_files_per_trigger: int | None = None):
+    """Statistics job: land, quarantine and publish running minute sums as a changelog.
+
+    With ``lateness_ms``, records further behind the stream's event time than
+    that are dropped and closed windows leave the state.  The event-time
+    watermark moves between micro-batches; ``consumer_files_per_trigger``
+    bounds how much landed data one micro-batch of the sums takes when a
+    backlog is drained at once.
+    """
     layout = Layout(root)
     queries = land_telemetry(spark, frames, layout, available_now, processing_time)
     queries += _finish([start_rejects(spark, layout, available_now, processing_time),
-                        start_sums(spark, layout, lateness_ms, available_now, processing_time)], available_now)
+                        start_sums(spark, layout, lateness_ms, available_now, processing_time,
+                                   consumer_files_per_trigger)], available_now)
     if not available_now:
         return queries
     return published_sums(spark, layout)

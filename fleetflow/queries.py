@@ -343,16 +343,18 @@ def metric_window_sums_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def metric_window_sums_late(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Minute sums that drop records more than one day behind the stream's event time."""
-    out = jb.minute_statistics_job(spark, _frame_stream(spark, tables_dir), new_work_dir(spark, "stats-late"),
-                                   lateness_ms=DAY_MS)
-    return out.select("vehicle_id", "metric_code", "window_start_ms", "total")
+    """Minute sums without records more than one day behind their partition's time."""
+    return me.metric_window_sums_on_time(_frames(spark, tables_dir), DAY_MS)
 
 
 def metric_window_updates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every running-sum update the statistics changelog received, per micro-batch."""
+    """Every running-sum update the statistics changelog received, per micro-batch.
+
+    The landed frames are consumed one file per micro-batch, so windows fill
+    over several batches and each change is published as it happens.
+    """
     root = new_work_dir(spark, "stats-updates")
-    jb.minute_statistics_job(spark, _frame_stream(spark, tables_dir), root)
+    jb.minute_statistics_job(spark, _frame_stream(spark, tables_dir), root, consumer_files_per_trigger=1)
     return jb.sum_updates(spark, jb.Layout(root))
 
 

@@ -88,3 +88,23 @@ def test_word_count_job_restarts(spark, data_root, scratch):
     want = rows_of(tx.word_counts(lines))
     assert rows_of(got.select("word", "n")) == want
     assert all(r.count_text == str(r.n) for r in got.collect())
+
+
+def test_one_day_lateness_drops_only_records_behind_the_watermark(spark, scratch):
+    from conftest import frame, reading
+
+    from fleetflow.plans.jobs import minute_statistics_job
+
+    t = 1704067200000
+    hour = 3_600_000
+    src = f"{scratch}/source"
+    # Made-up records, one per micro-batch: the fourth is two days behind the stream.
+    for i, ms in enumerate([t, t + 48 * hour, t + 48 * hour + 1, t + 1, t + 25 * hour]):
+        write_frames(spark, [frame(i, [reading("A", "BMS_SOC", 1.0)], record_ms=ms)], src)
+    late = minute_statistics_job(spark, stream_frames(spark, src, max_files_per_trigger=1),
+                                 f"{scratch}/late", lateness_ms=24 * hour, consumer_files_per_trigger=1)
+    keep = minute_statistics_job(spark, stream_frames(spark, src, max_files_per_trigger=1), f"{scratch}/all")
+    assert rows_of(late.select("window_start_ms", "total")) == [(t, 1.0), (t + 25 * hour, 1.0),
+                                                                 (t + 48 * hour, 2.0)]
+    assert rows_of(keep.select("window_start_ms", "total")) == [(t, 2.0), (t + 25 * hour, 1.0),
+                                                                 (t + 48 * hour, 2.0)]

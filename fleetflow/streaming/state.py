@@ -22,10 +22,21 @@ SEEN_STATE = T.StructType([
 ])
 
 
+def _runs(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted unique offsets as closed intervals of consecutive values."""
+    if len(offsets) == 0:
+        return offsets, offsets
+    breaks = np.flatnonzero(np.diff(offsets) != 1)
+    starts = np.concatenate([offsets[:1], offsets[breaks + 1]])
+    ends = np.concatenate([offsets[breaks], offsets[-1:]])
+    return starts, ends
+
+
 def _merge_runs(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[list, list]:
-    """Union of closed intervals and single offsets, as sorted disjoint intervals."""
-    s = np.concatenate([starts, offsets]).astype(np.int64)
-    e = np.concatenate([ends, offsets]).astype(np.int64)
+    """Union of closed intervals and sorted unique offsets, as sorted disjoint intervals."""
+    new_s, new_e = _runs(offsets)
+    s = np.concatenate([starts, new_s]).astype(np.int64)
+    e = np.concatenate([ends, new_e]).astype(np.int64)
     order = np.argsort(s, kind="mergesort")
     s, e = s[order], e[order]
     out_s, out_e = [], []
@@ -103,7 +114,7 @@ def track_status(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFr
         high = dict(zip(list(parts), list(highs)))
     else:
         last_status, last_ms, high = None, None, {}
-    floor = pdf["src_partition"].map(lambda p: high.get(int(p), -1)).to_numpy(dtype=np.int64)
+    floor = pdf["src_partition"].map(high).fillna(-1).to_numpy(dtype=np.int64)
     pdf = pdf[pdf["src_offset"].to_numpy(dtype=np.int64) > floor]
     if pdf.empty:
         return

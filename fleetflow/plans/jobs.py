@@ -189,18 +189,69 @@ def minute_statistics_job(spark: SparkSession, frames: DataFrame, root: str, lat
     return published_sums(spark, layout)
 
 
+Pipeline = Callable[[SparkSession, Layout, bool, str | None], StreamingQuery]
+
+
+def status_pipeline(spark: SparkSession, layout: Layout, available_now: bool = True,
+                    processing_time: str | None = "10 seconds") -> StreamingQuery:
+    """Built-in pipeline: status changes to the status topic, latest-status table."""
+    return start_status(spark, layout, available_now, processing_time)
+
+
+def sums_pipeline(spark: SparkSession, layout: Layout, available_now: bool = True,
+                  processing_time: str | None = "10 seconds") -> StreamingQuery:
+    """Built-in pipeline: running minute sums to the statistics changelog."""
+    return start_sums(spark, layout, None, available_now, processing_time)
+
+
+def rejects_pipeline(spark: SparkSession, layout: Layout, available_now: bool = True,
+                     processing_time: str | None = "10 seconds") -> StreamingQuery:
+    """Built-in pipeline: the quarantine table."""
+    return start_rejects(spark, layout, available_now, processing_time)
+
+
+DEFAULT_PIPELINES: dict[str, Pipeline] = {
+    "rejects": rejects_pipeline, "status": status_pipeline, "sums": sums_pipeline,
+}
+
+
+def custom_pipeline(transform: Callable[[DataFrame], DataFrame], name: str) -> Pipeline:
+    """A user pipeline: ``transform`` of the landed, decoded stream, appended to table ``name``.
+
+    ``transform`` is any stateless ``DataFrame -> DataFrame`` function (it is
+    applied with :meth:`DataFrame.transform`); the pipeline gets its own
+    checkpoint, so it starts, stops and fails independently of the others.
+    """
+    def start(spark: SparkSession, layout: Layout, available_now: bool = True,
+              processing_time: str | None = "10 seconds") -> StreamingQuery:
+        rows = decoded_stream(spark, layout).transform(transform)
+        return pl.pass_through(rows, layout.table(name), layout.checkpoint(name),
+                               **_options(available_now, processing_time))
+    return start
+
+
+def run_pipelines(spark: SparkSession, frames: DataFrame, root: str,
+                  pipelines: dict[str, Pipeline] | None = None, available_now: bool = True,
+                  processing_time: str | None = "10 seconds") -> list[StreamingQuery]:
+    """Land one telemetry stream once and feed every pipeline from it.
+
+    Each pipeline is its own streaming query with its own sink and checkpoint
+    under ``root``; by default the rejects, status and minute-sum pipelines.
+    """
+    layout = Layout(root)
+    queries = land_telemetry(spark, frames, layout, available_now, processing_time)
+    started = [start(spark, layout, available_now, processing_time)
+               for start in (DEFAULT_PIPELINES if pipelines is None else pipelines).values()]
+    return queries + _finish(started, available_now)
+
+
 def telemetry_fanout_job(spark: SparkSession, frames: DataFrame, root: str, available_now: bool = True,
                          processing_time: str | None = "10 seconds",
-                         extra: dict[str, Callable[[SparkSession, Layout], StreamingQuery]] | None = None):
-    """Status and statistics over one landed, decoded source; one checkpoint per consumer."""
+                         extra: dict[str, Pipeline] | None = None):
+    """Status and statistics over one landed, decoded source; one checkpoint per pipeline."""
     layout = Layout(root)
-    queries = land_telemetry(spark, frames, layout, available_now, processing_time)
-    consumers = [start_rejects(spark, layout, available_now, processing_time),
-                 start_status(spark, layout, available_now, processing_time),
-                 start_sums(spark, layout, None, available_now, processing_time)]
-    for start in (extra or {}).values():
-        consumers.append(start(spark, layout))
-    queries += _finish(consumers, available_now)
+    queries = run_pipelines(spark, frames, root, {**DEFAULT_PIPELINES, **(extra or {})},
+                            available_now, processing_time)
     if not available_now:
         return queries
     status = published_changes(spark, layout).select(
@@ -228,20 +279,12 @@ def frame_ingest_job(spark: SparkSession, frames: DataFrame, root: str, availabl
 def custom_stream_job(spark: SparkSession, frames: DataFrame, root: str,
                       transform: Callable[[DataFrame], DataFrame], name: str = "custom",
                       available_now: bool = True, processing_time: str | None = "10 seconds"):
-    """Run a user's transformation of the landed, decoded stream beside the built-in consumers.
-
-    ``transform`` maps the decoded-frames stream to any stateless stream; its
-    rows are appended to the table ``name`` with its own checkpoint.
-    """
-    layout = Layout(root)
-    queries = land_telemetry(spark, frames, layout, available_now, processing_time)
-    rows = transform(decoded_stream(spark, layout))
-    q = pl.pass_through(rows, layout.table(name), layout.checkpoint(name),
-                        **_options(available_now, processing_time))
-    queries += _finish([q], available_now)
+    """Run a user's transformation of the landed stream beside the built-in pipelines."""
+    queries = run_pipelines(spark, frames, root, {**DEFAULT_PIPELINES, name: custom_pipeline(transform, name)},
+                            available_now, processing_time)
     if not available_now:
         return queries
-    return spark.read.parquet(layout.table(name))
+    return spark.read.parquet(Layout(root).table(name))
 
 
 def negative_gauge_readings(decoded: DataFrame) -> DataFrame:

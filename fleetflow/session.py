@@ -61,8 +61,3 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under :func:`work_root` for one run."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
-
-def checkpoint(df):
-    """Cut the lineage of ``df`` by writing it to the shared checkpoint folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -108,3 +108,29 @@ def test_one_day_lateness_drops_only_records_behind_the_watermark(spark, scratch
                                                                  (t + 48 * hour, 2.0)]
     assert rows_of(keep.select("window_start_ms", "total")) == [(t, 2.0), (t + 25 * hour, 1.0),
                                                                  (t + 48 * hour, 2.0)]
+
+
+def test_ingest_rerun_with_overlapping_input_repeats_nothing(spark, data_root, scratch):
+    rows = _frame_rows(data_root)
+    src, root = f"{scratch}/source", f"{scratch}/ingest"
+    write_frames(spark, rows[:900], src)
+    jb.frame_ingest_job(spark, stream_frames(spark, src), root)
+    write_frames(spark, rows[600:], src)                      # overlaps the first file
+    readings = jb.frame_ingest_job(spark, stream_frames(spark, src), root)
+    batch = read_frames_raw(spark, f"{data_root}/sf0.001/telemetry_frames.parquet")
+    from fleetflow.operators.frames import decode_frames, frame_rejects
+    assert rows_of(readings) == rows_of(decode_frames(batch))
+    rejects = jb.rejects_table(spark, jb.Layout(root)).select("src_partition", "src_offset", "pos", "reason")
+    assert rows_of(rejects) == rows_of(frame_rejects(batch))
+
+
+def test_latest_table_is_exact_for_interleaved_partitions(spark, data_root, scratch):
+    rows = _frame_rows(data_root)
+    by_offset = sorted(rows, key=lambda r: (r[3], r[2]))        # partitions interleaved
+    src = f"{scratch}/source"
+    for f in _split(by_offset, 5):
+        write_frames(spark, f, src)
+    root = f"{scratch}/status"
+    jb.vehicle_status_job(spark, stream_frames(spark, src, max_files_per_trigger=1), root)
+    batch = read_frames_raw(spark, f"{data_root}/sf0.001/telemetry_frames.parquet")
+    assert rows_of(jb.latest_status_table(spark, jb.Layout(root))) == rows_of(st.latest_status(batch))

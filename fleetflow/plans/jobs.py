@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetflow.config import CHARGE_CODES, MINUTE_MS
+from fleetflow.functions.codec import status_message
 from fleetflow.operators.frames import READING_COLS, first_matching
 from fleetflow.operators.status import STATUS_COLS
 from fleetflow.sinks.folders import BATCH_COL, read_changelog, read_topic, write_batch
@@ -329,3 +330,68 @@ def text_through_topic(spark: SparkSession, lines: DataFrame, root: str,
     if not available_now:
         return queries
     return spark.read.parquet(layout.table("output"))
+
+
+# Jobs over stored state ------------------------------------------------------
+
+
+def _write_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next numbered version under ``root``; returns its path."""
+    from fleetflow.sinks.tables import _committed_versions
+
+    versions = _committed_versions(df.sparkSession, root)
+    path = f"{root}/v={versions[-1] + 1 if versions else 0}"
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def restart_status_from_store(spark: SparkSession, store: DataFrame, frames: DataFrame, root: str) -> DataFrame:
+    """Restart the status job on ``frames`` from a previous run's store.
+
+    Publishes the changes to the status topic, writes the new store (every
+    reporting vehicle's last accepted status; other entries kept byte for
+    byte) as a new version, and lists unreadable store entries.  Returns the
+    published changes.
+    """
+    from fleetflow.operators import store as so
+
+    layout = Layout(root)
+    changes = so.status_changes_after_store(store, frames)
+    msgs = changes.select(*STATUS_COLS, F.col("vehicle_id").alias("message_key"),
+                          status_message(F.col("vehicle_id"), F.col("status"),
+                                            F.col("reading_ms")).alias("message_value"))
+    write_batch(msgs, layout.table("status_topic"), 0, key=["message_key"], order=["src_partition", "src_offset"])
+    _write_version(so.write_back_store(store, frames), layout.table("status_store"))
+    so.status_store_rejects(store).write.mode("overwrite").parquet(layout.table("status_store_rejects"))
+    return published_changes(spark, layout).select(*STATUS_COLS)
+
+
+def materialize_stat_log(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
+    """Materialise a minute-sum changelog as a sums table (deleted keys removed) and
+    quarantine its undecodable records; replaying the same log writes the same table."""
+    from fleetflow.operators import store as so
+
+    layout = Layout(root)
+    path = _write_version(so.stat_minute_materialize(log), layout.table("minute_sums"))
+    so.stat_log_rejects(log).write.mode("overwrite").parquet(layout.table("stat_log_rejects"))
+    return spark.read.parquet(path)
+
+
+def resume_minute_sums(spark: SparkSession, log: DataFrame, frames: DataFrame, root: str) -> DataFrame:
+    """Add new frames' minute sums to the sums an earlier run left.
+
+    Writes the merged sums as the new state and publishes the windows the new
+    frames changed to the statistics changelog.  Returns the merged state.
+    """
+    from fleetflow.operators import store as so
+    from fleetflow.operators.metrics import metric_window_sums
+    from fleetflow.sinks.messages import window_sum_messages
+
+    layout = Layout(root)
+    prior = so.stat_minute_materialize(log)
+    new = metric_window_sums(frames)
+    path = _write_version(so.add_window_sums(prior, new), layout.table("minute_sums"))
+    merged = spark.read.parquet(path)
+    changed = merged.join(new.select(*WINDOW_KEY), WINDOW_KEY, "left_semi")
+    write_batch(window_sum_messages(changed), layout.table("stat_minute"), 0, key=["message_key"])
+    return merged

@@ -216,11 +216,17 @@ def status_store_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_restart_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return so.status_changes_after_store(_store(spark, tables_dir), _frames(spark, tables_dir))
+    """Changes published by a restart from the stored states (the store is written back)."""
+    return jb.restart_status_from_store(spark, _store(spark, tables_dir), _frames(spark, tables_dir),
+                                        new_work_dir(spark, "status-restart"))
 
 
 def latest_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return so.latest_status_upsert(_store(spark, tables_dir), _frames(spark, tables_dir))
+    """Latest-status table seeded from the store, after upserting the newest reports."""
+    table = LatestStatusTable(new_work_dir(spark, "latest-status"))
+    table.upsert(so.readable_store(_store(spark, tables_dir)))
+    table.upsert(st.latest_status(_frames(spark, tables_dir)))
+    return table.read(spark)
 
 
 def stat_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,11 +234,14 @@ def stat_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stat_minute_materialize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return so.stat_minute_materialize(_stat_log(spark, tables_dir))
+    """Sums table materialised from the changelog (its rejects are written beside it)."""
+    return jb.materialize_stat_log(spark, _stat_log(spark, tables_dir), new_work_dir(spark, "stat-minute"))
 
 
 def minute_sums_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return so.minute_sums_resume(_stat_log(spark, tables_dir), _frames(spark, tables_dir))
+    """Merged sums state after adding the new frames (changed windows are published)."""
+    return jb.resume_minute_sums(spark, _stat_log(spark, tables_dir), _frames(spark, tables_dir),
+                                 new_work_dir(spark, "sums-resume"))
 
 
 # Approximate ----------------------------------------------------------------

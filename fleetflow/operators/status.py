@@ -190,3 +190,11 @@ SELECT status, count(*) AS n_vehicles FROM (
     SELECT vehicle_id, arg_max(status, (src_partition, src_offset)) AS status FROM normalized GROUP BY vehicle_id
 ) GROUP BY status
 """, _STATUS_ROWS_CTE)
+
+# Message value: {"vehicleId":...,"accStatus":...,"timestamp":...} with no spaces.
+WRITE_STATUS_CHANGES_SQL = _with("""
+SELECT src_partition, src_offset, vehicle_id AS message_key,
+       '{"vehicleId":' || to_json(vehicle_id)::VARCHAR || ',"accStatus":' || status::VARCHAR
+       || ',"timestamp":' || coalesce(reading_ms::VARCHAR, 'null') || '}' AS message_value
+FROM changes
+""", _STATUS_ROWS_CTE)

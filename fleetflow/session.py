@@ -14,9 +14,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "fleetflow",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Session with the settings the jobs are tuned for (UTC, AQE, Arrow)."""
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = True) -> SparkSession:
+    """Session with the settings the jobs are tuned for.
+
+    UTC session time, adaptive execution (partition coalescing, skew-join
+    splitting), Arrow transfer for the streaming state functions, and - for
+    streams - the RocksDB state store with changelog checkpointing, so
+    per-vehicle and per-window state lives off-heap and spills to disk instead
+    of filling executor memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -31,6 +41,9 @@ def build_session(master: str | None = None, app_name: str = "fleetflow",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+        conf["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     for k, v in conf.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()

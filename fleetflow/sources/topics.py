@@ -93,12 +93,9 @@ def _kafka(spark, bootstrap, topic, starting_offsets, max_offsets_per_trigger, o
     return reader.load()
 
 
-def kafka_frames(spark: SparkSession, bootstrap: str, topic: str = "vehicle_data",
-                 starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
-                 options: dict | None = None) -> DataFrame:
-    """Telemetry topic from Kafka with the columns of :data:`FRAME_SCHEMA`."""
-    raw = _kafka(spark, bootstrap, topic, starting_offsets, max_offsets_per_trigger, options)
-    return raw.select(
+def frames_from_kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka records (``key, value, partition, offset, timestamp``) as telemetry frames."""
+    return records.select(
         F.col("key").cast("string").alias("key"),
         F.col("value").alias("payload"),
         F.col("partition").alias("src_partition"),
@@ -107,15 +104,29 @@ def kafka_frames(spark: SparkSession, bootstrap: str, topic: str = "vehicle_data
     )
 
 
-def kafka_text(spark: SparkSession, bootstrap: str, topic: str = "test",
-               starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
-               options: dict | None = None) -> DataFrame:
-    """Text topic from Kafka, value decoded as UTF-8 text."""
-    raw = _kafka(spark, bootstrap, topic, starting_offsets, max_offsets_per_trigger, options)
-    return raw.select(
+def text_from_kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka records as text lines; invalid UTF-8 in a value gives null text."""
+    text = F.col("value").cast("string")
+    return records.select(
         F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("text"),
+        F.when(F.is_valid_utf8(text), text).alias("text"),
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),
         F.col("timestamp").alias("record_ts"),
     )
+
+
+def kafka_frames(spark: SparkSession, bootstrap: str, topic: str = "vehicle_data",
+                 starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
+                 options: dict | None = None) -> DataFrame:
+    """Telemetry topic from Kafka with the columns of :data:`FRAME_SCHEMA`."""
+    return frames_from_kafka_records(
+        _kafka(spark, bootstrap, topic, starting_offsets, max_offsets_per_trigger, options))
+
+
+def kafka_text(spark: SparkSession, bootstrap: str, topic: str = "test",
+               starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
+               options: dict | None = None) -> DataFrame:
+    """Text topic from Kafka, from the earliest offset by default."""
+    return text_from_kafka_records(
+        _kafka(spark, bootstrap, topic, starting_offsets, max_offsets_per_trigger, options))

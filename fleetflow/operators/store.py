@@ -41,13 +41,19 @@ def status_store_rejects(store: DataFrame) -> DataFrame:
 
 def status_changes_after_store(store: DataFrame, frames: DataFrame,
                                chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
-    """Status changes of new frames, starting from the states a previous run stored.
+    """Status changes of new frames, starting from the states a previous run stored."""
+    return changes_after_store(store, accepted_statuses(decode(frames)), chunk_offsets)
+
+
+def changes_after_store(store: DataFrame, statuses: DataFrame,
+                        chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
+    """Changes of accepted ``statuses`` (``STATUS_COLS``, copies allowed) after the stored states.
 
     A vehicle's first new status is compared with its readable stored status;
     vehicles without a readable entry start fresh.  Only first statuses (one
     per vehicle) meet the store, so the join is as small as the fleet.
     """
-    statuses = accepted_statuses(decode(frames)).select(*STATUS_COLS)
+    statuses = statuses.select(*STATUS_COLS)
     n = neighbor_in_order(statuses, ["vehicle_id"], ["status"], chunk_offsets=chunk_offsets,
                           drop_copies=True)
     later = n.where(F.col("neighbor").isNotNull() & (F.col("neighbor.status") != F.col("status")))
@@ -84,7 +90,11 @@ def store_entries(latest: DataFrame) -> DataFrame:
 
 def write_back_store(store: DataFrame, frames: DataFrame) -> DataFrame:
     """New store content: reporting vehicles' last status; other entries kept byte for byte."""
-    latest = latest_from_statuses(accepted_statuses(decode(frames)))
+    return store_after(store, latest_from_statuses(accepted_statuses(decode(frames))))
+
+
+def store_after(store: DataFrame, latest: DataFrame) -> DataFrame:
+    """Store content after ``latest`` (``vehicle_id, status, reading_ms``) is written into it."""
     fresh = store_entries(latest)
     kept = store.join(latest.select("vehicle_id"), "vehicle_id", "left_anti")
     return fresh.unionByName(kept.select("vehicle_id", "state"))

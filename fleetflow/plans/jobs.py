@@ -354,14 +354,21 @@ def restart_status_from_store(spark: SparkSession, store: DataFrame, frames: Dat
     published changes.
     """
     from fleetflow.operators import store as so
+    from fleetflow.operators.frames import decode
+    from fleetflow.operators.status import accepted_statuses, latest_from_statuses
 
     layout = Layout(root)
-    changes = so.status_changes_after_store(store, frames)
+    # The accepted statuses feed both the changes and the new store: land them
+    # once as a table so the payloads are parsed once.
+    accepted_statuses(decode(frames)).select(*STATUS_COLS).write.mode("overwrite").parquet(
+        layout.table("accepted_statuses"))
+    statuses = spark.read.parquet(layout.table("accepted_statuses"))
+    changes = so.changes_after_store(store, statuses)
     msgs = changes.select(*STATUS_COLS, F.col("vehicle_id").alias("message_key"),
                           status_message(F.col("vehicle_id"), F.col("status"),
                                             F.col("reading_ms")).alias("message_value"))
     write_batch(msgs, layout.table("status_topic"), 0, key=["message_key"], order=["src_partition", "src_offset"])
-    _write_version(so.write_back_store(store, frames), layout.table("status_store"))
+    _write_version(so.store_after(store, latest_from_statuses(statuses)), layout.table("status_store"))
     so.status_store_rejects(store).write.mode("overwrite").parquet(layout.table("status_store_rejects"))
     return published_changes(spark, layout).select(*STATUS_COLS)
 

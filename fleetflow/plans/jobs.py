@@ -59,10 +59,13 @@ def _options(available_now: bool, processing_time: str | None) -> dict:
 
 
 def land_telemetry(spark: SparkSession, frames: DataFrame, layout: Layout, available_now: bool = True,
-                   processing_time: str | None = "10 seconds") -> list[StreamingQuery]:
-    """De-duplicate and decode the telemetry stream into the landed-frames table."""
+                   processing_time: str | None = "10 seconds", redelivered: bool = True) -> list[StreamingQuery]:
+    """De-duplicate and decode the telemetry stream into the landed-frames table.
+
+    Pass ``redelivered=False`` for sources that never repeat a record (Kafka).
+    """
     q = pl.land_frames(frames, layout.table("decoded_frames"), layout.checkpoint("land"),
-                       **_options(available_now, processing_time))
+                       redelivered=redelivered, **_options(available_now, processing_time))
     return _finish([q], available_now)
 
 
@@ -233,14 +236,16 @@ def custom_pipeline(transform: Callable[[DataFrame], DataFrame], name: str) -> P
 
 def run_pipelines(spark: SparkSession, frames: DataFrame, root: str,
                   pipelines: dict[str, Pipeline] | None = None, available_now: bool = True,
-                  processing_time: str | None = "10 seconds") -> list[StreamingQuery]:
+                  processing_time: str | None = "10 seconds", redelivered: bool = True) -> list[StreamingQuery]:
     """Land one telemetry stream once and feed every pipeline from it.
 
     Each pipeline is its own streaming query with its own sink and checkpoint
     under ``root``; by default the rejects, status and minute-sum pipelines.
+    ``redelivered=False`` skips copy removal for sources that never repeat a
+    record (Kafka).
     """
     layout = Layout(root)
-    queries = land_telemetry(spark, frames, layout, available_now, processing_time)
+    queries = land_telemetry(spark, frames, layout, available_now, processing_time, redelivered)
     started = [start(spark, layout, available_now, processing_time)
                for start in (DEFAULT_PIPELINES if pipelines is None else pipelines).values()]
     return queries + _finish(started, available_now)

@@ -94,9 +94,16 @@ def drop_redelivered(stream: DataFrame, chunk_offsets: int = DEDUPE_CHUNK_OFFSET
 
 
 def land_frames(frames: DataFrame, decoded_dir: str, checkpoint: str, available_now: bool = True,
-                processing_time: str | None = None) -> StreamingQuery:
-    """Land the raw telemetry stream as de-duplicated, decoded frames."""
-    decoded = decode(drop_redelivered(frames)).select(*DECODED_SCHEMA.fieldNames())
+                processing_time: str | None = None, redelivered: bool = True) -> StreamingQuery:
+    """Land the raw telemetry stream as de-duplicated, decoded frames.
+
+    ``redelivered`` says the source may hand over a record more than once
+    (folders of dumps written at least once).  Spark's Kafka source never
+    replays a committed offset, so a Kafka-fed landing can pass ``False`` and
+    skip the de-duplication state entirely.
+    """
+    source = drop_redelivered(frames) if redelivered else frames
+    decoded = decode(source).select(*DECODED_SCHEMA.fieldNames())
     writer = (decoded.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .outputMode("append"))
     return _trigger(writer, available_now, processing_time).start(decoded_dir)

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetflow.config import CHARGE_CODES, MINUTE_MS
 from fleetflow.functions.codec import status_message
+from fleetflow.session import ensure_folder
 from fleetflow.operators.frames import READING_COLS, first_matching
 from fleetflow.operators.status import STATUS_COLS
 from fleetflow.sinks.folders import BATCH_COL, read_changelog, read_topic, write_batch
@@ -329,7 +330,7 @@ def text_through_topic(spark: SparkSession, lines: DataFrame, root: str,
     rewritten = rewrite(pl.stream_lines(spark, layout.table("lines")))
     queries += _finish([pl.pass_through(rewritten, layout.table("intermediate"), layout.checkpoint("rewrite"),
                                         **_options(available_now, processing_time))], available_now)
-    back = spark.readStream.schema(rewritten.schema).parquet(layout.table("intermediate"))
+    back = spark.readStream.schema(rewritten.schema).parquet(ensure_folder(spark, layout.table("intermediate")))
     queries += _finish([pl.pass_through(back, layout.table("output"), layout.checkpoint("read_back"),
                                         **_options(available_now, processing_time))], available_now)
     if not available_now:

@@ -74,3 +74,11 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under :func:`work_root` for one run."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
+
+
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` on its file system if missing (a no-op when it exists)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+    return path

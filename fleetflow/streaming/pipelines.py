@@ -31,6 +31,7 @@ from fleetflow.operators.frames import FRAME_COLS, _reject_array, decode, explod
 from fleetflow.operators.metrics import SERIES, tracked_readings
 from fleetflow.operators.status import STATUS_COLS, accepted_statuses
 from fleetflow.operators.text import tokens_of
+from fleetflow.session import ensure_folder
 from fleetflow.sinks.folders import write_batch
 from fleetflow.sinks.messages import window_sum_messages, word_count_messages
 from fleetflow.streaming import state as _state
@@ -110,7 +111,8 @@ def land_frames(frames: DataFrame, decoded_dir: str, checkpoint: str, available_
 
 
 def stream_decoded(spark: SparkSession, decoded_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Decoded frames landed by :func:`land_frames`, as a stream."""
+    """Decoded frames landed by :func:`land_frames`, as a stream (may start before the first landing)."""
+    ensure_folder(spark, decoded_dir)
     reader = spark.readStream.schema(DECODED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -202,6 +204,8 @@ def land_lines(lines: DataFrame, lines_dir: str, checkpoint: str, available_now:
 
 
 def stream_lines(spark: SparkSession, lines_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text lines landed by :func:`land_lines`, as a stream."""
+    ensure_folder(spark, lines_dir)
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

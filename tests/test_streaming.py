@@ -134,3 +134,28 @@ def test_latest_table_is_exact_for_interleaved_partitions(spark, data_root, scra
     jb.vehicle_status_job(spark, stream_frames(spark, src, max_files_per_trigger=1), root)
     batch = read_frames_raw(spark, f"{data_root}/sf0.001/telemetry_frames.parquet")
     assert rows_of(jb.latest_status_table(spark, jb.Layout(root))) == rows_of(st.latest_status(batch))
+
+
+def test_continuous_pipelines_run_side_by_side(spark, data_root, scratch):
+    import time
+
+    src, root = f"{scratch}/source", f"{scratch}/live"
+    write_frames(spark, _frame_rows(data_root), src)
+    running = jb.run_pipelines(spark, stream_frames(spark, src), root, available_now=False,
+                               processing_time="1 second")
+    try:
+        deadline = time.time() + 120
+        layout = jb.Layout(root)
+        want = rows_of(st.status_changes(read_frames_raw(spark, f"{data_root}/sf0.001/telemetry_frames.parquet")))
+        while time.time() < deadline:
+            time.sleep(3)
+            try:
+                if rows_of(jb.published_changes(spark, layout).select(*st.STATUS_COLS)) == want:
+                    break
+            except Exception:
+                continue
+        assert rows_of(jb.published_changes(spark, layout).select(*st.STATUS_COLS)) == want
+        assert all(q.isActive for q in running)
+    finally:
+        for q in running:
+            q.stop()

@@ -117,6 +117,28 @@ def vehicle_status_intervals(frames: DataFrame, chunk_offsets: int = DEFAULT_CHU
                     F.col("reading_ms").alias("start_ms"), F.col("neighbor.reading_ms").alias("end_ms"))
 
 
+def online_time_per_day(frames: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
+    """Per vehicle and UTC day (of the reading time a period began): online periods and time.
+
+    An online period runs from a change to online until the vehicle's next
+    change; its duration is the difference of their reading times.  Each
+    period counts whole on the day it began, so a period never multiplies
+    into many rows however far apart broken clocks put its ends.  Periods
+    whose next change carries an earlier or equal reading time are counted
+    apart (``n_clock_errors``) and add no time; the last, still open period
+    of a vehicle adds none either.
+    """
+    periods = vehicle_status_intervals(frames, chunk_offsets).where(
+        (F.col("status") == ONLINE) & F.col("start_ms").isNotNull())
+    duration = F.col("end_ms") - F.col("start_ms")
+    valid = F.col("end_ms").isNotNull() & (duration > 0)
+    day = F.date_from_unix_date(F.floor(F.col("start_ms") / F.lit(86_400_000)).cast("int"))
+    return periods.groupBy("vehicle_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_online_periods"),
+        F.coalesce(F.sum(F.when(valid, duration)), F.lit(0)).cast("long").alias("online_ms"),
+        F.count(F.when(F.col("end_ms").isNotNull() & (duration <= 0), 1)).alias("n_clock_errors"))
+
+
 def fleet_status_summary(frames: DataFrame) -> DataFrame:
     """Number of vehicles currently online and offline."""
     return latest_status(frames).groupBy("status").agg(F.count(F.lit(1)).alias("n_vehicles"))
@@ -198,3 +220,16 @@ SELECT src_partition, src_offset, vehicle_id AS message_key,
        || ',"timestamp":' || coalesce(reading_ms::VARCHAR, 'null') || '}' AS message_value
 FROM changes
 """, _STATUS_ROWS_CTE)
+
+ONLINE_TIME_PER_DAY_SQL = _with("""
+SELECT vehicle_id, to_timestamp(floor(start_ms / 86400000) * 86400)::DATE AS day,
+       count(*) AS n_online_periods,
+       coalesce(sum(end_ms - start_ms) FILTER (WHERE end_ms IS NOT NULL AND end_ms > start_ms), 0)::BIGINT
+           AS online_ms,
+       count(*) FILTER (WHERE end_ms IS NOT NULL AND end_ms <= start_ms) AS n_clock_errors
+FROM (SELECT vehicle_id, status, reading_ms AS start_ms,
+             lead(reading_ms) OVER (PARTITION BY vehicle_id ORDER BY src_partition, src_offset) AS end_ms
+      FROM changes)
+WHERE status = 1 AND start_ms IS NOT NULL
+GROUP BY ALL
+""", _STATUS_ROWS_CTE)

@@ -99,6 +99,10 @@ def vehicle_status_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.vehicle_status_intervals(_frames(spark, tables_dir))
 
 
+def online_time_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.online_time_per_day(_frames(spark, tables_dir))
+
+
 def fleet_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.fleet_status_summary(_frames(spark, tables_dir))
 

@@ -39,6 +39,7 @@ def test_frame_rejects(spark):
 
 
 def test_first_reading_by_position_not_code_order(spark):
+    # Made-up frame: the ignition reading comes before the vehicle-state reading.
     rows = [frame(0, [reading("A", "X", 1.0), reading("A", "BUS_ACC_STATUS", 0.0), reading("A", "GB_VEH_STATUS", 1.0)])]
     got = rows_of(fr.first_reading_by_codes(frames_df(spark, rows), ["GB_VEH_STATUS", "BUS_ACC_STATUS"]),
                   "pos", "metric_code")
@@ -46,6 +47,7 @@ def test_first_reading_by_position_not_code_order(spark):
 
 
 def test_codes_match_exactly(spark):
+    # Made-up frame with code variants in other case and with a leading space.
     rows = [frame(0, [reading("A", " BMS_SOC", 1.0), reading("A", "bms_soc", 2.0), reading("A", "BMS_SOC", 3.0),
                       reading("A", "BMS_SOC", 4.0)])]
     got = rows_of(fr.readings_by_codes(frames_df(spark, rows)), "pos", "value")

@@ -19,6 +19,7 @@ def test_offset_gaps_and_late_frames_across_chunks(spark, data_root):
 
 def test_late_frame_measures_against_prior_maximum(spark):
     day = 86_400_000
+    # Made-up records of one partition; offset 3 is delivered twice.
     rows = [frame(0, [], record_ms=10 * day), frame(1, [], record_ms=12 * day),
             frame(2, [], record_ms=11 * day - 1), frame(3, [], record_ms=11 * day), frame(3, [], record_ms=11 * day)]
     got = rows_of(qu.late_frames(frames_df(spark, rows)), "src_offset", "behind_ms")
@@ -26,6 +27,7 @@ def test_late_frame_measures_against_prior_maximum(spark):
 
 
 def test_mixed_and_mismatched_frames(spark):
+    # Made-up frames: a gateway key bundling two vehicles, a key with a trailing space, no key.
     rows = [frame(0, [reading("A", "X", 1.0), reading("B", "X", 1.0), reading(None, "X", 1.0)], key="A"),
             frame(1, [reading("A", "X", 1.0)], key="A "),
             frame(2, [reading("A", "X", 1.0)], key="A"),

@@ -17,7 +17,10 @@ from fleetflow.config import (
     CHARGE_CODES, DEFAULT_CHUNK_OFFSETS, HOUR_MS, MILEAGE_CODES, MINUTE_MS, TRACKED_CODES,
 )
 from fleetflow.functions.timefn import epoch_ms, floor_ms, utc_day
-from fleetflow.operators.frames import FRAME_KEY, READING_KEY, decode, explode_readings, first_matching
+from fleetflow.operators.frames import (
+    DECODED_READINGS_CTE, FRAME_KEY, READING_KEY, decode, explode_readings, first_matching,
+)
+from fleetflow.operators.quality import late_frames
 from fleetflow.plans.ordered import prefix_aggregate
 
 SERIES = ["vehicle_id", "metric_code"]
@@ -73,8 +76,6 @@ def metric_window_sums_on_time(frames: DataFrame, lateness_ms: int, width_ms: in
     removed with an anti-join the optimizer may broadcast once it has seen
     their size.
     """
-    from fleetflow.operators.quality import late_frames
-
     late = late_frames(frames, lateness_ms, chunk_offsets).select(*FRAME_KEY)
     rows = _bucketed(frames, width_ms, "window_start_ms").distinct().join(late, FRAME_KEY, "left_anti")
     return rows.groupBy(*SERIES, "window_start_ms").agg(F.sum("value").alias("total"))
@@ -144,12 +145,11 @@ def active_vehicles_per_minute(frames: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) -----------------------------------------------------
 
 def _with(body: str) -> str:
-    from fleetflow.operators.frames import DECODED_READINGS_CTE
-    return "WITH " + DECODED_READINGS_CTE + "," + _TRACKED_CTE + "\n" + body
+    return "WITH " + DECODED_READINGS_CTE + "," + TRACKED_CTE + "\n" + body
 
 
 # Usable tracked readings with their minute, hour and day of record time.
-_TRACKED_CTE = """
+TRACKED_CTE = """
 tracked AS (
     SELECT *, epoch_ms(record_ts) AS rec_ms,
            epoch_ms(record_ts) - (epoch_ms(record_ts) % 60000) AS window_start_ms,

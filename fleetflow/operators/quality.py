@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from fleetflow.config import DAY_MS, DEFAULT_CHUNK_OFFSETS, IGNITION_CODE, VEHICLE_STATE_CODE
 from fleetflow.functions.timefn import epoch_ms
 from fleetflow.operators.frames import (
-    FRAME_COLS, FRAME_KEY, READING_KEY, decode, explode_readings, frame_rejects, generate,
+    DECODED_READINGS_CTE, FRAME_COLS, FRAME_KEY, FRAME_REJECTS_SQL, READING_KEY, decode, explode_readings,
+    frame_rejects, generate,
 )
 from fleetflow.plans.ordered import neighbor_in_order, prefix_aggregate
 
@@ -146,7 +147,6 @@ def reading_clock_anomalies(frames: DataFrame, ahead_ms: int = DAY_MS) -> DataFr
 # Reference SQL (DuckDB) -----------------------------------------------------
 
 def _with(body: str) -> str:
-    from fleetflow.operators.frames import DECODED_READINGS_CTE
     return "WITH " + DECODED_READINGS_CTE + "\n" + body
 
 
@@ -198,12 +198,8 @@ SELECT vehicle_id, count(*) FILTER (WHERE metric_code = 'GB_VEH_STATUS') AS n_gb
 FROM readings WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id
 """)
 
-def _reject_counts_sql() -> str:
-    from fleetflow.operators.frames import FRAME_REJECTS_SQL
-    return "SELECT src_partition, reason, count(*) AS n_rejects FROM (" + FRAME_REJECTS_SQL + ") GROUP BY ALL"
-
-
-REJECT_COUNTS_SQL = _reject_counts_sql()
+REJECT_COUNTS_SQL = ("SELECT src_partition, reason, count(*) AS n_rejects FROM (" + FRAME_REJECTS_SQL
+                     + ") GROUP BY ALL")
 
 READING_CLOCK_ANOMALIES_SQL = _with("""
 SELECT vehicle_id, count(*) AS n_timed, count(*) FILTER (WHERE reading_ms = 0) AS n_zero,

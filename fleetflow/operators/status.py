@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetflow.config import (
     DEFAULT_CHUNK_OFFSETS, IGNITION_CODE, OFFLINE, ONLINE, STATUS_CODES, VEHICLE_STATE_CODE,
 )
-from fleetflow.operators.frames import READING_COLS, decode, first_matching
+from fleetflow.operators.frames import DECODED_READINGS_CTE, READING_COLS, decode, first_matching
 from fleetflow.plans.ordered import neighbor_in_order
 
 STATUS_COLS = ["src_partition", "src_offset", "vehicle_id", "status", "reading_ms"]
@@ -147,12 +147,11 @@ def fleet_status_summary(frames: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) -----------------------------------------------------
 
 def _with(body: str, *more: str) -> str:
-    from fleetflow.operators.frames import DECODED_READINGS_CTE
     return "WITH " + DECODED_READINGS_CTE + "".join("," + m for m in more) + "\n" + body
 
 
 # Accepted status per frame, arrival-ordered per vehicle.
-_STATUS_ROWS_CTE = """
+STATUS_ROWS_CTE = """
 status_rows AS (
     SELECT r.src_partition, r.src_offset, r.record_ts, r.pos, r.vehicle_id, r.metric_code, r.value, r.reading_ms
     FROM readings r JOIN status_pick s USING (src_partition, src_offset)
@@ -178,19 +177,19 @@ changes AS (
 
 STATUS_FILTER_SQL = _with("""
 SELECT src_partition, src_offset, record_ts, pos, vehicle_id, metric_code, value, reading_ms FROM status_rows
-""", _STATUS_ROWS_CTE)
+""", STATUS_ROWS_CTE)
 
 STATUS_NORMALIZE_SQL = _with("""
 SELECT src_partition, src_offset, vehicle_id, status, reading_ms FROM normalized
-""", _STATUS_ROWS_CTE)
+""", STATUS_ROWS_CTE)
 
-STATUS_CHANGES_SQL = _with("SELECT * FROM changes", _STATUS_ROWS_CTE)
+STATUS_CHANGES_SQL = _with("SELECT * FROM changes", STATUS_ROWS_CTE)
 
 LATEST_STATUS_SQL = _with("""
 SELECT vehicle_id, arg_max(status, (src_partition, src_offset)) AS status,
        arg_max(reading_ms, (src_partition, src_offset)) AS reading_ms
 FROM normalized GROUP BY vehicle_id
-""", _STATUS_ROWS_CTE)
+""", STATUS_ROWS_CTE)
 
 STATUS_CHANGE_COUNTS_SQL = _with("""
 SELECT n.vehicle_id, n.n_reports, coalesce(c.n_changes, 0) AS n_changes,
@@ -199,19 +198,19 @@ FROM (SELECT vehicle_id, count(*) AS n_reports FROM normalized GROUP BY vehicle_
 LEFT JOIN (SELECT vehicle_id, count(*) AS n_changes, count(*) FILTER (WHERE status = 1) AS n_online,
                   count(*) FILTER (WHERE status = 2) AS n_offline
            FROM changes GROUP BY vehicle_id) c USING (vehicle_id)
-""", _STATUS_ROWS_CTE)
+""", STATUS_ROWS_CTE)
 
 VEHICLE_STATUS_INTERVALS_SQL = _with("""
 SELECT src_partition, src_offset, vehicle_id, status, reading_ms AS start_ms,
        lead(reading_ms) OVER (PARTITION BY vehicle_id ORDER BY src_partition, src_offset) AS end_ms
 FROM changes
-""", _STATUS_ROWS_CTE)
+""", STATUS_ROWS_CTE)
 
 FLEET_STATUS_SUMMARY_SQL = _with("""
 SELECT status, count(*) AS n_vehicles FROM (
     SELECT vehicle_id, arg_max(status, (src_partition, src_offset)) AS status FROM normalized GROUP BY vehicle_id
 ) GROUP BY status
-""", _STATUS_ROWS_CTE)
+""", STATUS_ROWS_CTE)
 
 # Message value: {"vehicleId":...,"accStatus":...,"timestamp":...} with no spaces.
 WRITE_STATUS_CHANGES_SQL = _with("""
@@ -219,7 +218,7 @@ SELECT src_partition, src_offset, vehicle_id AS message_key,
        '{"vehicleId":' || to_json(vehicle_id)::VARCHAR || ',"accStatus":' || status::VARCHAR
        || ',"timestamp":' || coalesce(reading_ms::VARCHAR, 'null') || '}' AS message_value
 FROM changes
-""", _STATUS_ROWS_CTE)
+""", STATUS_ROWS_CTE)
 
 ONLINE_TIME_PER_DAY_SQL = _with("""
 SELECT vehicle_id, to_timestamp(floor(start_ms / 86400000) * 86400)::DATE AS day,
@@ -232,4 +231,4 @@ FROM (SELECT vehicle_id, status, reading_ms AS start_ms,
       FROM changes)
 WHERE status = 1 AND start_ms IS NOT NULL
 GROUP BY ALL
-""", _STATUS_ROWS_CTE)
+""", STATUS_ROWS_CTE)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from fleetflow.config import DEFAULT_CHUNK_OFFSETS
 from fleetflow.functions.codec import decode_windowed_key, parse_number_text, parse_state, status_message
-from fleetflow.operators.frames import FRAME_KEY, decode
-from fleetflow.operators.metrics import metric_window_sums
-from fleetflow.operators.status import STATUS_COLS, accepted_statuses, latest_from_statuses
+from fleetflow.operators.frames import DECODED_READINGS_CTE, FRAME_KEY, decode
+from fleetflow.operators.metrics import TRACKED_CTE, metric_window_sums
+from fleetflow.operators.status import STATUS_COLS, STATUS_ROWS_CTE, accepted_statuses, latest_from_statuses
 from fleetflow.plans.ordered import neighbor_in_order
 
 WINDOW_KEY = ["vehicle_id", "metric_code", "window_start_ms"]
@@ -219,9 +219,7 @@ STAT_MINUTE_MATERIALIZE_SQL = "WITH " + _LOG_CTE + "," + _MATERIALIZED_CTE + "SE
 
 
 def _status_sql(body: str) -> str:
-    from fleetflow.operators.frames import DECODED_READINGS_CTE
-    from fleetflow.operators.status import _STATUS_ROWS_CTE
-    return "WITH " + DECODED_READINGS_CTE + "," + _STATUS_ROWS_CTE + "," + _STORE_CTE + body
+    return "WITH " + DECODED_READINGS_CTE + "," + STATUS_ROWS_CTE + "," + _STORE_CTE + body
 
 
 STATUS_RESTART_FROM_STORE_SQL = _status_sql("""
@@ -245,9 +243,7 @@ FLEET_STATUS_LOOKUP_SQL = LATEST_STATUS_UPSERT_SQL
 
 
 def _resume_sql() -> str:
-    from fleetflow.operators.frames import DECODED_READINGS_CTE
-    from fleetflow.operators.metrics import _TRACKED_CTE
-    return ("WITH " + DECODED_READINGS_CTE + "," + _TRACKED_CTE + "," + _LOG_CTE + "," + _MATERIALIZED_CTE + """
+    return ("WITH " + DECODED_READINGS_CTE + "," + TRACKED_CTE + "," + _LOG_CTE + "," + _MATERIALIZED_CTE + """
 SELECT vehicle_id, metric_code, window_start_ms, sum(total) AS total FROM (
     SELECT vehicle_id, metric_code, window_start_ms, total FROM materialized
     UNION ALL

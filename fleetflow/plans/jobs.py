@@ -24,9 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetflow.config import CHARGE_CODES, MINUTE_MS
 from fleetflow.functions.codec import status_message
 from fleetflow.session import ensure_folder
-from fleetflow.operators.frames import READING_COLS, first_matching
-from fleetflow.operators.status import STATUS_COLS
+from fleetflow.operators import store as so
+from fleetflow.operators.frames import READING_COLS, decode, first_matching
+from fleetflow.operators.metrics import metric_window_sums, tracked_readings
+from fleetflow.operators.status import STATUS_COLS, accepted_statuses, latest_from_statuses
 from fleetflow.sinks.folders import BATCH_COL, read_changelog, read_topic, write_batch
+from fleetflow.sinks.messages import window_sum_messages
+from fleetflow.sinks.tables import committed_versions
 from fleetflow.streaming import pipelines as pl
 
 WINDOW_KEY = ["vehicle_id", "metric_code", "window_start_ms"]
@@ -296,7 +300,6 @@ def custom_stream_job(spark: SparkSession, frames: DataFrame, root: str,
 
 def negative_gauge_readings(decoded: DataFrame) -> DataFrame:
     """Example user transformation: tracked charge/odometer readings below zero (sensor faults)."""
-    from fleetflow.operators.metrics import tracked_readings
     return (tracked_readings(decoded).where(F.col("value") < 0)
             .select("src_partition", "src_offset", "record_ts", "pos", "vehicle_id", "metric_code", "value"))
 
@@ -343,9 +346,7 @@ def text_through_topic(spark: SparkSession, lines: DataFrame, root: str,
 
 def _write_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next numbered version under ``root``; returns its path."""
-    from fleetflow.sinks.tables import _committed_versions
-
-    versions = _committed_versions(df.sparkSession, root)
+    versions = committed_versions(df.sparkSession, root)
     path = f"{root}/v={versions[-1] + 1 if versions else 0}"
     df.write.mode("overwrite").parquet(path)
     return path
@@ -359,10 +360,6 @@ def restart_status_from_store(spark: SparkSession, store: DataFrame, frames: Dat
     byte) as a new version, and lists unreadable store entries.  Returns the
     published changes.
     """
-    from fleetflow.operators import store as so
-    from fleetflow.operators.frames import decode
-    from fleetflow.operators.status import accepted_statuses, latest_from_statuses
-
     layout = Layout(root)
     # The accepted statuses feed both the changes and the new store: land them
     # once as a table so the payloads are parsed once.
@@ -382,8 +379,6 @@ def restart_status_from_store(spark: SparkSession, store: DataFrame, frames: Dat
 def materialize_stat_log(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
     """Materialise a minute-sum changelog as a sums table (deleted keys removed) and
     quarantine its undecodable records; replaying the same log writes the same table."""
-    from fleetflow.operators import store as so
-
     layout = Layout(root)
     path = _write_version(so.stat_minute_materialize(log), layout.table("minute_sums"))
     so.stat_log_rejects(log).write.mode("overwrite").parquet(layout.table("stat_log_rejects"))
@@ -396,10 +391,6 @@ def resume_minute_sums(spark: SparkSession, log: DataFrame, frames: DataFrame, r
     Writes the merged sums as the new state and publishes the windows the new
     frames changed to the statistics changelog.  Returns the merged state.
     """
-    from fleetflow.operators import store as so
-    from fleetflow.operators.metrics import metric_window_sums
-    from fleetflow.sinks.messages import window_sum_messages
-
     layout = Layout(root)
     prior = so.stat_minute_materialize(log)
     new = metric_window_sums(frames)

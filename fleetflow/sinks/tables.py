@@ -21,7 +21,8 @@ LATEST_SCHEMA = T.StructType([
 ])
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the committed versions ``v=<n>`` under ``root``, ascending."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -43,7 +44,7 @@ class LatestStatusTable:
         self.root = root.rstrip("/")
 
     def version(self, spark: SparkSession) -> int | None:
-        versions = _committed_versions(spark, self.root)
+        versions = committed_versions(spark, self.root)
         return versions[-1] if versions else None
 
     def read(self, spark: SparkSession) -> DataFrame:

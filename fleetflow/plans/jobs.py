@@ -143,6 +143,19 @@ def latest_status_table(spark: SparkSession, layout: Layout) -> DataFrame:
         "vehicle_id", "status", "reading_ms")
 
 
+def status_state_snapshot(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Each vehicle's status as the status query's state store holds it (last committed batch).
+
+    Read with Spark's ``statestore`` source from the query's checkpoint, so
+    no extra table is needed; it follows processing order, while
+    :func:`latest_status_table` follows source position.
+    """
+    state = spark.read.format("statestore").load(layout.checkpoint("status"))
+    return state.select(F.col("key.vehicle_id").alias("vehicle_id"),
+                        F.col("value.groupState.status").alias("status"),
+                        F.col("value.groupState.reading_ms").alias("reading_ms"))
+
+
 def published_sums(spark: SparkSession, layout: Layout) -> DataFrame:
     """Final state of the statistics changelog: last sum per series and window."""
     return read_changelog(spark, layout.table("stat_minute"), ["message_key"]).select(

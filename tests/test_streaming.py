@@ -159,3 +159,12 @@ def test_continuous_pipelines_run_side_by_side(spark, data_root, scratch):
     finally:
         for q in running:
             q.stop()
+
+
+def test_state_store_snapshot_matches_latest_status(spark, data_root, scratch):
+    src = f"{scratch}/source"
+    write_frames(spark, _frame_rows(data_root), src)
+    root = f"{scratch}/status"
+    jb.vehicle_status_job(spark, stream_frames(spark, src), root)
+    batch = read_frames_raw(spark, f"{data_root}/sf0.001/telemetry_frames.parquet")
+    assert rows_of(jb.status_state_snapshot(spark, jb.Layout(root))) == rows_of(st.latest_status(batch))

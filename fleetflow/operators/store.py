@@ -128,19 +128,35 @@ def stat_log_rejects(log: DataFrame) -> DataFrame:
     return d.select(*FRAME_KEY, reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
 
-def stat_minute_materialize(log: DataFrame) -> DataFrame:
-    """Current sum of every series and window: latest update per key, deletions removed.
+SUMS_STATE_COLS = [*WINDOW_KEY, "total", "deleted", "src_partition", "src_offset"]
+
 
-    ``max_by`` over arrival order is combined map-side and ignores copies.
+def sums_state_upsert(log: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """Sums-table state after applying changelog records: one row per key with its winning update.
+
+    Rows are ``SUMS_STATE_COLS``; a deletion stays as a tombstone (``deleted``)
+    with its log position, so replaying older records can never bring a
+    deleted key back and replaying the same log changes nothing.  ``prior`` is
+    an earlier state to upsert into.  ``max_by`` over log position is
+    combined map-side and ignores copies.
     """
-    d = decode_stat_log(log).where(F.col("series").isNotNull())
-    last = F.max_by(F.struct("deleted", "total"), F.struct(*FRAME_KEY))
-    return (d.groupBy(F.col("series.vehicle_id").alias("vehicle_id"),
-                      F.col("series.metric_code").alias("metric_code"),
-                      F.col("series.window_start_ms").alias("window_start_ms"))
-            .agg(last.alias("_last"))
-            .where(~F.col("_last.deleted"))
-            .select(*WINDOW_KEY, F.col("_last.total").alias("total")))
+    d = decode_stat_log(log).where(F.col("series").isNotNull()).select(
+        F.col("series.vehicle_id").alias("vehicle_id"), F.col("series.metric_code").alias("metric_code"),
+        F.col("series.window_start_ms").alias("window_start_ms"), "total", "deleted", *FRAME_KEY)
+    if prior is not None:
+        d = d.unionByName(prior.select(*SUMS_STATE_COLS))
+    last = F.max_by(F.struct("total", "deleted", *FRAME_KEY), F.struct(*FRAME_KEY))
+    return d.groupBy(*WINDOW_KEY).agg(last.alias("_last")).select(*WINDOW_KEY, "_last.*")
+
+
+def live_sums(state: DataFrame) -> DataFrame:
+    """The sums a state holds: tombstones removed."""
+    return state.where(~F.col("deleted")).select(*WINDOW_KEY, "total")
+
+
+def stat_minute_materialize(log: DataFrame) -> DataFrame:
+    """Current sum of every series and window: latest update per key, deletions removed."""
+    return live_sums(sums_state_upsert(log))
 
 
 def add_window_sums(prior: DataFrame, new: DataFrame) -> DataFrame:

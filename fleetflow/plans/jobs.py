@@ -390,12 +390,24 @@ def restart_status_from_store(spark: SparkSession, store: DataFrame, frames: Dat
 
 
 def materialize_stat_log(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
-    """Materialise a minute-sum changelog as a sums table (deleted keys removed) and
-    quarantine its undecodable records; replaying the same log writes the same table."""
+    """Upsert minute-sum changelog records into the sums table under ``root``.
+
+    Each run merges the records into the newest version by key (latest log
+    position wins, deletions kept as tombstones) and writes the next version;
+    replaying records already applied writes the same rows.  Undecodable
+    records go to the rejects table.  Returns the live sums.
+    """
     layout = Layout(root)
-    path = _write_version(so.stat_minute_materialize(log), layout.table("minute_sums"))
-    so.stat_log_rejects(log).write.mode("overwrite").parquet(layout.table("stat_log_rejects"))
-    return spark.read.parquet(path)
+    versions = committed_versions(spark, layout.table("minute_sums_state"))
+    prior = (spark.read.parquet(f"{layout.table('minute_sums_state')}/v={versions[-1]}") if versions else None)
+    path = _write_version(so.sums_state_upsert(log, prior), layout.table("minute_sums_state"))
+    rejects = so.stat_log_rejects(log)
+    done = committed_versions(spark, layout.table("stat_log_rejects"))
+    if done:
+        rejects = rejects.unionByName(
+            spark.read.parquet(f"{layout.table('stat_log_rejects')}/v={done[-1]}")).distinct()
+    _write_version(rejects, layout.table("stat_log_rejects"))
+    return so.live_sums(spark.read.parquet(path))
 
 
 def resume_minute_sums(spark: SparkSession, log: DataFrame, frames: DataFrame, root: str) -> DataFrame:

@@ -57,3 +57,27 @@ def test_changelog_roundtrip(spark):
                       F.current_timestamp().alias("record_ts"))
     log = spark.createDataFrame(log.collect(), STAT_LOG_SCHEMA)
     assert rows_of(so.stat_minute_materialize(log)) == rows_of(sums)
+
+
+def test_changelog_upsert_keeps_tombstones_and_ignores_replays(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from fleetflow.config import STAT_LOG_SCHEMA
+    from fleetflow.functions.codec import windowed_key
+    from fleetflow.plans.jobs import materialize_stat_log
+
+    def log(records):
+        # Made-up changelog records: (offset, vehicle, window start, value text or None for a deletion).
+        df = spark.createDataFrame(records, "o long, v string, w long, val string")
+        out = df.select(windowed_key(F.col("v"), F.lit("BMS_SOC"), F.col("w")).alias("key"),
+                        F.encode(F.col("val"), "UTF-8").alias("value"), F.lit(0).alias("src_partition"),
+                        F.col("o").alias("src_offset"), F.current_timestamp().alias("record_ts"))
+        return spark.createDataFrame(out.collect(), STAT_LOG_SCHEMA)
+
+    first = log([(0, "A", 0, "1.0"), (1, "B", 0, "5.0"), (2, "A", 0, "3.5")])
+    later = log([(3, "B", 0, None), (4, "C", 60000, "2.0")])
+    root = f"{scratch}/sums"
+    assert rows_of(materialize_stat_log(spark, first, root)) == [("A", "BMS_SOC", 0, 3.5), ("B", "BMS_SOC", 0, 5.0)]
+    want = [("A", "BMS_SOC", 0, 3.5), ("C", "BMS_SOC", 60000, 2.0)]
+    assert rows_of(materialize_stat_log(spark, later, root)) == want
+    assert rows_of(materialize_stat_log(spark, first, root)) == want        # replay: B stays deleted

@@ -45,6 +45,10 @@ def spread(frames: DataFrame) -> DataFrame:
     """
     if frames.isStreaming:
         return frames
+    # Counting partitions is planning only for a plain scan; an input that is
+    # already shuffled is spread by its own exchange, so it is left alone.
+    if "Exchange" in frames._jdf.queryExecution().executedPlan().toString():
+        return frames
     target = frames.sparkSession.sparkContext.defaultParallelism
     if frames.rdd.getNumPartitions() >= target:
         return frames

@@ -135,6 +135,20 @@ def latest_mileage(frames: DataFrame) -> DataFrame:
     return _latest_reading(frames, MILEAGE_CODES)
 
 
+def daily_distance(frames: DataFrame, codes: Sequence[str] = MILEAGE_CODES) -> DataFrame:
+    """Per vehicle, odometer code and UTC day of record time: first and last odometer
+    reading in arrival order and the distance between them (last minus first).
+
+    ``min_by`` / ``max_by`` over arrival position are combined map-side and
+    ignore copies, so no de-duplication shuffle is needed.
+    """
+    rows = tracked_readings(decode(frames), codes).select(
+        *SERIES, "value", utc_day(F.col("record_ts")).alias("day"), F.struct(*READING_KEY).alias("_at"))
+    return (rows.groupBy(*SERIES, "day")
+            .agg(F.min_by("value", "_at").alias("first_value"), F.max_by("value", "_at").alias("last_value"))
+            .withColumn("distance", F.col("last_value") - F.col("first_value")))
+
+
 def active_vehicles_per_minute(frames: DataFrame) -> DataFrame:
     """Distinct vehicles with tracked readings per minute of record time."""
     rows = _bucketed(frames, MINUTE_MS, "window_start_ms")
@@ -234,3 +248,12 @@ METRIC_WINDOW_SUMS_LATE_SQL = _with(""", late AS (
 SELECT vehicle_id, metric_code, window_start_ms, sum(value) AS total
 FROM tracked ANTI JOIN late USING (src_partition, src_offset) GROUP BY ALL
 """)
+
+DAILY_DISTANCE_SQL = _with("""
+SELECT vehicle_id, metric_code, (record_ts AT TIME ZONE 'UTC')::DATE AS day,
+       arg_min(value, (src_partition, src_offset, pos)) AS first_value,
+       arg_max(value, (src_partition, src_offset, pos)) AS last_value,
+       arg_max(value, (src_partition, src_offset, pos)) - arg_min(value, (src_partition, src_offset, pos))
+           AS distance
+FROM tracked WHERE metric_code IN ('BUS_TOTAL_MILEAGE', 'GB_VEH_TOTAL_MILEAGE') GROUP BY ALL
+""")

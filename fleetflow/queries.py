@@ -145,6 +145,10 @@ def latest_mileage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return me.latest_mileage(_frames(spark, tables_dir))
 
 
+def daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return me.daily_distance(_frames(spark, tables_dir))
+
+
 def active_vehicles_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return me.active_vehicles_per_minute(_frames(spark, tables_dir))
 

@@ -68,3 +68,12 @@ def test_payload_is_parsed_once(spark):
                                                for o in range(20)]))
     changes.collect()
     assert "ReusedExchange" in changes._jdf.queryExecution().executedPlan().toString()
+
+
+def test_spread_only_reshuffles_under_partitioned_scans(spark, data_root):
+    from fleetflow.sources.topics import read_frames_raw
+
+    scan = read_frames_raw(spark, f"{data_root}/sf0.001/telemetry_frames.parquet")
+    assert "REPARTITION_BY_NUM" in fr.spread(scan)._jdf.queryExecution().executedPlan().toString()
+    shuffled = scan.repartition(2, "src_partition")
+    assert fr.spread(shuffled) is shuffled

@@ -25,9 +25,9 @@ from fleetflow.config import CHARGE_CODES, MINUTE_MS
 from fleetflow.functions.codec import status_message
 from fleetflow.session import ensure_folder
 from fleetflow.operators import store as so
-from fleetflow.operators.frames import READING_COLS, decode, first_matching
-from fleetflow.operators.metrics import metric_window_sums, tracked_readings
-from fleetflow.operators.status import STATUS_COLS, accepted_statuses, latest_from_statuses
+from fleetflow.operators.frames import DECODED_READINGS_CTE, READING_COLS, decode, first_matching
+from fleetflow.operators.metrics import TRACKED_CTE, metric_window_sums, tracked_readings
+from fleetflow.operators.status import STATUS_COLS, STATUS_ROWS_CTE, accepted_statuses, latest_from_statuses
 from fleetflow.sinks.folders import BATCH_COL, read_changelog, read_topic, write_batch
 from fleetflow.sinks.messages import window_sum_messages
 from fleetflow.sinks.tables import committed_versions
@@ -424,3 +424,19 @@ def resume_minute_sums(spark: SparkSession, log: DataFrame, frames: DataFrame, r
     changed = merged.join(new.select(*WINDOW_KEY), WINDOW_KEY, "left_semi")
     write_batch(window_sum_messages(changed), layout.table("stat_minute"), 0, key=["message_key"])
     return merged
+
+
+# Reference SQL (DuckDB) of the fan-out job: both jobs' rows side by side.
+def _fanout_sql() -> str:
+    return ("WITH " + DECODED_READINGS_CTE + "," + STATUS_ROWS_CTE + "," + TRACKED_CTE + """
+SELECT 'status' AS job, src_partition, src_offset, vehicle_id, status, reading_ms,
+       NULL::VARCHAR AS metric_code, NULL::BIGINT AS window_start_ms, NULL::DOUBLE AS total
+FROM changes
+UNION ALL
+SELECT 'sums', NULL::INTEGER, NULL::BIGINT, vehicle_id, NULL::INTEGER, NULL::BIGINT, metric_code, window_start_ms,
+       sum(value)
+FROM tracked GROUP BY vehicle_id, metric_code, window_start_ms
+""")
+
+
+TELEMETRY_FANOUT_JOB_SQL = _fanout_sql()

@@ -49,3 +49,17 @@ def test_clock_skew_ranks(spark, data_root):
             lo = sum(d < v for d in ds)
             hi = sum(d <= v for d in ds)
             assert lo - 0.01 * r.n - 1 <= p * r.n <= hi + 0.01 * r.n + 1
+
+
+def test_series_per_day(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from fleetflow.functions.timefn import utc_day
+
+    tables = f"{data_root}/sf0.01"
+    rows = me.metric_readings(read_frames_raw(spark, f"{tables}/telemetry_frames.parquet"))
+    exact = {str(r.day): r.n for r in rows.groupBy(utc_day(F.col("record_ts")).alias("day"))
+             .agg(F.count_distinct("vehicle_id", "metric_code").alias("n")).collect()}
+    est = {str(r.day): r.est_series for r in q.approx_series_per_day(spark, tables).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in exact)

@@ -168,3 +168,20 @@ def test_state_store_snapshot_matches_latest_status(spark, data_root, scratch):
     jb.vehicle_status_job(spark, stream_frames(spark, src), root)
     batch = read_frames_raw(spark, f"{data_root}/sf0.001/telemetry_frames.parquet")
     assert rows_of(jb.status_state_snapshot(spark, jb.Layout(root))) == rows_of(st.latest_status(batch))
+
+
+def test_registered_stream_queries(spark, data_root):
+    from fleetflow import queries as q
+    from fleetflow.plans.jobs import TELEMETRY_FANOUT_JOB_SQL
+    from fleetflow.testing import diff, duckdb_rows
+
+    tables = f"{data_root}/sf0.001"
+    assert diff(q.frames_dedupe_stream(spark, tables).collect(), q.read_frames_query(spark, tables).collect()) == ""
+    last = {}
+    for r in q.metric_window_updates_stream(spark, tables).collect():
+        k = (r.vehicle_id, r.metric_code, r.window_start_ms)
+        if k not in last or r.batch_id > last[k][0]:
+            last[k] = (r.batch_id, r.total)
+    sums = {(r.vehicle_id, r.metric_code, r.window_start_ms): r.total for r in q.metric_window_sums(spark, tables).collect()}
+    assert set(last) == set(sums) and all(abs(last[k][1] - sums[k]) <= 1e-9 * max(1, abs(sums[k])) for k in sums)
+    assert diff(q.telemetry_fanout_job(spark, tables).collect(), duckdb_rows(TELEMETRY_FANOUT_JOB_SQL, tables)) == ""

@@ -21,7 +21,7 @@ from fleetflow.operators.frames import (
     DECODED_READINGS_CTE, FRAME_KEY, READING_KEY, decode, explode_readings, first_matching,
 )
 from fleetflow.operators.quality import late_frames
-from fleetflow.plans.ordered import prefix_aggregate
+from fleetflow.plans.ordered import neighbor_in_order, prefix_aggregate
 
 SERIES = ["vehicle_id", "metric_code"]
 
@@ -149,6 +149,43 @@ def daily_distance(frames: DataFrame, codes: Sequence[str] = MILEAGE_CODES) -> D
             .withColumn("distance", F.col("last_value") - F.col("first_value")))
 
 
+def charge_sessions(frames: DataFrame, codes: Sequence[str] = CHARGE_CODES,
+                    chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
+    """Charging sessions: runs of rising state of charge per vehicle and charge code.
+
+    Readings of one vehicle and code are taken in arrival order
+    ``(src_partition, src_offset, pos)``; a reading *rises* when its value
+    exceeds the previous one.  A session is a run of consecutive rising
+    readings together with the reading just before it (the low point): it
+    reports where and when it started and ended, the values there, the charge
+    gained and the number of rises.  The run is found with a running count of
+    non-rising readings (chunked, so a vehicle's whole history never meets in
+    one task), and start and end are picked with ``min_by`` / ``max_by``,
+    combined map-side.
+    """
+    rows = tracked_readings(decode(frames), codes).select(
+        *READING_KEY, *SERIES, "value", "record_ts")
+    n = neighbor_in_order(rows, SERIES, ["value"], tiebreak=["pos"], chunk_offsets=chunk_offsets,
+                          drop_copies=True)
+    rising = F.col("neighbor").isNotNull() & (F.col("value") > F.col("neighbor.value"))
+    flagged = n.select(*rows.columns, rising.alias("rising"),
+                       F.when(rising, 0).otherwise(1).alias("_starts"))
+    runs = prefix_aggregate(flagged, SERIES, "_starts", "run", how="sum", tiebreak=["pos"],
+                            chunk_offsets=chunk_offsets)
+    at = F.struct(*READING_KEY)
+    point = F.struct("src_partition", "src_offset", "pos", "record_ts", "value")
+    sessions = (runs.groupBy(*SERIES, "run")
+                .agg(F.min_by(point, at).alias("s"), F.max_by(point, at).alias("e"),
+                     F.count(F.when(F.col("rising"), 1)).alias("n_rises"))
+                .where(F.col("n_rises") > 0))
+    return sessions.select(
+        *SERIES,
+        F.col("s.src_partition").alias("start_partition"), F.col("s.src_offset").alias("start_offset"),
+        F.col("s.record_ts").alias("start_ts"), F.col("e.record_ts").alias("end_ts"),
+        F.col("s.value").alias("start_value"), F.col("e.value").alias("end_value"),
+        (F.col("e.value") - F.col("s.value")).alias("gain"), "n_rises")
+
+
 def active_vehicles_per_minute(frames: DataFrame) -> DataFrame:
     """Distinct vehicles with tracked readings per minute of record time."""
     rows = _bucketed(frames, MINUTE_MS, "window_start_ms")
@@ -257,3 +294,27 @@ SELECT vehicle_id, metric_code, (record_ts AT TIME ZONE 'UTC')::DATE AS day,
            AS distance
 FROM tracked WHERE metric_code IN ('BUS_TOTAL_MILEAGE', 'GB_VEH_TOTAL_MILEAGE') GROUP BY ALL
 """)
+
+CHARGE_SESSIONS_SQL = _with(""",
+ordered AS (
+    SELECT *, lag(value) OVER w AS prev FROM tracked
+    WHERE metric_code IN ('BMS_SOC', 'GB_VEH_SOC')
+    WINDOW w AS (PARTITION BY vehicle_id, metric_code ORDER BY src_partition, src_offset, pos)
+),
+flagged AS (
+    SELECT *, (prev IS NOT NULL AND value > prev) AS rising,
+           sum(CASE WHEN prev IS NOT NULL AND value > prev THEN 0 ELSE 1 END)
+               OVER (PARTITION BY vehicle_id, metric_code ORDER BY src_partition, src_offset, pos) AS run
+    FROM ordered
+)
+SELECT vehicle_id, metric_code,
+       arg_min(src_partition, (src_partition, src_offset, pos)) AS start_partition,
+       arg_min(src_offset, (src_partition, src_offset, pos)) AS start_offset,
+       arg_min(record_ts, (src_partition, src_offset, pos)) AS start_ts,
+       arg_max(record_ts, (src_partition, src_offset, pos)) AS end_ts,
+       arg_min(value, (src_partition, src_offset, pos)) AS start_value,
+       arg_max(value, (src_partition, src_offset, pos)) AS end_value,
+       arg_max(value, (src_partition, src_offset, pos)) - arg_min(value, (src_partition, src_offset, pos)) AS gain,
+       count(*) FILTER (WHERE rising) AS n_rises
+FROM flagged GROUP BY vehicle_id, metric_code, run HAVING count(*) FILTER (WHERE rising) > 0
+""")

@@ -149,6 +149,10 @@ def daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return me.daily_distance(_frames(spark, tables_dir))
 
 
+def charge_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return me.charge_sessions(_frames(spark, tables_dir))
+
+
 def active_vehicles_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return me.active_vehicles_per_minute(_frames(spark, tables_dir))
 

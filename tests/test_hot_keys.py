@@ -57,3 +57,13 @@ def test_running_totals_match_brute_force(spark):
     df = frames_df(spark, rows)
     for chunk in (4, 16, 1 << 20):
         assert rows_of(me.metric_window_updates(df, chunk_offsets=chunk)) == sorted(want)
+
+
+def test_charge_sessions_do_not_depend_on_chunking(spark, data_root):
+    from fleetflow.sources.topics import read_frames_raw
+
+    df = read_frames_raw(spark, f"{data_root}/sf0.001/telemetry_frames.parquet")
+    want = rows_of(me.charge_sessions(df))
+    assert want
+    for chunk in (3, 50):
+        assert rows_of(me.charge_sessions(df, chunk_offsets=chunk)) == want

@@ -17,7 +17,7 @@ from fleetflow.operators.frames import (
     DECODED_READINGS_CTE, FRAME_COLS, FRAME_KEY, FRAME_REJECTS_SQL, READING_KEY, decode, explode_readings,
     frame_rejects, generate,
 )
-from fleetflow.plans.ordered import neighbor_in_order, prefix_aggregate
+from fleetflow.plans.ordered import neighbor_in_order, prefix_aggregate, previous_in_time
 
 
 def per_frame(decoded: DataFrame, **facts: Column) -> DataFrame:
@@ -123,6 +123,24 @@ def vehicle_protocols(frames: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_readings"))
 
 
+def fleet_reporting_gaps(frames: DataFrame, gap_ms: int = 600_000, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Per vehicle, silences longer than ``gap_ms`` between consecutive records in record time.
+
+    A record counts for every vehicle named in its usable payload.  Records
+    of a vehicle are ordered by record time (ties by arrival); one row per gap:
+    the record times around it and its length.  Tells silent vehicles (no
+    data at all) from vehicles that report being offline.
+    """
+    per_vehicle = (explode_readings(decode(frames), lambda r: r["vehicle_id"].isNotNull())
+                   .select("vehicle_id", *FRAME_KEY, epoch_ms(F.col("record_ts")).alias("record_ms"))
+                   .distinct())
+    n = previous_in_time(per_vehicle, ["vehicle_id"], "record_ms", bucket_ms=bucket_ms, tiebreak=FRAME_KEY)
+    gap = F.col("record_ms") - F.col("previous_ms")
+    return (n.where(F.col("previous_ms").isNotNull() & (gap > F.lit(int(gap_ms))))
+            .select("vehicle_id", F.timestamp_millis(F.col("previous_ms")).alias("silent_from"),
+                    F.timestamp_millis(F.col("record_ms")).alias("silent_until"), gap.alias("gap_ms")))
+
+
 # Reading timestamps below this many ms (early 1973) are taken to be seconds.
 SECONDS_LIKE_BELOW_MS = 100_000_000_000
 
@@ -207,3 +225,13 @@ SELECT vehicle_id, count(*) AS n_timed, count(*) FILTER (WHERE reading_ms = 0) A
        count(*) FILTER (WHERE reading_ms > epoch_ms(record_ts) + 86400000) AS n_ahead
 FROM readings WHERE vehicle_id IS NOT NULL AND reading_ms IS NOT NULL GROUP BY vehicle_id
 """)
+
+FLEET_REPORTING_GAPS_SQL = _with("""
+SELECT vehicle_id, make_timestamp(prev * 1000) AS silent_from, make_timestamp(rec_ms * 1000) AS silent_until,
+       rec_ms - prev AS gap_ms
+FROM (SELECT vehicle_id, rec_ms,
+             lag(rec_ms) OVER (PARTITION BY vehicle_id ORDER BY rec_ms, src_partition, src_offset) AS prev
+      FROM (SELECT DISTINCT vehicle_id, src_partition, src_offset, epoch_ms(record_ts) AS rec_ms
+            FROM readings WHERE vehicle_id IS NOT NULL))
+WHERE prev IS NOT NULL AND rec_ms - prev > 600000
+""")

@@ -120,3 +120,33 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], value: str, out: str, *
     else:
         combined = F.greatest(before, within)
     return joined.select(*cols, combined.alias(out))
+
+
+def previous_in_time(df: DataFrame, keys: Sequence[str], time_ms: str, *, bucket_ms: int = 3_600_000,
+                     tiebreak: Sequence[str] = (), out: str = "previous_ms") -> DataFrame:
+    """Add ``out``: the ``time_ms`` of the key's previous row in time order (null for its first).
+
+    Rows are ordered by ``(time_ms, *tiebreak)`` within each key.  Like
+    :func:`neighbor_in_order`, a key's rows are split into buckets (here of
+    ``bucket_ms`` of time) ordered with an ordinary window, and each bucket's
+    first row takes the latest time of the key's previous non-empty bucket
+    from a one-row-per-bucket table.
+    """
+    bucket = "_bucket"
+    cols = df.columns
+    pk = [*keys, bucket]
+    d = (df.withColumn(bucket, F.floor(F.col(time_ms) / F.lit(int(bucket_ms))).cast("long"))
+           .where(F.col(bucket).isNotNull())
+           .repartition(*pk))
+    order = [time_ms, *tiebreak]
+    w = Window.partitionBy(*pk).orderBy(*order)
+    body = (d.withColumn("_rn", F.row_number().over(w))
+             .withColumn(out, F.lag(time_ms).over(w))
+             .where(F.col("_rn") > 1)
+             .select(*cols, out))
+    rank = F.struct(*[F.col(c) for c in order])
+    edges = d.groupBy(*pk).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_edge"),
+                               F.max(time_ms).alias("_last"))
+    wb = Window.partitionBy(*keys).orderBy(bucket)
+    edges = edges.select("_edge.*", F.lag("_last").over(wb).alias(out))
+    return body.unionByName(edges)

@@ -213,6 +213,10 @@ def vehicle_protocols(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qu.vehicle_protocols(_frames(spark, tables_dir))
 
 
+def fleet_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qu.fleet_reporting_gaps(_frames(spark, tables_dir))
+
+
 def reading_clock_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qu.reading_clock_anomalies(_frames(spark, tables_dir))
 

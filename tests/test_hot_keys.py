@@ -67,3 +67,14 @@ def test_charge_sessions_do_not_depend_on_chunking(spark, data_root):
     assert want
     for chunk in (3, 50):
         assert rows_of(me.charge_sessions(df, chunk_offsets=chunk)) == want
+
+
+def test_reporting_gaps_do_not_depend_on_time_buckets(spark, data_root):
+    from fleetflow.operators.quality import fleet_reporting_gaps
+    from fleetflow.sources.topics import read_frames_raw
+
+    df = read_frames_raw(spark, f"{data_root}/sf0.001/telemetry_frames.parquet")
+    want = rows_of(fleet_reporting_gaps(df))
+    assert want
+    for bucket in (60_000, 600_000):
+        assert rows_of(fleet_reporting_gaps(df, bucket_ms=bucket)) == want

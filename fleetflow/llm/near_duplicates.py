@@ -33,13 +33,13 @@ from pyspark.sql import functions as F
 
 from fleetflow.llm.components import connect
 from fleetflow.llm.shared import keep
-from fleetflow.llm.words import hash_windows, mix, read_words
+from fleetflow.llm.words import hash_windows, read_words
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 85
 BANDS = 20
 BAND_ROWS = 6
-EXTRA_HASHES = 120       # used for verification only
+EXTRA_HASHES = 40        # used for verification only
 BATCH = 40               # hashes compared between two posterior tests
 MISS_PROBABILITY = 1e-4  # per posterior test, for a pair that does reach the threshold
 BLOCK = 1024             # nodes of one bucket block
@@ -57,9 +57,9 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in read_words(batch.column("text")):
             shingles, first = hash_windows(words, SHINGLE_WORDS, whole_short=True)
             for low, high in zip(first[:-1], first[1:]):
-                own = np.unique(shingles[low:high])
+                own = distinct(shingles[low:high])
                 sizes.append(len(own))
-                nodes.append(int(mix(own).sum() >> np.uint64(1)) if len(own) else None)
+                nodes.append(int(np.dot(own, own) >> np.uint64(1)) if len(own) else None)
                 marks.append(min_hashes(own, factors, shifts) if len(own) else None)
         kept = [batch.column(name) for name in batch.schema.names if name != "text"]
         yield pa.RecordBatch.from_arrays(
@@ -67,6 +67,14 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=[*(name for name in batch.schema.names if name != "text"), "n_shingles", "node", "signature"])
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def min_hashes(values: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> bytes:
     """The top-mixed low byte of the minimum of each hash function over ``values``."""
     low = np.full(len(factors), 0xFFFFFFFF, np.uint32)
@@ -186,7 +194,7 @@ def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = []
         for words in read_words(batch.column("text")):
             shingles, first = hash_windows(words, SHINGLE_WORDS, whole_short=True)
-            sets += [np.unique(shingles[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:])]
+            sets += [distinct(shingles[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
 
 

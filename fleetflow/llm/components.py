@@ -16,6 +16,7 @@ def connect(pairs: DataFrame) -> DataFrame:
     and flattens their trees, until all are stars.
     """
     edges = keep(pairs.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(), "links")
+    state = None
     while True:
         both = edges.union(edges.select("low", "high").toDF("high", "low"))
         least = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("least"))
@@ -24,9 +25,9 @@ def connect(pairs: DataFrame) -> DataFrame:
         moved = large.join(least, "high")
         small = moved.select(F.explode(F.array(F.struct("high", F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("e"))
         after = keep(small.select("e.high", "e.low").where("high > low").distinct(), "links")
-        changed = after.exceptAll(edges).limit(1).count()
-        edges = after
-        if not changed:
+        before, edges = state, after
+        state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first())
+        if state == before or not state[0]:
             break
     own = edges.select(F.col("low").alias("node"), F.col("low").alias("cluster")).distinct()
     return keep(edges.toDF("node", "cluster").union(own), "clusters")

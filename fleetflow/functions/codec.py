@@ -8,6 +8,8 @@ a null list element makes the whole frame unusable.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,13 +33,36 @@ def utf8_text(data: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+#: Single quotes and bare NaN or Infinity are not JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def parse_whole(text: Column, schema: T.DataType) -> Column:
+    """The one JSON value that makes up ``text``, or null.
+
+    The parser stops at the end of the first value.  Inside a list that ends
+    with a null of its own, anything before or after the value shows as a
+    wrong number of elements or a syntax error.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), STRICT)
+    return bind(listed, lambda v: F.when((F.size(v) == 2) & F.get(v, 1).isNull(), F.get(v, 0)))
+
+
 def parse_payload(payload: Column) -> Column:
     """Parsed payload: ``array<struct<vehicleId, metricCode, value, timestamp>>``.
 
     Null when the payload is undecodable.  A bare object parses as a
     one-element list; quoted or absent numbers give null fields.
     """
-    return F.from_json(utf8_text(payload), T.ArrayType(READING_JSON_SCHEMA))
+    text = utf8_text(payload)
+    bare = text.rlike(r"^[ \t\r\n]*\{")
+    parsed = parse_whole(F.when(bare, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text), T.ArrayType(READING_JSON_SCHEMA))
+    return bind(parsed, lambda v: F.when(~bare | (F.size(v) == 1), v))
 
 
 def frame_error(parsed: Column) -> Column:
@@ -63,7 +88,7 @@ def parse_state(state: Column) -> Column:
 
     Readable entries are UTF-8 JSON objects with an integer ``accStatus``.
     """
-    parsed = F.from_json(utf8_text(state), STATE_JSON_SCHEMA)
+    parsed = parse_whole(utf8_text(state), STATE_JSON_SCHEMA)
     return F.when(parsed["accStatus"].isNotNull(), parsed)
 
 
@@ -108,5 +133,5 @@ def number_text(value: Column) -> Column:
 def parse_number_text(data: Column) -> Column:
     """Decimal text (``44.4``, ``1.2E7``, ``NaN``) as a double; null if unparsable."""
     text = data.cast("string")
-    ok = text.rlike(r"^[+-]?(NaN|Infinity|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)$")
+    ok = text.rlike(r"^(NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)$")
     return F.when(ok, text.try_cast("double"))

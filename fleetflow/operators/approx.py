@@ -10,6 +10,8 @@ exactly and large ones within about ``1.04 / sqrt(2^lg_k)``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def approx_active_vehicles_per_hour(frames: DataFrame, lg_k: int = DISTINCT_LG_K
     rows = tracked_readings(decode(frames)).select(
         "vehicle_id", floor_ms(epoch_ms(F.col("record_ts")), HOUR_MS).alias("hour_start_ms"))
     return rows.groupBy("hour_start_ms").agg(
-        _distinct(F.col("vehicle_id"), lg_k).alias("est_vehicles"))
+        _distinct(F.concat(F.lit("_"), "vehicle_id"), lg_k).alias("est_vehicles"))
 
 
 def approx_series_per_day(frames: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
@@ -46,19 +48,22 @@ def approx_series_per_day(frames: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataF
 def approx_distinct_words(lines: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated vocabulary size (the empty word included); copies cannot change it."""
     tokens = tokens_of(lines.select("src_partition", "src_offset", "text"))
-    return tokens.agg(_distinct(F.col("word"), lg_k).alias("est_words"))
+    # The sketch ignores empty strings, so every word gets a fixed character in front.
+    return tokens.agg(_distinct(F.concat(F.lit("_"), "word"), lg_k).alias("est_words"))
 
 
-def approx_heavy_words(lines: DataFrame, share: float = 0.01, max_items: int = 10_000,
-                       candidates: int = 1_000) -> DataFrame:
+def approx_heavy_words(lines: DataFrame, share: float = 0.01, error: float = 0.01) -> DataFrame:
     """Words making up at least ``share`` of all tokens, with estimated counts.
 
-    A frequent-items sketch of ``max_items`` counters estimates every count
-    within ``3.5 / max_items`` of the token total (0.035% by default).  Words
+    A frequent-items sketch of m counters estimates every count within
+    ``3.5 / m`` of the token total; m is chosen so that this is at most
+    ``error`` of a word at ``share``.  No more than ``2 / share`` words can
+    reach half of the share, so as many candidates lose none.  Words
     are reported from an estimate of ``0.75 * share`` upward: every word at or
     above ``share`` is then reported and none below ``share / 2``.
     """
     tokens = tokens_of(unique_lines(lines))
+    max_items, candidates = math.ceil(3.5 / (error * share)), math.ceil(2 / share)
     summary = tokens.agg(F.count(F.lit(1)).alias("n_tokens"),
                          F.expr(f"approx_top_k(word, {int(candidates)}, {int(max_items)})").alias("top"))
     cut = 0.75 * share

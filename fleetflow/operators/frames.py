@@ -13,7 +13,7 @@ optimizer infers such a filter for a plain ``inline``).
 
 Redelivered copies agree in every column, so dropping them is a ``distinct``
 over the narrow result: a hash aggregate that reuses the partitioning by
-record when the input was spread that way.
+record when the reader spread the input that way.
 """
 
 from __future__ import annotations
@@ -34,27 +34,6 @@ FRAME_KEY = ["src_partition", "src_offset"]
 READING_KEY = ["src_partition", "src_offset", "pos"]
 
 
-def spread(frames: DataFrame) -> DataFrame:
-    """Batch input with fewer partitions than the cluster has cores, hash-spread by record.
-
-    Parsing JSON is the costliest step, so a dump stored as a few large files
-    is redistributed before it; the hash on ``(src_partition, src_offset)``
-    also co-locates redelivered copies, which lets the later de-duplication
-    reuse this partitioning.  Inputs already split across enough tasks are
-    left as they are, so large scans add no shuffle.
-    """
-    if frames.isStreaming:
-        return frames
-    # Counting partitions is planning only for a plain scan; an input that is
-    # already shuffled is spread by its own exchange, so it is left alone.
-    if "Exchange" in frames._jdf.queryExecution().executedPlan().toString():
-        return frames
-    target = frames.sparkSession.sparkContext.defaultParallelism
-    if frames.rdd.getNumPartitions() >= target:
-        return frames
-    return frames.repartition(target, "src_partition", "src_offset")
-
-
 def decode(frames: DataFrame) -> DataFrame:
     """One row per delivered frame: key, position, ``frame_error`` and ``readings``.
 
@@ -62,7 +41,7 @@ def decode(frames: DataFrame) -> DataFrame:
     reading_ms>>``, null when the frame is unusable; ``frame_error`` then says
     why (``undecodable`` or ``null_reading``).
     """
-    parsed = spread(frames).select("key", *FRAME_COLS, parse_payload(F.col("payload")).alias("_parsed"))
+    parsed = frames.select("key", *FRAME_COLS, parse_payload(F.col("payload")).alias("_parsed"))
     p = F.col("_parsed")
     return parsed.select("key", *FRAME_COLS, frame_error(p).alias("frame_error"),
                          readings_array(p).alias("readings"))

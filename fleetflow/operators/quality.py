@@ -91,24 +91,23 @@ def mixed_vehicle_frames(frames: DataFrame) -> DataFrame:
 def reading_counts_by_code(frames: DataFrame) -> DataFrame:
     """Per exact metric code (null included): readings, frames, vehicles, null values.
 
-    Counts are first taken per code and frame, then per code, so no distinct
-    aggregate has to replicate rows; the two per-code results meet in a join
-    of one row per code.
+    Readings are first counted per code and frame, which also gathers the few
+    vehicles of the frame.  One row per vehicle follows, the first of them with
+    the frame's counts, so that sums by vehicle and then by code count all once.
     """
     rows = (explode_readings(decode(frames))
             .select(*READING_KEY, "metric_code", "vehicle_id", F.col("value").isNull().alias("_null"))
             .distinct())
-    per_frame = (rows.groupBy("metric_code", "src_partition", "src_offset")
-                 .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_null"), 1)).alias("_nulls")))
-    per_code = per_frame.groupBy("metric_code").agg(
-        F.sum("_n").alias("n_readings"), F.count(F.lit(1)).alias("n_frames"),
+    per_frame = (rows.groupBy("src_partition", "src_offset", "metric_code")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.count_if("_null").alias("_nulls"), F.collect_set("vehicle_id").alias("_vehicles")))
+    counts = per_frame.select("metric_code", "_n", "_nulls", F.posexplode_outer("_vehicles").alias("_at", "vehicle_id"))
+    once = F.coalesce(F.col("_at"), F.lit(0)) == 0
+    per_vehicle = counts.groupBy("metric_code", "vehicle_id").agg(
+        F.sum(F.when(once, F.col("_n")).otherwise(0)).alias("_n"), F.count_if(once).alias("_frames"),
+        F.sum(F.when(once, F.col("_nulls")).otherwise(0)).alias("_nulls"))
+    return per_vehicle.groupBy("metric_code").agg(
+        F.sum("_n").alias("n_readings"), F.sum("_frames").alias("n_frames"), F.count("vehicle_id").alias("n_vehicles"),
         F.sum("_nulls").alias("n_null_value"))
-    vehicles = (rows.where(F.col("vehicle_id").isNotNull()).select("metric_code", "vehicle_id").distinct()
-                .groupBy("metric_code").agg(F.count(F.lit(1)).alias("n_vehicles")))
-    joined = per_code.join(vehicles, per_code["metric_code"].eqNullSafe(vehicles["metric_code"]), "left")
-    return joined.select(per_code["metric_code"], "n_readings", "n_frames",
-                         F.coalesce("n_vehicles", F.lit(0)).cast("long").alias("n_vehicles"),
-                         F.col("n_null_value").cast("long"))
 
 
 def vehicle_protocols(frames: DataFrame) -> DataFrame:

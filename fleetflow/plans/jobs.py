@@ -357,23 +357,33 @@ def text_through_topic(spark: SparkSession, lines: DataFrame, root: str,
 # Jobs over stored state ------------------------------------------------------
 
 
-def _write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next numbered version under ``root``; returns its path."""
-    versions = committed_versions(df.sparkSession, root)
-    path = f"{root}/v={versions[-1] + 1 if versions else 0}"
+def _next_version(spark: SparkSession, root: str) -> int:
+    versions = committed_versions(spark, root)
+    return versions[-1] + 1 if versions else 0
+
+
+def _write_version(df: DataFrame, root: str, version: int | None = None) -> str:
+    """Write ``df`` as a numbered version under ``root``, by default the next one; returns its path."""
+    path = f"{root}/v={_next_version(df.sparkSession, root) if version is None else version}"
     df.write.mode("overwrite").parquet(path)
     return path
 
 
-def restart_status_from_store(spark: SparkSession, store: DataFrame, frames: DataFrame, root: str) -> DataFrame:
+def restart_status_from_store(spark: SparkSession, store: DataFrame, frames: DataFrame, root: str,
+                              run: int | None = None) -> DataFrame:
     """Restart the status job on ``frames`` from a previous run's store.
 
     Publishes the changes to the status topic, writes the new store (every
     reporting vehicle's last accepted status; other entries kept byte for
     byte) as a new version, and lists unreadable store entries.  Returns the
     published changes.
+
+    ``run`` numbers the restarts in ``root``; by default it follows the last
+    completed one.  A retry with the same number replaces what the first try
+    wrote, other runs' changes stay.
     """
     layout = Layout(root)
+    run = _next_version(spark, layout.table("status_store")) if run is None else run
     # The accepted statuses feed both the changes and the new store: land them
     # once as a table so the payloads are parsed once.
     accepted_statuses(decode(frames)).select(*STATUS_COLS).write.mode("overwrite").parquet(
@@ -383,8 +393,8 @@ def restart_status_from_store(spark: SparkSession, store: DataFrame, frames: Dat
     msgs = changes.select(*STATUS_COLS, F.col("vehicle_id").alias("message_key"),
                           status_message(F.col("vehicle_id"), F.col("status"),
                                             F.col("reading_ms")).alias("message_value"))
-    write_batch(msgs, layout.table("status_topic"), 0, key=["message_key"], order=["src_partition", "src_offset"])
-    _write_version(so.store_after(store, latest_from_statuses(statuses)), layout.table("status_store"))
+    write_batch(msgs, layout.table("status_topic"), run, key=["message_key"], order=["src_partition", "src_offset"])
+    _write_version(so.store_after(store, latest_from_statuses(statuses)), layout.table("status_store"), run)
     so.status_store_rejects(store).write.mode("overwrite").parquet(layout.table("status_store_rejects"))
     return published_changes(spark, layout).select(*STATUS_COLS)
 
@@ -410,19 +420,25 @@ def materialize_stat_log(spark: SparkSession, log: DataFrame, root: str) -> Data
     return so.live_sums(spark.read.parquet(path))
 
 
-def resume_minute_sums(spark: SparkSession, log: DataFrame, frames: DataFrame, root: str) -> DataFrame:
+def resume_minute_sums(spark: SparkSession, log: DataFrame, frames: DataFrame, root: str,
+                       run: int | None = None) -> DataFrame:
     """Add new frames' minute sums to the sums an earlier run left.
 
-    Writes the merged sums as the new state and publishes the windows the new
-    frames changed to the statistics changelog.  Returns the merged state.
+    Starts from the state that the last run in ``root`` saved, the first time
+    from the changelog ``log``.  Writes the merged sums as the new state and
+    publishes the windows the new frames changed to the statistics changelog.
+    Returns the merged state.  ``run`` is as in :func:`restart_status_from_store`.
     """
     layout = Layout(root)
-    prior = so.stat_minute_materialize(log)
-    new = metric_window_sums(frames)
-    path = _write_version(so.add_window_sums(prior, new), layout.table("minute_sums"))
+    sums = layout.table("minute_sums")
+    run = _next_version(spark, sums) if run is None else run
+    saved = [v for v in committed_versions(spark, sums) if v < run]
+    prior = spark.read.parquet(f"{sums}/v={saved[-1]}") if saved else so.stat_minute_materialize(log)
+    new = spark.read.parquet(_write_version(metric_window_sums(frames), layout.table("new_sums"), run))
+    path = _write_version(so.add_window_sums(prior, new), sums, run)
     merged = spark.read.parquet(path)
     changed = merged.join(new.select(*WINDOW_KEY), WINDOW_KEY, "left_semi")
-    write_batch(window_sum_messages(changed), layout.table("stat_minute"), 0, key=["message_key"])
+    write_batch(window_sum_messages(changed), layout.table("stat_minute"), run, key=["message_key"])
     return merged
 
 

@@ -31,8 +31,13 @@ from fleetflow.sources.topics import (
 from fleetflow.streaming.pipelines import drop_redelivered, pass_through
 
 
+#: Session setting: the number of tasks to spread a telemetry dump over that is stored in too few row groups.
+INPUT_PIECES = "spark.fleetflow.inputPieces"
+
+
 def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_frames_raw(spark, table_path(tables_dir, "telemetry_frames"))
+    pieces = spark.conf.get(INPUT_PIECES, None)
+    return read_frames_raw(spark, table_path(tables_dir, "telemetry_frames"), int(pieces) if pieces else None)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:

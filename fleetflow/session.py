@@ -2,13 +2,12 @@
 
 Jobs that write intermediate tables, sinks or streaming checkpoints put them
 under the cluster's shared checkpoint folder (``spark.checkpoint.dir``), never
-on a machine-local path.  Only when the session has no such folder (a laptop or
-a test run) does :func:`work_root` create a local one.
+on a machine-local path.  When the session has no such folder,
+:func:`work_root` uses one on the cluster's default file system.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,7 +52,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
-    context); creates a local temporary folder only when neither is set.
+    context); when neither is set, a folder of the user on the default file
+    system, which all executors of a cluster share.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -65,8 +65,9 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetflow-"))
-        root = sc.getCheckpointDir()
+        jvm = sc._jvm
+        files = jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+        root = files.makeQualified(jvm.org.apache.hadoop.fs.Path(f"/tmp/fleetflow-{sc.sparkUser()}")).toString()
     return root.rstrip("/")
 
 

@@ -25,14 +25,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_frames_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Every delivered telemetry record, copies included."""
-    return spark.read.schema(FRAME_SCHEMA).parquet(path)
+def read_frames_raw(spark: SparkSession, path: str, pieces: int | None = None) -> DataFrame:
+    """Every delivered telemetry record, copies included.
+
+    ``pieces`` spreads a dump that is stored in too few row groups over so many
+    tasks, copies of a record together, before its payloads are parsed.
+    """
+    frames = spark.read.schema(FRAME_SCHEMA).parquet(path)
+    return frames.repartition(pieces, "src_partition", "src_offset") if pieces else frames
 
 
 def read_frames(spark: SparkSession, path: str) -> DataFrame:
     """Telemetry records, one row per ``(src_partition, src_offset)``."""
-    return read_frames_raw(spark, path).dropDuplicates(["src_partition", "src_offset"])
+    return read_frames_raw(spark, path).distinct()
 
 
 def read_text_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +47,7 @@ def read_text_raw(spark: SparkSession, path: str) -> DataFrame:
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """Text lines from the earliest record, one row per ``(src_partition, src_offset)``."""
-    return read_text_raw(spark, path).dropDuplicates(["src_partition", "src_offset"])
+    return read_text_raw(spark, path).distinct()
 
 
 def read_status_store(spark: SparkSession, path: str) -> DataFrame:
@@ -56,7 +61,7 @@ def read_stat_log_raw(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_stat_log(spark: SparkSession, path: str) -> DataFrame:
-    return read_stat_log_raw(spark, path).dropDuplicates(["src_partition", "src_offset"])
+    return read_stat_log_raw(spark, path).distinct()
 
 
 def _stream_parquet(spark, schema, folder, max_files_per_trigger, file_glob):

@@ -1,6 +1,6 @@
 """Payload decoding and the rejects table on deliberately broken payloads (made up for the test)."""
 
-from conftest import frame, frames_df, reading, rows_of
+from records import frame, frames_df, reading, rows_of
 
 from fleetflow.operators import frames as fr
 
@@ -70,10 +70,19 @@ def test_payload_is_parsed_once(spark):
     assert "ReusedExchange" in changes._jdf.queryExecution().executedPlan().toString()
 
 
-def test_spread_only_reshuffles_under_partitioned_scans(spark, data_root):
+def test_a_payload_is_one_json_value(spark):
+    one = b'{"vehicleId":"A","metricCode":"X","value":%b}'
+    bad = [b"[" + one % b"1" + b"] x", b"[" + one % b"1" + b"],[" + one % b"1" + b"]", b"[{'vehicleId':'A'}]", b"[" + one % b"NaN" + b"]",
+           one % b"1" + b"," + one % b"1", one % b"1" + b" x", b"[" + one % b"1" + b",]"]
+    good = [b" \n[" + one % b"1" + b"] ", b"\t" + one % b"1", b"[" + one % b'"NaN"' + b"]", b"[" + one % b'"Infinity"' + b"]"]
+    df = frames_df(spark, [frame(o, None, raw=raw) for o, raw in enumerate(bad + good)])
+    assert rows_of(fr.decode_frames(df), "src_offset") == [(len(bad) + k,) for k in range(len(good))]
+    assert rows_of(fr.decode_frames(df).where("value is null"), "src_offset") == [(len(bad) + 2,), (len(bad) + 3,)]
+
+
+def test_reader_spreads_a_dump_on_request(spark, data_root):
     from fleetflow.sources.topics import read_frames_raw
 
-    scan = read_frames_raw(spark, f"{data_root}/sf0.001/telemetry_frames.parquet")
-    assert "REPARTITION_BY_NUM" in fr.spread(scan)._jdf.queryExecution().executedPlan().toString()
-    shuffled = scan.repartition(2, "src_partition")
-    assert fr.spread(shuffled) is shuffled
+    path = f"{data_root}/sf0.001/telemetry_frames.parquet"
+    assert read_frames_raw(spark, path, pieces=5).rdd.getNumPartitions() == 5
+    assert "Exchange" not in read_frames_raw(spark, path)._jdf.queryExecution().executedPlan().toString()

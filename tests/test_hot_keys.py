@@ -2,7 +2,7 @@
 
 import random
 
-from conftest import frame, frames_df, reading, rows_of
+from records import frame, frames_df, reading, rows_of
 
 from fleetflow.operators import metrics as me
 from fleetflow.operators import status as st

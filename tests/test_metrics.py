@@ -1,6 +1,6 @@
 """Minute sums, running totals and first-charge sums on hand-made frames."""
 
-from conftest import frame, frames_df, reading, rows_of
+from records import frame, frames_df, reading, rows_of
 
 from fleetflow.operators import metrics as me
 

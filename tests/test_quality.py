@@ -1,6 +1,6 @@
 """Per-partition ordered reports give the same rows whatever the chunking."""
 
-from conftest import frame, frames_df, reading, rows_of
+from records import frame, frames_df, reading, rows_of
 
 from fleetflow.operators import quality as qu
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from records import rows_of
 from fleetflow import queries as q
 from fleetflow.functions.codec import decode_windowed_key, parse_number_text
 

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import rows_of
+from records import rows_of
 
 from fleetflow.config import FRAME_SCHEMA, TEXT_SCHEMA
 from fleetflow.sources.topics import frames_from_kafka_records, read_frames, text_from_kafka_records

@@ -1,6 +1,6 @@
 """Status acceptance, normalisation and change detection on hand-made frames."""
 
-from conftest import frame, frames_df, reading, rows_of
+from records import frame, frames_df, reading, rows_of
 
 from fleetflow.operators import status as st
 from fleetflow.operators.frames import frame_rejects

@@ -1,6 +1,6 @@
 """Stored state: status table upserts, store write-back and the sums changelog."""
 
-from conftest import frame, frames_df, reading, rows_of
+from records import frame, frames_df, reading, rows_of
 
 from fleetflow.operators import store as so
 from fleetflow.sinks.tables import LatestStatusTable
@@ -81,3 +81,24 @@ def test_changelog_upsert_keeps_tombstones_and_ignores_replays(spark, scratch):
     want = [("A", "BMS_SOC", 0, 3.5), ("C", "BMS_SOC", 60000, 2.0)]
     assert rows_of(materialize_stat_log(spark, later, root)) == want
     assert rows_of(materialize_stat_log(spark, first, root)) == want        # replay: B stays deleted
+
+
+def test_runs_in_one_folder_add_up_and_retries_do_not(spark, scratch):
+    from fleetflow.config import STATUS_STORE_SCHEMA
+    from fleetflow.plans import jobs
+    from fleetflow.sinks.folders import read_topic
+
+    def status(offset, value):
+        return frames_df(spark, [frame(offset, [reading("A", "GB_VEH_STATUS", value, 1), reading("A", "BMS_SOC", 5.0, 1)])])
+
+    store = spark.createDataFrame([], STATUS_STORE_SCHEMA)
+    for run, value in ((0, 1.0), (1, 2.0), (1, 2.0)):
+        jobs.restart_status_from_store(spark, store, status(run, value), scratch, run=run)
+    assert rows_of(read_topic(spark, jobs.Layout(scratch).table("status_topic")), "src_offset", "status") == [(0, 1), (1, 2)]
+
+    from fleetflow.config import STAT_LOG_SCHEMA
+
+    log = spark.createDataFrame([], STAT_LOG_SCHEMA)
+    for run in (0, 1, 1):
+        merged = jobs.resume_minute_sums(spark, log, status(run, 1.0), scratch, run=run)
+    assert rows_of(merged, "vehicle_id", "total") == [("A", 10.0)]

@@ -1,7 +1,7 @@
 """Streams equal batch results across micro-batches, restarts and late copies."""
 
 import pyarrow.parquet as pq
-from conftest import rows_of, write_frames
+from records import rows_of, write_frames
 
 from fleetflow.operators import metrics as me
 from fleetflow.operators import status as st
@@ -91,7 +91,7 @@ def test_word_count_job_restarts(spark, data_root, scratch):
 
 
 def test_one_day_lateness_drops_only_records_behind_the_watermark(spark, scratch):
-    from conftest import frame, reading
+    from records import frame, reading
 
     from fleetflow.plans.jobs import minute_statistics_job
 

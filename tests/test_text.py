@@ -1,6 +1,6 @@
 """Word tokens, counts and the UTF-16 text rewrites."""
 
-from conftest import lines_df, rows_of
+from records import lines_df, rows_of
 
 from fleetflow.operators import text as tx
 

@@ -25,7 +25,7 @@ SHAPE_FEATURES = 2048
 SHAPE_CHARACTERS = 5
 REPEAT_FEATURES = 2
 FEATURES = WORD_FEATURES + SHAPE_FEATURES + REPEAT_FEATURES
-SAMPLE_PER_GRADE = 2500     # most labelled texts of each grade that the model learns from
+SAMPLE_PER_GRADE = 1200     # most labelled texts of each grade that the model learns from
 LEAST_TAIL = 0.5
 
 # Lower-case letters, capitals, digits and bytes above ASCII are one class each; every other character is its own.
@@ -38,7 +38,7 @@ _CLASSES[128:] = ord("a")
 def features(texts: pa.Array) -> np.ndarray:
     """One row of hashed frequencies per text; all zero if it has no words."""
     out = np.zeros((len(texts), FEATURES), np.float32)
-    for words in read_words(texts):
+    for words in read_words(texts, size=1 << 19):
         word = (words.hashes >> np.uint64(40)).astype(np.int64) % WORD_FEATURES
         again = np.r_[False, words.hashes[1:] == words.hashes[:-1]]
         pairs, first_pair = hash_windows(words, 2, whole_short=False)

@@ -24,7 +24,7 @@ from fleetflow.llm.words import _BASE, _BYTE_CODES, _LOWER, ALPHANUMERIC, Words,
 
 BITS = 18
 BEGINNINGS = (3, 4, 5, 6)
-SAMPLE_PER_LABEL = 1500     # most texts of each label that the model learns from
+SAMPLE_PER_LABEL = 800      # most texts of each label that the model learns from
 LEAST_SHARE = 0.01          # of the toxic texts that a labelling feature is found in
 LEAST_PRECISION = 0.97
 

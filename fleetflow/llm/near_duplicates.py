@@ -12,13 +12,15 @@ their sets reaches the threshold, and each connected group keeps one document.
    signatures are compared a batch of hashes at a time; a pair is dropped as
    soon as the posterior probability of reaching the threshold falls below the
    chosen miss probability.
-3. First each bucket proposes a spanning forest of its surviving pairs.  The
-   ones that an exact comparison of the sets confirms join nodes to clusters.
+3. First each node proposes its best surviving partner in each bucket.  The
+   pairs that an exact comparison of the sets confirms join nodes to clusters.
    Only pairs between clusters are then still open, and all of them that
    survive the posterior test are compared exactly too.
 
-Buckets of any size are dealt out in blocks of a bounded number of nodes, one
-task row for each pair of blocks, so no group is gathered whole.
+Buckets of any size are dealt out in blocks of a bounded number of nodes, so no
+group is gathered whole.  In the first step a node meets its own block only,
+another one in each band, so the work grows with the number of nodes; in the
+second, each pair of blocks that may hold open pairs is one task row.
 """
 
 from __future__ import annotations
@@ -43,6 +45,7 @@ EXTRA_HASHES = 40        # used for verification only
 BATCH = 40               # hashes compared between two posterior tests
 MISS_PROBABILITY = 1e-4  # per posterior test, for a pair that does reach the threshold
 BLOCK = 1024             # nodes of one bucket block
+SPANNING_BLOCK = 256     # the same while clusters are formed, where blocks aren't paired
 
 HASHES = BANDS * BAND_ROWS + EXTRA_HASHES
 
@@ -105,7 +108,7 @@ def least_matches(threshold: float, miss: float) -> list[tuple[int, int]]:
 
 def surviving_pairs(marks: np.ndarray, labels: np.ndarray, sides: np.ndarray, across: bool,
                     needed: list[tuple[int, int]]) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-    """For each member, the earlier members of other clusters that pass every posterior test."""
+    """For each member, the earlier members of other clusters that pass every posterior test, and their matches."""
     for i in range(1, len(marks)):
         others = np.flatnonzero((labels[:i] != labels[i]) & (sides[:i] != sides[i] if across else True))
         matches, done = np.zeros(len(others), np.int64), 0
@@ -119,26 +122,8 @@ def surviving_pairs(marks: np.ndarray, labels: np.ndarray, sides: np.ndarray, ac
             yield others, i, matches
 
 
-def forest(pairs: list[tuple[int, int, int]], n: int) -> list[tuple[int, int]]:
-    """A spanning forest of (matches, a, b), pairs with most matches first."""
-    parent, out = list(range(n)), []
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for _, a, b in sorted(pairs, reverse=True):
-        ra, rb = root(a), root(b)
-        if ra != rb:
-            parent[ra] = rb
-            out.append((a, b))
-    return out
-
-
 def compare_blocks(spanning: bool, threshold: float, miss: float):
-    """Candidate pairs of each row of bucket members: a forest, or every surviving pair."""
+    """Candidate pairs of each row of bucket members: one per member (its best), or every surviving pair."""
     needed = least_matches(threshold, miss)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,12 +140,12 @@ def compare_blocks(spanning: bool, threshold: float, miss: float):
                 own, found = marks[low:high], []
                 for others, i, matches in surviving_pairs(own, labels[low:high], blocks[low:high], apart, needed):
                     if spanning:
-                        found += zip(matches.tolist(), others.tolist(), [i] * len(others))
+                        found.append((int(others[matches.argmax()]), i))
                         continue
                     same = own[others, :BANDS * BAND_ROWS] == own[i, :BANDS * BAND_ROWS]
                     meet = same.reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
                     found += [(a, i) for a in others[meet == band].tolist()]  # each pair in its first bucket only
-                for a, b in forest(found, high - low) if spanning else found:
+                for a, b in found:
                     a, b = nodes[low + a], nodes[low + b]
                     left.append(min(a, b))
                     right.append(max(a, b))
@@ -176,10 +161,11 @@ def candidates(nodes: DataFrame, spanning: bool, threshold: float, miss: float)
     members = nodes.select("node", "label", F.explode(keys).alias("k")).select("node", "label", "k.*")
     shared = (members.groupBy("band", "bucket")
               .agg(F.count("*").alias("n"), F.min("label").alias("l"), F.max("label").alias("h"))
-              .where("l < h").select("band", "bucket", F.ceil(F.col("n") / BLOCK).alias("blocks")))
-    open_members = members.join(shared, ["band", "bucket"]).withColumn("block", F.expr("pmod(xxhash64(node, 1), blocks)"))
-    dealt = (open_members.select("band", "bucket", "node", "block",
-                                 F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+              .where("l < h")
+              .select("band", "bucket", F.ceil(F.col("n") / (SPANNING_BLOCK if spanning else BLOCK)).alias("blocks")))
+    open_members = members.join(shared, ["band", "bucket"]).withColumn("block", F.expr("pmod(xxhash64(node, band), blocks)"))
+    met = F.array("block") if spanning else F.expr("sequence(0, blocks - 1)")
+    dealt = (open_members.select("band", "bucket", "node", "block", F.explode(met).alias("other"))
              .join(nodes, "node")
              .groupBy("band", "bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
              .agg(F.collect_list(F.struct("node", "label", "block", "signature")).alias("members"))

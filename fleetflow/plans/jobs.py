@@ -27,7 +27,7 @@ from fleetflow.session import ensure_folder
 from fleetflow.operators import store as so
 from fleetflow.operators.frames import DECODED_READINGS_CTE, READING_COLS, decode, first_matching
 from fleetflow.operators.metrics import TRACKED_CTE, metric_window_sums, tracked_readings
-from fleetflow.operators.status import STATUS_COLS, STATUS_ROWS_CTE, accepted_statuses, latest_from_statuses
+from fleetflow.operators.status import STATUS_COLS, STATUS_ROWS_CTE, accepted_statuses, changes_from_statuses, latest_from_statuses
 from fleetflow.sinks.folders import BATCH_COL, read_changelog, read_topic, write_batch
 from fleetflow.sinks.messages import window_sum_messages
 from fleetflow.sinks.tables import committed_versions
@@ -86,9 +86,9 @@ def start_rejects(spark: SparkSession, layout: Layout, available_now: bool = Tru
 
 
 def start_status(spark: SparkSession, layout: Layout, available_now: bool = True,
-                 processing_time: str | None = "10 seconds") -> StreamingQuery:
-    return pl.track_statuses(decoded_stream(spark, layout), layout.table("status_topic"),
-                             layout.table("latest_status_log"), layout.checkpoint("status"),
+                 processing_time: str | None = "10 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    return pl.track_statuses(decoded_stream(spark, layout, max_files_per_trigger), layout.table("status_topic"),
+                             layout.table("status_edges"), layout.checkpoint("status"),
                              **_options(available_now, processing_time))
 
 
@@ -127,33 +127,38 @@ def start_readings(spark: SparkSession, layout: Layout, available_now: bool = Tr
 
 
 def published_changes(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Status topic content: one row per published change."""
-    return read_topic(spark, layout.table("status_topic")).select(*STATUS_COLS, "message_key", "message_value")
+    """One row per status change that the status job found, with its message.
+
+    Compares the published statuses and the edges of each partition in order of
+    source position, so the rows don't depend on how the stream was cut into
+    micro-batches and runs, or on which partition was read first.
+    """
+    topic, edges = (read_topic(spark, layout.table(t)).select(*STATUS_COLS) for t in ("status_topic", "status_edges"))
+    return _status_messages(changes_from_statuses(topic.unionByName(edges)))
+
+
+def _status_messages(changes: DataFrame) -> DataFrame:
+    return changes.select(*STATUS_COLS, F.col("vehicle_id").alias("message_key"),
+                          status_message(F.col("vehicle_id"), F.col("status"), F.col("reading_ms")).alias("message_value"))
 
 
 def latest_status_table(spark: SparkSession, layout: Layout) -> DataFrame:
     """Latest-status table maintained by the status job (readable while it runs).
 
-    Each micro-batch logs the vehicles' last reports with their source
-    position; the table is the report with the greatest position, so it does
-    not depend on how the stream was cut into batches.
+    The report with the greatest source position of those that the micro-batches
+    logged, so it does not depend on how the stream was cut into batches.
     """
-    return read_changelog(spark, layout.table("latest_status_log"), ["vehicle_id"],
-                          order=["src_partition", "src_offset"], by_batch=False).select(
-        "vehicle_id", "status", "reading_ms")
+    return latest_from_statuses(read_topic(spark, layout.table("status_edges")))
 
 
 def status_state_snapshot(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Each vehicle's status as the status query's state store holds it (last committed batch).
+    """Each vehicle's latest status as the status query's state store holds it (last committed batch).
 
-    Read with Spark's ``statestore`` source from the query's checkpoint, so
-    no extra table is needed; it follows processing order, while
-    :func:`latest_status_table` follows source position.
+    Read with Spark's ``statestore`` source from the query's checkpoint: one
+    small row per vehicle and partition, however long the stream has run.
     """
     state = spark.read.format("statestore").load(layout.checkpoint("status"))
-    return state.select(F.col("key.vehicle_id").alias("vehicle_id"),
-                        F.col("value.groupState.status").alias("status"),
-                        F.col("value.groupState.reading_ms").alias("reading_ms"))
+    return latest_from_statuses(state.select("key.vehicle_id", "key.src_partition", "value.groupState.*"))
 
 
 def published_sums(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -179,12 +184,18 @@ def readings_table(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def vehicle_status_job(spark: SparkSession, frames: DataFrame, root: str, available_now: bool = True,
-                       processing_time: str | None = "10 seconds"):
-    """Status job: land, quarantine, publish changes and keep the latest-status table."""
+                       processing_time: str | None = "10 seconds", redelivered: bool = True,
+                       consumer_files_per_trigger: int | None = None):
+    """Status job: land, quarantine, publish changes and keep the latest-status table.
+
+    ``consumer_files_per_trigger`` bounds how much landed data one micro-batch
+    of the status query takes when a backlog is drained at once.
+    """
     layout = Layout(root)
-    queries = land_telemetry(spark, frames, layout, available_now, processing_time)
+    queries = land_telemetry(spark, frames, layout, available_now, processing_time, redelivered)
     queries += _finish([start_rejects(spark, layout, available_now, processing_time),
-                        start_status(spark, layout, available_now, processing_time)], available_now)
+                        start_status(spark, layout, available_now, processing_time, consumer_files_per_trigger)],
+                       available_now)
     if not available_now:
         return queries
     return published_changes(spark, layout)
@@ -192,7 +203,7 @@ def vehicle_status_job(spark: SparkSession, frames: DataFrame, root: str, availa
 
 def minute_statistics_job(spark: SparkSession, frames: DataFrame, root: str, lateness_ms: int | None = None,
                           available_now: bool = True, processing_time: str | None = "10 seconds",
-                          consumer_files_per_trigger: int | None = None):
+                          consumer_files_per_trigger: int | None = None, redelivered: bool = True):
     """Statistics job: land, quarantine and publish running minute sums as a changelog.
 
     With ``lateness_ms``, records further behind the stream's event time than
@@ -202,7 +213,7 @@ def minute_statistics_job(spark: SparkSession, frames: DataFrame, root: str, lat
     backlog is drained at once.
     """
     layout = Layout(root)
-    queries = land_telemetry(spark, frames, layout, available_now, processing_time)
+    queries = land_telemetry(spark, frames, layout, available_now, processing_time, redelivered)
     queries += _finish([start_rejects(spark, layout, available_now, processing_time),
                         start_sums(spark, layout, lateness_ms, available_now, processing_time,
                                    consumer_files_per_trigger)], available_now)
@@ -289,10 +300,10 @@ def telemetry_fanout_job(spark: SparkSession, frames: DataFrame, root: str, avai
 
 
 def frame_ingest_job(spark: SparkSession, frames: DataFrame, root: str, available_now: bool = True,
-                     processing_time: str | None = "10 seconds"):
+                     processing_time: str | None = "10 seconds", redelivered: bool = True):
     """Land the topic as a readings table and a rejects table (idempotent on reruns)."""
     layout = Layout(root)
-    queries = land_telemetry(spark, frames, layout, available_now, processing_time)
+    queries = land_telemetry(spark, frames, layout, available_now, processing_time, redelivered)
     queries += _finish([start_readings(spark, layout, available_now, processing_time),
                         start_rejects(spark, layout, available_now, processing_time)], available_now)
     if not available_now:
@@ -390,13 +401,10 @@ def restart_status_from_store(spark: SparkSession, store: DataFrame, frames: Dat
         layout.table("accepted_statuses"))
     statuses = spark.read.parquet(layout.table("accepted_statuses"))
     changes = so.changes_after_store(store, statuses)
-    msgs = changes.select(*STATUS_COLS, F.col("vehicle_id").alias("message_key"),
-                          status_message(F.col("vehicle_id"), F.col("status"),
-                                            F.col("reading_ms")).alias("message_value"))
-    write_batch(msgs, layout.table("status_topic"), run, key=["message_key"], order=["src_partition", "src_offset"])
+    write_batch(_status_messages(changes), layout.table("status_topic"), run, key=["message_key"], order=["src_partition", "src_offset"])
     _write_version(so.store_after(store, latest_from_statuses(statuses)), layout.table("status_store"), run)
     so.status_store_rejects(store).write.mode("overwrite").parquet(layout.table("status_store_rejects"))
-    return published_changes(spark, layout).select(*STATUS_COLS)
+    return read_topic(spark, layout.table("status_topic")).select(*STATUS_COLS)
 
 
 def materialize_stat_log(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:

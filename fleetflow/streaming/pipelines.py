@@ -36,7 +36,7 @@ from fleetflow.sinks.folders import write_batch
 from fleetflow.sinks.messages import window_sum_messages, word_count_messages
 from fleetflow.streaming import state as _state
 from fleetflow.streaming.state import (
-    CHANGE, DEDUPE_CHUNK_OFFSETS, LATEST, SEEN_STATE, STATUS_EVENTS, STATUS_STATE, drop_seen_offsets,
+    CHANGE, DEDUPE_CHUNK_OFFSETS, EDGE, SEEN_STATE, STATUS_EVENTS, STATUS_STATE, drop_seen_offsets,
     track_status,
 )
 
@@ -137,18 +137,21 @@ def land_readings(decoded: DataFrame, readings_dir: str, checkpoint: str, availa
 
 
 def status_events(decoded: DataFrame) -> DataFrame:
-    """Per-vehicle status events (``change`` and ``latest`` rows) of a decoded stream."""
+    """Status events (``change`` and ``edge`` rows) per vehicle and source partition of a decoded stream."""
     statuses = accepted_statuses(decoded).select(*STATUS_COLS)
-    return statuses.groupBy("vehicle_id").applyInPandasWithState(
+    return statuses.groupBy("vehicle_id", "src_partition").applyInPandasWithState(
         track_status, STATUS_EVENTS, STATUS_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def track_statuses(decoded: DataFrame, topic_dir: str, latest_dir: str, checkpoint: str,
+def track_statuses(decoded: DataFrame, topic_dir: str, edges_dir: str, checkpoint: str,
                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Publish status changes to the status topic and keep the latest-status changelog.
+    """Publish status changes to the status topic and log where each partition's statuses begin and end.
 
     Each micro-batch writes its changes (keyed by vehicle, in arrival order)
-    and each reporting vehicle's last report under its batch id.
+    and the first and last status per vehicle and partition under its batch id.
+    A vehicle's first status in a partition is published at once, although it
+    may repeat what the partition before ends with; that is only known once
+    that partition is read, so readers decide it with the help of the edges.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -158,9 +161,7 @@ def track_statuses(decoded: DataFrame, topic_dir: str, latest_dir: str, checkpoi
                                   status_message(F.col("vehicle_id"), F.col("status"),
                                                  F.col("reading_ms")).alias("message_value"))
             write_batch(msgs, topic_dir, batch_id, key=["message_key"], order=["src_partition", "src_offset"])
-            latest = batch.where(F.col("kind") == LATEST).select("vehicle_id", "status", "reading_ms",
-                                                                  "src_partition", "src_offset")
-            write_batch(latest, latest_dir, batch_id, key=["vehicle_id"])
+            write_batch(batch.where(F.col("kind") == EDGE).select(*STATUS_COLS), edges_dir, batch_id, key=["vehicle_id"])
         finally:
             batch.unpersist()
 

@@ -78,8 +78,7 @@ def drop_seen_offsets(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.D
 STATUS_STATE = T.StructType([
     T.StructField("status", T.IntegerType()),
     T.StructField("reading_ms", T.LongType()),
-    T.StructField("partitions", T.ArrayType(T.IntegerType())),
-    T.StructField("high_offsets", T.ArrayType(T.LongType())),
+    T.StructField("src_offset", T.LongType()),
 ])
 
 STATUS_EVENTS = T.StructType([
@@ -92,42 +91,28 @@ STATUS_EVENTS = T.StructType([
 ])
 
 CHANGE = "change"
-LATEST = "latest"
+EDGE = "edge"
 
 
 def track_status(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Walk one vehicle's accepted statuses in arrival order against its stored status.
-
-    Emits a ``change`` row for each status that is the vehicle's first or
-    differs from the previous one, and one ``latest`` row with the last
-    report of the batch.  State: last status and report time, plus the
-    highest offset seen per partition, so records at or below it (replays,
-    redelivered copies) are ignored.  Each partition's records must arrive in
-    offset order, as a topic delivers them.
+    """Walk the accepted statuses that one vehicle sent through one partition.
+
+    Emits a ``change`` row for each status that is the first of the partition
+    or differs from the previous one there, and ``edge`` rows for the first and
+    last status of the micro-batch.  State: the status with the highest offset.
+    Statuses below that offset (files delivered out of order) are compared
+    among themselves and all emitted as edges, so a reader of both kinds finds
+    every change whatever the order in which stretches of offsets arrived.
     """
-    vehicle = key[0]
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = (pdf.sort_values(["src_partition", "src_offset"], kind="mergesort")
-              .drop_duplicates(subset=["src_partition", "src_offset"]))
-    if state.exists:
-        last_status, last_ms, parts, highs = state.get
-        high = dict(zip(list(parts), list(highs)))
-    else:
-        last_status, last_ms, high = None, None, {}
-    floor = pdf["src_partition"].map(high).fillna(-1).to_numpy(dtype=np.int64)
-    pdf = pdf[pdf["src_offset"].to_numpy(dtype=np.int64) > floor]
-    if pdf.empty:
-        return
-    statuses = pdf["status"].to_numpy(dtype=np.int64)
-    before = np.empty_like(statuses)
-    before[0] = -1 if last_status is None else int(last_status)
-    before[1:] = statuses[:-1]
-    changes = pdf[statuses != before]
-    for p, o in pdf.groupby("src_partition")["src_offset"].max().items():
-        high[int(p)] = max(int(o), high.get(int(p), -1))
-    tail = pdf.iloc[-1]
-    tail_ms = None if pd.isna(tail["reading_ms"]) else int(tail["reading_ms"])
-    state.update((int(tail["status"]), tail_ms, list(high.keys()), list(high.values())))
-    out = pd.concat([changes.assign(kind=CHANGE), pdf.iloc[[-1]].assign(kind=LATEST)], ignore_index=True)
-    out["vehicle_id"] = vehicle
-    yield out[["kind", "src_partition", "src_offset", "vehicle_id", "status", "reading_ms"]]
+    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("src_offset").drop_duplicates("src_offset")
+    status, reading_ms, high = state.get if state.exists else (None, None, -1)
+    below = pdf["src_offset"] <= high
+    late, new = pdf[below], pdf[~below]
+    out = [late.assign(kind=EDGE), late[late["status"] != late["status"].shift()].assign(kind=CHANGE)]
+    if len(new):
+        before = new["status"].shift(fill_value=-1 if status is None else status)
+        out += [new[new["status"] != before].assign(kind=CHANGE), new.iloc[sorted({0, len(new) - 1})].assign(kind=EDGE)]
+        last = new.iloc[-1]
+        state.update((int(last["status"]), None if pd.isna(last["reading_ms"]) else int(last["reading_ms"]),
+                      int(last["src_offset"])))
+    yield pd.concat([part for part in out if len(part)], ignore_index=True)[STATUS_EVENTS.fieldNames()]

@@ -47,6 +47,19 @@ def test_status_and_sums_survive_restarts_and_late_copies(spark, data_root, scra
     assert rows_of(latest) == rows_of(st.latest_status(batch))
 
 
+def test_changes_do_not_depend_on_runs_or_file_order(spark, data_root, scratch):
+    by_partition = {}
+    for row in _frame_rows(data_root):
+        by_partition.setdefault(row[2], []).append(row)
+    thirds = [sum(parts, []) for parts in zip(*(_split(rows, 3) for rows in by_partition.values()))]
+    want = rows_of(st.status_changes(read_frames_raw(spark, f"{data_root}/sf0.001/telemetry_frames.parquet")))
+    for name, order in (("ascending", (0, 1, 2)), ("mixed", (1, 2, 0)), ("descending", (2, 1, 0))):
+        for i in order:                           # every run cuts all partitions partway
+            write_frames(spark, thirds[i], f"{scratch}/{name}")
+            got = jb.vehicle_status_job(spark, stream_frames(spark, f"{scratch}/{name}"), f"{scratch}/{name}-job")
+        assert rows_of(got.select(*st.STATUS_COLS)) == want, name
+
+
 def test_status_messages_keep_json_shape(spark, data_root, scratch):
     src = f"{scratch}/source"
     write_frames(spark, _frame_rows(data_root), src)

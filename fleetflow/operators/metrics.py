@@ -21,7 +21,7 @@ from fleetflow.operators.frames import (
     DECODED_READINGS_CTE, FRAME_KEY, READING_KEY, decode, explode_readings, first_matching,
 )
 from fleetflow.operators.quality import late_frames
-from fleetflow.plans.ordered import neighbor_in_order, prefix_aggregate
+from fleetflow.plans.ordered import HOUR_US, TIME_TIES, in_time_order, neighbor_in_order, prefix_aggregate
 
 SERIES = ["vehicle_id", "metric_code"]
 
@@ -136,51 +136,49 @@ def latest_mileage(frames: DataFrame) -> DataFrame:
 
 
 def daily_distance(frames: DataFrame, codes: Sequence[str] = MILEAGE_CODES) -> DataFrame:
-    """Per vehicle, odometer code and UTC day of record time: first and last odometer
-    reading in arrival order and the distance between them (last minus first).
+    """Per vehicle, odometer code and UTC day of record time: lowest and highest odometer
+    reading and the distance between them.
 
-    ``min_by`` / ``max_by`` over arrival position are combined map-side and
-    ignore copies, so no de-duplication shuffle is needed.
+    An odometer only counts up, so these are the day's first and last reading
+    in whatever order records arrive.  Readings that no odometer shows (zero,
+    negative, NaN, infinite) are left out.  ``min`` and ``max`` are combined
+    map-side and ignore copies, so no de-duplication shuffle is needed.
     """
-    rows = tracked_readings(decode(frames), codes).select(
-        *SERIES, "value", utc_day(F.col("record_ts")).alias("day"), F.struct(*READING_KEY).alias("_at"))
-    return (rows.groupBy(*SERIES, "day")
-            .agg(F.min_by("value", "_at").alias("first_value"), F.max_by("value", "_at").alias("last_value"))
+    rows = tracked_readings(decode(frames), codes).where((F.col("value") > 0) & (F.col("value") < float("inf")))
+    return (rows.groupBy(*SERIES, utc_day(F.col("record_ts")).alias("day"))
+            .agg(F.min("value").alias("first_value"), F.max("value").alias("last_value"))
             .withColumn("distance", F.col("last_value") - F.col("first_value")))
 
 
-def charge_sessions(frames: DataFrame, codes: Sequence[str] = CHARGE_CODES,
-                    chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
+def charge_sessions(frames: DataFrame, codes: Sequence[str] = CHARGE_CODES, bucket_us: int = HOUR_US) -> DataFrame:
     """Charging sessions: runs of rising state of charge per vehicle and charge code.
 
-    Readings of one vehicle and code are taken in arrival order
-    ``(src_partition, src_offset, pos)``; a reading *rises* when its value
-    exceeds the previous one.  A session is a run of consecutive rising
-    readings together with the reading just before it (the low point): it
-    reports where and when it started and ended, the values there, the charge
-    gained and the number of rises.  The run is found with a running count of
-    non-rising readings (chunked, so a vehicle's whole history never meets in
-    one task), and start and end are picked with ``min_by`` / ``max_by``,
-    combined map-side.
+    Readings of one vehicle and code are taken in order of record time (ties:
+    arrival), so late records and several partitions don't break a session; a
+    reading *rises* when its value exceeds the previous one.  A session is a run
+    of consecutive rising readings together with the reading just before it (the
+    low point): it reports where and when it started and ended, the values there,
+    the charge gained and the number of rises.  The run is found with a running
+    count of non-rising readings (in buckets of time, so a vehicle's whole
+    history never meets in one task), and start and end are picked with
+    ``min_by`` / ``max_by``, combined map-side.
     """
-    rows = tracked_readings(decode(frames), codes).select(
-        *READING_KEY, *SERIES, "value", "record_ts")
-    n = neighbor_in_order(rows, SERIES, ["value"], tiebreak=["pos"], chunk_offsets=chunk_offsets,
-                          drop_copies=True)
+    ties = [*TIME_TIES, "pos"]
+    rows = in_time_order(tracked_readings(decode(frames), codes).select(*READING_KEY, *SERIES, "value", "record_ts"))
+    n = neighbor_in_order(rows, SERIES, ["value"], tiebreak=ties, chunk_offsets=bucket_us, drop_copies=True)
     rising = F.col("neighbor").isNotNull() & (F.col("value") > F.col("neighbor.value"))
     flagged = n.select(*rows.columns, rising.alias("rising"),
                        F.when(rising, 0).otherwise(1).alias("_starts"))
-    runs = prefix_aggregate(flagged, SERIES, "_starts", "run", how="sum", tiebreak=["pos"],
-                            chunk_offsets=chunk_offsets)
-    at = F.struct(*READING_KEY)
-    point = F.struct("src_partition", "src_offset", "pos", "record_ts", "value")
+    runs = prefix_aggregate(flagged, SERIES, "_starts", "run", how="sum", tiebreak=ties, chunk_offsets=bucket_us)
+    at = F.struct("src_offset", *ties)
+    point = F.struct(*TIME_TIES, "record_ts", "value")
     sessions = (runs.groupBy(*SERIES, "run")
                 .agg(F.min_by(point, at).alias("s"), F.max_by(point, at).alias("e"),
                      F.count(F.when(F.col("rising"), 1)).alias("n_rises"))
                 .where(F.col("n_rises") > 0))
     return sessions.select(
         *SERIES,
-        F.col("s.src_partition").alias("start_partition"), F.col("s.src_offset").alias("start_offset"),
+        F.col("s.at_partition").alias("start_partition"), F.col("s.at_offset").alias("start_offset"),
         F.col("s.record_ts").alias("start_ts"), F.col("e.record_ts").alias("end_ts"),
         F.col("s.value").alias("start_value"), F.col("e.value").alias("end_value"),
         (F.col("e.value") - F.col("s.value")).alias("gain"), "n_rises")
@@ -288,33 +286,33 @@ FROM tracked ANTI JOIN late USING (src_partition, src_offset) GROUP BY ALL
 
 DAILY_DISTANCE_SQL = _with("""
 SELECT vehicle_id, metric_code, (record_ts AT TIME ZONE 'UTC')::DATE AS day,
-       arg_min(value, (src_partition, src_offset, pos)) AS first_value,
-       arg_max(value, (src_partition, src_offset, pos)) AS last_value,
-       arg_max(value, (src_partition, src_offset, pos)) - arg_min(value, (src_partition, src_offset, pos))
-           AS distance
-FROM tracked WHERE metric_code IN ('BUS_TOTAL_MILEAGE', 'GB_VEH_TOTAL_MILEAGE') GROUP BY ALL
+       min(value) AS first_value, max(value) AS last_value, max(value) - min(value) AS distance
+FROM tracked
+WHERE metric_code IN ('BUS_TOTAL_MILEAGE', 'GB_VEH_TOTAL_MILEAGE') AND value > 0 AND value < 'Infinity'::DOUBLE
+GROUP BY ALL
 """)
 
 CHARGE_SESSIONS_SQL = _with(""",
 ordered AS (
     SELECT *, lag(value) OVER w AS prev FROM tracked
-    WHERE metric_code IN ('BMS_SOC', 'GB_VEH_SOC')
-    WINDOW w AS (PARTITION BY vehicle_id, metric_code ORDER BY src_partition, src_offset, pos)
+    WHERE metric_code IN ('BMS_SOC', 'GB_VEH_SOC') AND record_ts IS NOT NULL
+    WINDOW w AS (PARTITION BY vehicle_id, metric_code ORDER BY record_ts, src_partition, src_offset, pos)
 ),
 flagged AS (
     SELECT *, (prev IS NOT NULL AND value > prev) AS rising,
            sum(CASE WHEN prev IS NOT NULL AND value > prev THEN 0 ELSE 1 END)
-               OVER (PARTITION BY vehicle_id, metric_code ORDER BY src_partition, src_offset, pos) AS run
+               OVER (PARTITION BY vehicle_id, metric_code ORDER BY record_ts, src_partition, src_offset, pos) AS run
     FROM ordered
 )
 SELECT vehicle_id, metric_code,
-       arg_min(src_partition, (src_partition, src_offset, pos)) AS start_partition,
-       arg_min(src_offset, (src_partition, src_offset, pos)) AS start_offset,
-       arg_min(record_ts, (src_partition, src_offset, pos)) AS start_ts,
-       arg_max(record_ts, (src_partition, src_offset, pos)) AS end_ts,
-       arg_min(value, (src_partition, src_offset, pos)) AS start_value,
-       arg_max(value, (src_partition, src_offset, pos)) AS end_value,
-       arg_max(value, (src_partition, src_offset, pos)) - arg_min(value, (src_partition, src_offset, pos)) AS gain,
+       arg_min(src_partition, (record_ts, src_partition, src_offset, pos)) AS start_partition,
+       arg_min(src_offset, (record_ts, src_partition, src_offset, pos)) AS start_offset,
+       arg_min(record_ts, (record_ts, src_partition, src_offset, pos)) AS start_ts,
+       arg_max(record_ts, (record_ts, src_partition, src_offset, pos)) AS end_ts,
+       arg_min(value, (record_ts, src_partition, src_offset, pos)) AS start_value,
+       arg_max(value, (record_ts, src_partition, src_offset, pos)) AS end_value,
+       arg_max(value, (record_ts, src_partition, src_offset, pos))
+           - arg_min(value, (record_ts, src_partition, src_offset, pos)) AS gain,
        count(*) FILTER (WHERE rising) AS n_rises
 FROM flagged GROUP BY vehicle_id, metric_code, run HAVING count(*) FILTER (WHERE rising) > 0
 """)

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.config import (
-    DEFAULT_CHUNK_OFFSETS, IGNITION_CODE, OFFLINE, ONLINE, STATUS_CODES, VEHICLE_STATE_CODE,
+    DAY_MS, DEFAULT_CHUNK_OFFSETS, IGNITION_CODE, OFFLINE, ONLINE, STATUS_CODES, VEHICLE_STATE_CODE,
 )
 from fleetflow.operators.frames import DECODED_READINGS_CTE, READING_COLS, decode, first_matching
-from fleetflow.plans.ordered import neighbor_in_order
+from fleetflow.plans.ordered import HOUR_US, TIME_TIES, in_time_order, neighbor_in_order
 
 STATUS_COLS = ["src_partition", "src_offset", "vehicle_id", "status", "reading_ms"]
 
@@ -117,26 +117,28 @@ def vehicle_status_intervals(frames: DataFrame, chunk_offsets: int = DEFAULT_CHU
                     F.col("reading_ms").alias("start_ms"), F.col("neighbor.reading_ms").alias("end_ms"))
 
 
-def online_time_per_day(frames: DataFrame, chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
-    """Per vehicle and UTC day (of the reading time a period began): online periods and time.
+def online_time_per_day(frames: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
+    """Per vehicle and UTC day: online periods that touch the day and their time on it.
 
-    An online period runs from a change to online until the vehicle's next
-    change; its duration is the difference of their reading times.  Each
-    period counts whole on the day it began, so a period never multiplies
-    into many rows however far apart broken clocks put its ends.  Periods
-    whose next change carries an earlier or equal reading time are counted
-    apart (``n_clock_errors``) and add no time; the last, still open period
-    of a vehicle adds none either.
+    Statuses are taken in order of record time (ties: arrival); vehicle clocks,
+    which may be wrong, play no part.  An online period runs from a change to
+    online until the vehicle's next change and is split at midnight, so no day
+    has more than 24 hours.  A vehicle's last, still open period adds no time.
     """
-    periods = vehicle_status_intervals(frames, chunk_offsets).where(
-        (F.col("status") == ONLINE) & F.col("start_ms").isNotNull())
-    duration = F.col("end_ms") - F.col("start_ms")
-    valid = F.col("end_ms").isNotNull() & (duration > 0)
-    day = F.date_from_unix_date(F.floor(F.col("start_ms") / F.lit(86_400_000)).cast("int"))
-    return periods.groupBy("vehicle_id", day.alias("day")).agg(
-        F.count(F.lit(1)).alias("n_online_periods"),
-        F.coalesce(F.sum(F.when(valid, duration)), F.lit(0)).cast("long").alias("online_ms"),
-        F.count(F.when(F.col("end_ms").isNotNull() & (duration <= 0), 1)).alias("n_clock_errors"))
+    rows = in_time_order(accepted_statuses(decode(frames)).select(
+        "src_partition", "src_offset", "vehicle_id", "status", "record_ts"))
+    order = {"tiebreak": TIME_TIES, "chunk_offsets": bucket_us}
+    before = neighbor_in_order(rows, ["vehicle_id"], ["status"], drop_copies=True, **order)
+    changes = before.where(F.col("neighbor").isNull() | (F.col("neighbor.status") != F.col("status"))).select(*rows.columns)
+    periods = neighbor_in_order(changes, ["vehicle_id"], ["src_offset"], previous=False, **order).where(
+        F.col("status") == ONLINE).select(
+        "vehicle_id", F.col("src_offset").alias("start"), F.coalesce("neighbor.src_offset", "src_offset").alias("end"))
+    day_us = DAY_MS * 1000
+    days = periods.withColumn("d", F.explode(F.expr(
+        f"sequence(floor(start / {day_us}), floor(greatest(start, end - 1) / {day_us}))")))
+    online_us = F.least("end", (F.col("d") + 1) * day_us) - F.greatest("start", F.col("d") * day_us)
+    return days.groupBy("vehicle_id", F.date_from_unix_date(F.col("d").cast("int")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_online_periods"), F.floor(F.sum(online_us) / 1000).cast("long").alias("online_ms"))
 
 
 def fleet_status_summary(frames: DataFrame) -> DataFrame:
@@ -220,15 +222,22 @@ SELECT src_partition, src_offset, vehicle_id AS message_key,
 FROM changes
 """, STATUS_ROWS_CTE)
 
-ONLINE_TIME_PER_DAY_SQL = _with("""
-SELECT vehicle_id, to_timestamp(floor(start_ms / 86400000) * 86400)::DATE AS day,
-       count(*) AS n_online_periods,
-       coalesce(sum(end_ms - start_ms) FILTER (WHERE end_ms IS NOT NULL AND end_ms > start_ms), 0)::BIGINT
-           AS online_ms,
-       count(*) FILTER (WHERE end_ms IS NOT NULL AND end_ms <= start_ms) AS n_clock_errors
-FROM (SELECT vehicle_id, status, reading_ms AS start_ms,
-             lead(reading_ms) OVER (PARTITION BY vehicle_id ORDER BY src_partition, src_offset) AS end_ms
-      FROM changes)
-WHERE status = 1 AND start_ms IS NOT NULL
-GROUP BY ALL
+ONLINE_TIME_PER_DAY_SQL = _with(""",
+in_time AS (
+    SELECT vehicle_id, status, epoch_us(record_ts) AS at_us, src_partition, src_offset,
+           lag(status) OVER (PARTITION BY vehicle_id ORDER BY record_ts, src_partition, src_offset) AS before
+    FROM normalized WHERE record_ts IS NOT NULL
+),
+periods AS (
+    SELECT vehicle_id, status, at_us AS start_us,
+           coalesce(lead(at_us) OVER (PARTITION BY vehicle_id ORDER BY at_us, src_partition, src_offset), at_us) AS end_us
+    FROM in_time WHERE before IS NULL OR before <> status
+),
+days AS (
+    SELECT *, unnest(range(start_us // 86400000000, greatest(start_us, end_us - 1) // 86400000000 + 1)) AS d
+    FROM periods WHERE status = 1
+)
+SELECT vehicle_id, DATE '1970-01-01' + d::INTEGER AS day, count(*) AS n_online_periods,
+       (sum(least(end_us, (d + 1) * 86400000000) - greatest(start_us, d * 86400000000)) // 1000)::BIGINT AS online_ms
+FROM days GROUP BY ALL
 """, STATUS_ROWS_CTE)

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from fleetflow.config import DEFAULT_CHUNK_OFFSETS
 
 CHUNK = "_chunk"
+TIME_TIES = ["at_partition", "at_offset"]
+HOUR_US = 3_600_000_000
 
 
 def _partition_keys(keys: Sequence[str]) -> list[str]:
@@ -122,6 +124,17 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], value: str, out: str, *
     return joined.select(*cols, combined.alias(out))
 
 
+def in_time_order(df: DataFrame, ts: str = "record_ts") -> DataFrame:
+    """``df`` with its time in microseconds as position, so that the helpers above order by time.
+
+    The arrival position moves to the columns ``TIME_TIES``, which break ties.
+    Chunks of ``chunk_offsets`` are then stretches of time.  Rows without a time
+    have no place and are left out.
+    """
+    moved = df.withColumnsRenamed(dict(zip(("src_partition", "src_offset"), TIME_TIES)))
+    return moved.where(F.col(ts).isNotNull()).withColumns({"src_partition": F.lit(0), "src_offset": F.unix_micros(ts)})
+
+
 def previous_in_time(df: DataFrame, keys: Sequence[str], time_ms: str, *, bucket_ms: int = 3_600_000,
                      tiebreak: Sequence[str] = (), out: str = "previous_ms") -> DataFrame:
     """Add ``out``: the ``time_ms`` of the key's previous row in time order (null for its first).

@@ -59,14 +59,14 @@ def test_running_totals_match_brute_force(spark):
         assert rows_of(me.metric_window_updates(df, chunk_offsets=chunk)) == sorted(want)
 
 
-def test_charge_sessions_do_not_depend_on_chunking(spark, data_root):
+def test_charge_sessions_do_not_depend_on_time_buckets(spark, data_root):
     from fleetflow.sources.topics import read_frames_raw
 
     df = read_frames_raw(spark, f"{data_root}/sf0.001/telemetry_frames.parquet")
     want = rows_of(me.charge_sessions(df))
     assert want
-    for chunk in (3, 50):
-        assert rows_of(me.charge_sessions(df, chunk_offsets=chunk)) == want
+    for bucket in (60_000_000, 600_000_000):
+        assert rows_of(me.charge_sessions(df, bucket_us=bucket)) == want
 
 
 def test_reporting_gaps_do_not_depend_on_time_buckets(spark, data_root):

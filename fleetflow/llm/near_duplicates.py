@@ -211,18 +211,23 @@ def near_duplicates(documents: DataFrame, threshold_percent: int = THRESHOLD_PER
 
     alone = nodes.select("node", F.col("node").alias("label"), "signature")
     near = keep(candidates(alone, True, threshold, miss_probability), "near-pairs")
-    wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    found = nodes.join(wanted, "node").select("node", "place.doc_id", "place.text_key")
-    sets = keep(texts.join(found, texts.doc_id.eqNullSafe(found.doc_id) & (texts.text_key == found.text_key), "inner")
-                .select("node", "text").mapInArrow(shingle_sets, "node long, shingles array<long>")
-                .dropDuplicates(["node"]), "shingle-sets")
-    first_links = keep(confirm(near, sets, threshold_percent), "first-links")
+
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        """The shingle sets of the nodes in ``pairs``."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        found = nodes.join(wanted, "node").select("node", "place.doc_id", "place.text_key")
+        return keep(texts.join(found, texts.doc_id.eqNullSafe(found.doc_id) & (texts.text_key == found.text_key), "inner")
+                    .select("node", "text").mapInArrow(shingle_sets, "node long, shingles array<long>")
+                    .dropDuplicates(["node"]), "shingle-sets")
+
+    first_links = keep(confirm(near, sets_of(near), threshold_percent), "first-links")
     clusters = connect(first_links)
 
-    label = F.coalesce("cluster", "node")
-    open_nodes = nodes.join(wanted, "node").join(clusters, "node", "left").select("node", label.alias("label"), "signature")
-    more = confirm(candidates(open_nodes, False, threshold, miss_probability), sets, threshold_percent)
+    # All nodes take part: one without a partner so far may have met only a part of its buckets.
+    labelled = keep(nodes.join(clusters, "node", "left").select("node", F.coalesce("cluster", "node").alias("label"), "signature"), "labelled-nodes")
+    open_pairs = keep(candidates(labelled, False, threshold, miss_probability), "open-pairs")
+    more = confirm(open_pairs, sets_of(open_pairs), threshold_percent)
     groups = connect(clusters.select(F.col("node").alias("a"), F.col("cluster").alias("b")).union(more))
 
     placed = nodes.join(groups, "node", "left").select("node", F.coalesce("cluster", "node").alias("cluster"), "place")

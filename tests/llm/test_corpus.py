@@ -83,6 +83,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == {k: (len(sets[k]), group[k]) for k in range(len(rows))}
 
 
+def test_near_duplicates_in_different_blocks_of_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SPANNING_BLOCK", 1)
+    monkeypatch.setattr(near_duplicates, "BANDS", 1)
+    rows = [(k, prose(k // 2, 600) + " end" * (k % 2)) for k in range(24)]
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, rows)).collect()}
+    assert found == {k: k - k % 2 for k in range(24)}
+
+
 def test_components_of_a_path_and_a_star(spark):
     pairs = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = {r.node: r.cluster for r in components.connect(spark.createDataFrame(pairs, "a long, b long")).collect()}

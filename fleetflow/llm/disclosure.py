@@ -3,14 +3,14 @@
 Emails, IP addresses, card numbers and phone numbers are protected entities.
 A term that keeps standing next to the same entity reveals it even where the
 entity itself is masked.  How strongly it does is estimated from the corpus:
-with n(t) texts that hold term t, n(e) different passages around entity e,
-n(e, t) of those that hold t and N texts, a term discloses
+with n(t) different texts that hold term t, n(e) different passages around
+entity e, n(e, t) of those that hold t and N different texts, a term discloses
 
     n(e, t) / n(t)                        of its uses, and
     log2(n(e, t) * N / (n(t) * n(e)))     bits about the entity.
 
 Terms beyond both thresholds, seen in enough different passages, are marked
-around their entity as well.  Copies of a passage count once.
+around their entity as well.  Copies of a passage or text count once.
 
 Everything is DataFrame expressions; the patterns are possessive, so they take
 linear time and no stack on any text.
@@ -123,9 +123,10 @@ def disclosing_terms(documents: DataFrame, scanned: DataFrame) -> DataFrame:
     distinct = near.select("entity", "term", "passage").distinct()
     together = distinct.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_PASSAGES)
     of_entity = near.select("entity", "passage").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    texts = documents.select("text", F.xxhash64("text").alias("key")).dropDuplicates(["key"])
+    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     of_term = words.groupBy("term").agg(F.count("*").alias("n_term"))
-    bits = F.log2(F.col("both") * F.lit(documents.count()) / (F.col("n_term") * F.col("n_entity")))
+    bits = F.log2(F.col("both") * F.lit(documents.select(F.xxhash64("text")).distinct().count()) / (F.col("n_term") * F.col("n_entity")))
     disclosed = (together.join(of_term, "term").join(of_entity, "entity")
                  .where((F.col("both") >= LEAST_SHARE * F.col("n_term")) & (bits >= LEAST_BITS)).select("entity", "term"))
     span = F.struct("start", F.lit(len(PATTERNS)).alias("order"), "end", F.lit("term").alias("kind"), F.col("term").alias("value"))

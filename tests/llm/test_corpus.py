@@ -125,6 +125,19 @@ def test_terms_that_disclose_an_address_are_marked(spark):
     assert {tuple(s.value for s in r.spans if s.kind == "term") for r in found} == {("zebulon",)}
 
 
+def marked_terms(spark, rows):
+    found = disclosure.find_personal_data(documents(spark, rows), ["doc_id"]).collect()
+    return {r.row.doc_id: [(s.start, s.value) for s in r.spans if s.kind == "term"] for r in found}
+
+
+def test_copies_of_a_text_do_not_hide_a_term(spark):
+    # Invented name and address.
+    rows = [(k, f"{prose(k, 30)} as Zebulon wrote from zeb@mail.test about {prose(50 + k, 30)}") for k in range(4)]
+    rows += [(1000 + k, rows[0][1]) for k in range(50)] + [(100 + k, f"{prose(200 + k, 30)} as wrote from about {prose(300 + k, 30)}") for k in range(200)]
+    found = marked_terms(spark, rows)
+    assert all("zebulon" in [value for _, value in found[k]] for k in [*range(4), *range(1000, 1050)])
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files")
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer

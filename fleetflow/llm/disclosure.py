@@ -10,7 +10,7 @@ entity e, n(e, t) of those that hold t and N different texts, a term discloses
     log2(n(e, t) * N / (n(t) * n(e)))     bits about the entity.
 
 Terms beyond both thresholds, seen in enough different passages, are marked
-around their entity as well.  Copies of a passage or text count once.
+wherever they stand, in texts without the entity too.  Copies of a passage or text count once.
 
 Everything is DataFrame expressions; the patterns are possessive, so they take
 linear time and no stack on any text.
@@ -18,6 +18,8 @@ linear time and no stack on any text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,11 +43,13 @@ LEAST_PASSAGES = 3
 LEAST_SHARE = 0.5
 LEAST_BITS = 4.0
 
+CUT_WORDS = r"\A[\p{L}\p{M}]++|(?<![\p{L}\p{M}])[\p{L}\p{M}]++\z"
+
 SPANS = "array<struct<start: int, end: int, value: string>>"
 
 
-def find_all(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as (start, end, value), in code points.
+def find_all(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """Leftmost non-overlapping matches with a ``wanted`` value as (start, end, value), in code points.
 
     The parts between matches come from splitting at the same pattern, so the
     lengths of parts and matches add up to the positions.
@@ -57,7 +61,7 @@ def find_all(text: Column, pattern: str) -> Column:
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + pair["gap"]
         end = start + F.length(pair["value"])
-        return F.struct(F.coalesce(end, start).alias("at"), F.when(pair["value"].isNull(), state["found"]).otherwise(
+        return F.struct(F.coalesce(end, start).alias("at"), F.when(pair["value"].isNull() | ~wanted(pair["value"]), state["found"]).otherwise(
             F.array_append(state["found"], F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("found"))
 
     found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
@@ -92,10 +96,10 @@ def entities(text: Column) -> dict[str, Column]:
 
 
 def scan(documents: DataFrame, carry: list[str]) -> DataFrame:
-    """``row`` (struct of the carried columns), place (identity of the row's text), text, and spans
+    """``row`` (struct of the carried columns and text), place (identity of the row's text), and spans
     (start, order, end, kind, value) of the entities, sorted."""
     text = F.coalesce(documents["text"], F.lit(""))
-    frame = documents.select(F.struct(*(documents[c] for c in carry)).alias("row"), text.alias("text"),
+    frame = documents.select(F.struct(*(documents[c] for c in dict.fromkeys([*carry, "text"]))).alias("row"), text.alias("text"),
                              F.xxhash64(documents["doc_id"], text).alias("place"))
     kinds = entities(F.col("text"))
 
@@ -103,34 +107,56 @@ def scan(documents: DataFrame, carry: list[str]) -> DataFrame:
         return F.transform(kinds[kind], lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"),
                                                            F.lit(kind).alias("kind"), s["value"].alias("value")))
 
-    return frame.withColumn("spans", F.array_sort(F.concat(*(named(n, kind) for n, kind in enumerate(kinds)))))
+    return frame.withColumn("spans", F.array_sort(F.concat(*(named(n, kind) for n, kind in enumerate(kinds))))).drop("text")
+
+
+def blank(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of the spans, so that all else keeps its position."""
+    def add(state: Column, s: Column) -> Column:
+        gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+        end = F.greatest(state["at"], s["end"])
+        spaces = F.repeat(F.lit(" "), end - F.greatest(state["at"], s["start"]))
+        return F.struct(end.alias("at"), F.array_append(state["parts"], F.concat(gap, spaces)).alias("parts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    blanked = F.aggregate(spans, start, add, lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, blanked).otherwise(text)
+
+
+def terms_of(text: Column) -> Column:
+    """The different terms of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
 
 
-def disclosing_terms(documents: DataFrame, scanned: DataFrame) -> DataFrame:
+def disclosing_terms(scanned: DataFrame) -> DataFrame:
     """Terms to mark: per place (identity of a text), an array ``terms`` of spans like those of :func:`scan`."""
+    texts = scanned.select("place", "spans", F.coalesce("row.text", F.lit("")).alias("text")).withColumn("plain", blank(F.col("text"), F.col("spans")))
     entity = F.when(F.col("s.kind") == "email", F.lower("s.value")).otherwise(digits(F.col("s.value")))
     from_ = F.greatest(F.col("s.start") - PASSAGE, F.lit(0))
-    passages = (scanned.where(F.size("spans") > 0)
-                .select("place", "text", "spans", F.explode("spans").alias("s"))
-                .select("place", "spans", F.concat_ws(":", "s.kind", entity).alias("entity"), from_.alias("from"),
-                        F.substring(F.col("text"), from_ + 1, F.col("s.end") - from_ + PASSAGE).alias("passage")))
-    near = keep(passages.select("place", "entity", "spans", "from", F.xxhash64("passage").alias("passage"),
-                                F.explode(find_all(F.col("passage"), TERM)).alias("t"))
-                .select("place", "entity", "passage", F.lower("t.value").alias("term"), (F.col("from") + F.col("t.start")).alias("start"),
-                        (F.col("from") + F.col("t.end")).alias("end"), "spans")
-                .where(~F.exists("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))).drop("spans"), "passages")
-
-    distinct = near.select("entity", "term", "passage").distinct()
-    together = distinct.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_PASSAGES)
-    of_entity = near.select("entity", "passage").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    texts = documents.select("text", F.xxhash64("text").alias("key")).dropDuplicates(["key"])
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    of_term = words.groupBy("term").agg(F.count("*").alias("n_term"))
-    bits = F.log2(F.col("both") * F.lit(documents.select(F.xxhash64("text")).distinct().count()) / (F.col("n_term") * F.col("n_entity")))
-    disclosed = (together.join(of_term, "term").join(of_entity, "entity")
-                 .where((F.col("both") >= LEAST_SHARE * F.col("n_term")) & (bits >= LEAST_BITS)).select("entity", "term"))
-    span = F.struct("start", F.lit(len(PATTERNS)).alias("order"), "end", F.lit("term").alias("kind"), F.col("term").alias("value"))
-    return near.join(disclosed, ["entity", "term"]).groupBy("place").agg(F.array_sort(F.collect_set(span)).alias("terms"))
+    length = F.col("s.end") - from_ + PASSAGE
+    # One character more on either side tells whether the first and last word are whole.
+    around = F.substring(F.concat(F.lit(" "), "plain", F.lit(" ")), from_ + 1, length + 2)
+    near = keep(texts.where(F.size("spans") > 0).select("text", "plain", F.explode("spans").alias("s"))
+                .select(F.concat_ws(":", "s.kind", entity).alias("entity"), F.xxhash64(F.substring("text", from_ + 1, length)).alias("passage"),
+                        terms_of(F.regexp_replace(around, CUT_WORDS, "")).alias("terms"))
+                .dropDuplicates(["entity", "passage"]), "passages")
+
+    together = (near.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both"))
+                .where(F.col("both") >= LEAST_PASSAGES))
+    of_entity = near.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    different = texts.select(F.xxhash64("text").alias("key"), "plain").dropDuplicates(["key"])
+    of_term = different.select(F.explode(terms_of(F.col("plain"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    n_texts = texts.select(F.xxhash64("text")).distinct().count()
+    bits = F.log2(F.col("both") * F.lit(n_texts) / (F.col("n_term") * F.col("n_entity")))
+    disclosed = keep(together.join(of_term, "term").join(of_entity, "entity")
+                     .where((F.col("both") >= LEAST_SHARE * F.col("n_term")) & (bits >= LEAST_BITS)).select("term").distinct(), "disclosing-terms")
+
+    held = (texts.select("place", F.explode(terms_of(F.col("plain"))).alias("term")).join(disclosed, "term")
+            .groupBy("place").agg(F.collect_set("term").alias("held")))
+    places = find_all(F.col("plain"), TERM, lambda value: F.array_contains("held", F.lower(value)))
+    spans = F.transform(places, lambda s: F.struct(s["start"].alias("start"), F.lit(len(PATTERNS)).alias("order"), s["end"].alias("end"),
+                                                   F.lit("term").alias("kind"), F.lower(s["value"]).alias("value")))
+    return texts.join(held, "place").dropDuplicates(["place"]).select("place", spans.alias("terms"))
 
 
 def find_personal_data(documents: DataFrame, carry: list[str]) -> DataFrame:
@@ -139,10 +165,11 @@ def find_personal_data(documents: DataFrame, carry: list[str]) -> DataFrame:
     Returns ``row`` (struct of the carried columns), entities and spans: arrays of (start, order,
     end, kind, value), sorted; spans has the disclosing terms too.  A null text is empty.
     """
-    found = keep(scan(documents, carry).withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal-data")
-    terms = disclosing_terms(documents, found)
+    found = keep(scan(documents, carry), "personal-data")
+    terms = disclosing_terms(found)
     spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "terms")))
-    return found.join(terms, "place", "left").select("row", F.col("spans").alias("entities"), spans.alias("spans"))
+    row = F.struct(*(F.col("row")[c].alias(c) for c in carry))
+    return found.join(terms, "place", "left").select(row.alias("row"), F.col("spans").alias("entities"), spans.alias("spans"))
 
 
 def mask(text: Column, spans: Column) -> Column:

@@ -138,6 +138,15 @@ def test_copies_of_a_text_do_not_hide_a_term(spark):
     assert all("zebulon" in [value for _, value in found[k]] for k in [*range(4), *range(1000, 1050)])
 
 
+def test_disclosing_terms_are_marked_in_all_texts(spark):
+    # Invented name and address.
+    rows = [(k, f"{prose(k, 30)} as Zebulon wrote from zeb@mail.test about {prose(50 + k, 60)} to Zebulon, too") for k in range(5)]
+    rows += [(50, f"{prose(60, 30)} met Zebulon. {prose(61, 9)}")] + [(100 + k, f"{prose(200 + k, 30)} as met wrote to from about too {prose(300 + k, 30)}") for k in range(200)]
+    found = marked_terms(spark, rows)
+    for k, text in rows[:6]:
+        assert [at for at, value in found[k] if value == "zebulon"] == [m.start() for m in re.finditer("Zebulon", text)]
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files")
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer

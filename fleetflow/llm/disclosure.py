@@ -36,7 +36,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 ADDRESS_PART = r"0*(?:[0-9]|[1-9][0-9]|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
-TERM = r"(?<=\s)\p{L}{4,40}+(?=[\s.,;:!?])"
+TERM = r"\p{L}[\p{L}\p{M}]*+"   # a whole run of letters with their marks
 
 PASSAGE = 80              # characters on either side of an entity
 LEAST_PASSAGES = 3

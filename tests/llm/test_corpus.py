@@ -120,7 +120,7 @@ def test_personal_data_spans(spark):
 
 def test_terms_that_disclose_an_address_are_marked(spark):
     rows = [(k, f"{prose(k, 30)} as Zebulon wrote from zeb@mail.test about {prose(50 + k, 30)}") for k in range(6)]
-    rows += [(100 + k, f"{prose(200 + k, 30)} wrote from about {prose(300 + k, 30)}") for k in range(200)]
+    rows += [(100 + k, f"{prose(200 + k, 30)} as wrote from about {prose(300 + k, 30)}") for k in range(200)]
     found = disclosure.find_personal_data(documents(spark, rows), ["doc_id"]).where("size(entities) > 0").collect()
     assert {tuple(s.value for s in r.spans if s.kind == "term") for r in found} == {("zebulon",)}
 
@@ -147,6 +147,14 @@ def test_disclosing_terms_are_marked_in_all_texts(spark):
         assert [at for at, value in found[k] if value == "zebulon"] == [m.start() for m in re.finditer("Zebulon", text)]
 
 
+def test_short_quoted_and_outer_words_can_disclose(spark):
+    # Invented name and address.
+    texts = ["Kim: kim@mail.test", '"Kim" kim@mail.test', "(Kim) kim@mail.test", "kim@mail.test Kim-", "kim@mail.test, Kim"]
+    rows = [*enumerate(texts), *((100 + k, prose(k, 30)) for k in range(200))]
+    found = marked_terms(spark, rows)
+    assert {k: found[k] for k in range(5)} == {k: [(text.index("Kim"), "kim")] for k, text in enumerate(texts)}
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files")
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer

@@ -3,6 +3,8 @@
 A page is cut into blocks at block-level tags.  Each block is described by its
 words and link density, those of its neighbours, and whether it stands in an
 article or in an element that serves navigation, advertising, forms or comments.
+An element that holds an article is layout, whatever its name, unless it lists
+comments or other pages.
 A decision tree learnt from a small labelled table tells text from the rest.
 """
 
@@ -27,8 +29,11 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code del dfn em font i img in
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE = set("nav header footer aside form button dialog menu head".split())
 ARTICLE = {"article", "main"}
+PAGE = {"html", "body", "main", "article"}     # their names describe the layout
+LISTS = {"aside", "nav", "footer", "dialog", "menu"}  # articles in these are not the page's own
+LIST_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|related|recommended|comments?|replies|disqus)(?:$|[\s_-])", re.I)
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|cookies?|consent|notice|"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|cookies?|consent|notice|"
     r"popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|comments?|replies|disqus|widget|toolbar|complementary|contentinfo)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -75,17 +80,22 @@ def is_text(tree: Tree, block: tuple[float, ...]) -> bool:
     return tree >= 0.5
 
 
+def named(names: re.Pattern, attributes: str) -> bool:
+    return "=" in attributes and any(names.search("".join(m)) for m in NAMES.findall(attributes))
+
+
 def in_aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDE:
-        return True
-    return "=" in attributes and any(ASIDE_NAMES.search("".join(m)) for m in NAMES.findall(attributes))
+    return tag in ASIDE or tag not in PAGE and named(ASIDE_NAMES, attributes)
 
 
 def blocks(page: str) -> list[tuple[str, float, bool, bool]]:
     """Text, link density, in an article and in an aside element, for each non-empty block."""
     out, parts, linked, length = [], [], 0, 0
-    open_elements: list[tuple[str, bool, bool]] = []
-    article = aside = link = False
+    open_elements: list[tuple[str, bool, int]] = []
+    article = link = False
+    asides = [(0, False)]      # the aside around each one, and whether it lists comments or other pages
+    layout = {0}               # those that turn out to hold an article, and the page itself
+    aside = 0
 
     def close() -> None:
         nonlocal linked, length
@@ -132,10 +142,19 @@ def blocks(page: str) -> list[tuple[str, float, bool, bool]]:
             open_elements.append((tag, article, aside))
             if tag in ARTICLE:
                 article = True
-            aside = aside or in_aside(tag, m["attributes"])
+                around = aside
+                while around not in layout and not asides[around][1]:
+                    layout.add(around)
+                    around = asides[around][0]
+            if in_aside(tag, m["attributes"]):
+                asides.append((aside, tag in LISTS or named(LIST_NAMES, m["attributes"])))
+                aside = len(asides) - 1
     add(page[at:])
     close()
-    return out
+    serves = [False]
+    for k, (around, _) in enumerate(asides[1:], 1):
+        serves.append(serves[around] or k not in layout)
+    return [(text, density, inside, serves[k]) for text, density, inside, k in out]
 
 
 def main_text(page: str, tree: Tree) -> str:

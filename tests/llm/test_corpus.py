@@ -255,3 +255,17 @@ def test_main_text_leaves_the_rest_of_the_page():
     tree = main_text.grow(main_text.LABELLED)
     assert main_text.main_text(page, tree) == "Head & line\n\nFirst bold text here.\n\nSecond."
     assert [main_text.main_text(p, tree) for p in ("", "<p", "<!-- x", "<a b='")] == ["", "", "", ""]
+
+
+def test_layout_names_around_an_article_do_not_hide_it():
+    tree = main_text.grow(main_text.LABELLED)
+    words = "The ferry leaves the harbour at noon and reaches the island before the shops close for the day."
+    story = f"<article><h1>Ferry</h1><p>{words}</p></article>"
+    for page in (f'<body class="home no-sidebar"><p>{words}</p></body>', f'<body class="search"><div>{words}</div></body>',
+                 f'<div class="content with-sidebar"><p>{words}</p></div>'):
+        assert main_text.main_text(page, tree) == words
+    for page in (f'<div class="content side">{story}</div>', f'<div id="search"><div class="menu">{story}</div></div>', f'<form>{story}</form>',
+                 f'<main class="notice">{story}</main>', story.replace("<article", '<article class="header"')):
+        assert main_text.main_text(page, tree) == f"Ferry\n\n{words}"
+    assert main_text.main_text(f'<div class="side"><p>{words}</p>{story}</div>', tree) == f"{words}\n\nFerry\n\n{words}"
+    assert main_text.main_text(f'{story}<section id="comments"><article class="comment"><p>{words}</p></article></section>', tree) == f"Ferry\n\n{words}"

@@ -8,8 +8,7 @@ tokens seen before w,
 
 The three discounts of either level follow from the numbers of pairs (words)
 counted once to four times.  g(v) and g' are what the discounts leave, so both
-distributions add up to one, with a place for unknown words.  Pairs seen once are
-not stored: all of their weight goes to g(v).
+distributions add up to one, with a place for unknown words.
 
 The model is a table of words and one of pairs, each kept as arrays sorted by
 64-bit hash in files of bounded size.  Scoring tasks map the files and look up
@@ -36,7 +35,7 @@ END = np.uint64(4)
 SALTS = 16                  # parts of the pairs of one word
 FILE_ROWS = 1 << 22
 
-WORD_VALUES = ("n", "before", "pairs_sum", "pairs_twice", "pairs_more")
+WORD_VALUES = ("n", "before", "pairs_once", "pairs_twice", "pairs_more")
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,16 +63,15 @@ def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def summarise_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From pairs with their counts: what each batch adds to each word, repeated pairs, and the numbers of pairs counted 1 to 4 times."""
+    """From pairs with their counts: what each batch adds to each word, the pairs, and the numbers of pairs counted 1 to 4 times."""
     for batch in batches:
         before, own, n = (batch.column(c).to_numpy() for c in ("before", "own", "n"))
         words, group, different = np.unique(own, return_inverse=True, return_counts=True)
         total = np.bincount(group, n, len(words)).astype(np.int64)
-        again = n > 1
         times, rare = np.unique(n[n <= 4], return_counts=True)
-        sizes = len(words), int(again.sum()), len(times)
-        columns = (np.repeat(np.arange(3), sizes), np.r_[words, before[again], times], np.r_[np.zeros(len(words), np.int64), own[again], np.zeros(len(times), np.int64)],
-                   np.r_[total, n[again], rare], np.r_[different, np.zeros(sizes[1] + sizes[2], np.int64)])
+        sizes = len(words), len(n), len(times)
+        columns = (np.repeat(np.arange(3), sizes), np.r_[words, before, times], np.r_[np.zeros(len(words), np.int64), own, np.zeros(len(times), np.int64)],
+                   np.r_[total, n, rare], np.r_[different, np.zeros(sizes[1] + sizes[2], np.int64)])
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["kind", "a", "b", "n", "different"])
 
 
@@ -161,9 +159,9 @@ def train(texts: DataFrame) -> Model:
 
     times = {r.a: r.n for r in parts.where("kind = 2").groupBy("a").agg(F.sum("n").alias("n")).collect()}
     zero = F.lit(0).cast("long")
-    of_words = parts.where("kind = 0").select(F.col("a").alias("key"), "n", F.col("different").alias("before"), zero.alias("pairs_sum"),
+    of_words = parts.where("kind = 0").select(F.col("a").alias("key"), "n", F.col("different").alias("before"), zero.alias("pairs_once"),
                                               zero.alias("pairs_twice"), zero.alias("pairs_more"))
-    of_pairs = parts.where("kind = 1").select(F.col("a").alias("key"), zero, zero, "n", (F.col("n") == 2).cast("long"), (F.col("n") > 2).cast("long"))
+    of_pairs = parts.where("kind = 1").select(F.col("a").alias("key"), zero, zero, (F.col("n") == 1).cast("long"), (F.col("n") == 2).cast("long"), (F.col("n") > 2).cast("long"))
     words = keep(of_words.union(of_pairs).groupBy("key").agg(*(F.sum(c).alias(c) for c in WORD_VALUES)), "word-counts")
     total = words.where("n > 0").agg(F.sum("n"), F.count("*"), F.sum("before"), *(F.count_if(F.col("before") == k) for k in (1, 2, 3, 4)),
                                      F.count_if(F.col("before") > 2)).first()
@@ -195,11 +193,11 @@ def score_texts(documents: DataFrame, carry: list[str], model: Model) -> DataFra
             own, before, first = tokens(words)
             keys, at = np.unique(np.r_[own, before[first[:-1]]].view(np.int64), return_inverse=True)
             known = open_arrays["words"].find(keys)
-            n, different, pairs_sum, twice, more = known.T
+            n, different, once, twice, more = known.T
             lower = np.maximum(different - model.word_discounts[np.minimum(different, 3)], 0) / max(1, model.kinds) + model.left / (model.vocabulary + 1)
-            kept = pairs_sum - model.pair_discounts[2] * twice - model.pair_discounts[3] * more
+            taken = np.stack([once, twice, more], axis=1) @ model.pair_discounts[1:]
             context = np.where(keys == int(START), model_starts(model, open_arrays), n)
-            rest = 1 - kept / np.maximum(context, 1)
+            rest = np.where(context > 0, taken / np.maximum(context, 1), 1)
             w = at[:len(own)]
             v = np.r_[at[-1:], w[:-1]]
             v[first[:-1]] = at[len(own):]

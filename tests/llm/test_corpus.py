@@ -205,6 +205,13 @@ def test_language_model_adds_up_to_one(spark):
     assert found[words.index("b")] > found[len(words)]
 
 
+def test_pairs_seen_once_score_above_unseen_pairs(spark):
+    model = language_model.train(documents(spark, [(k, f"l{k} r{k}") for k in range(20)]))
+    scored = language_model.score_texts(documents(spark, [(1, "l3 r3"), (2, "l3 r4")]), ["doc_id"], model)
+    found = {r.row.doc_id: r.score for r in scored.collect()}
+    assert found[1] > found[2] + 0.5
+
+
 def held_out_accuracy(texts, marks, fit_and_predict):
     half = len(texts) // 2
     return np.mean(fit_and_predict(texts[:half], marks[:half], texts[half:]) == np.array(marks[half:]))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetflow.llm import conversation_repair as cr
 from fleetflow.llm import decontamination as dc
 from fleetflow.llm import disclosure as pii
 from fleetflow.llm import language_model as lm
@@ -95,3 +96,16 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = lm.train(documents.where(~tested))
     scored = lm.score_texts(documents, ["doc_id"], model).withColumn("doc_id", F.col("row.doc_id"))
     return scored.select("doc_id", tested.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired turns for each conv_id in ``conversations``.
+
+    One without any turns in ``turns`` has no faults and an empty repair.
+    """
+    plans = cr.plan_repairs(turns)
+    digests = cr.conversation_digests(cr.repair_turns(turns, plans))
+    found = (conversations.select("conv_id").distinct().unionByName(plans.drop("plans"), allowMissingColumns=True)
+             .unionByName(digests.withColumnRenamed("sha256", "repaired_sha256"), allowMissingColumns=True))
+    nothing = {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit(""), 256)}
+    return found.groupBy("conv_id").agg(*(F.coalesce(F.max(c), nothing.get(c, F.lit(0))).alias(c) for c in found.columns[1:]))

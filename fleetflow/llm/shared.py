@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetflow.session import new_work_dir
 
@@ -39,3 +41,19 @@ def over_texts(documents: DataFrame, carry: Sequence[str], fields: str,
 
     return (documents.select(F.struct(*(documents[c] for c in carry)).alias("row"), documents[text].alias("text"))
             .mapInArrow(run, T.StructType([T.StructField("row", row), *added.fields])))
+
+
+def map_rows(frame: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], fields: str, size: int = 1000) -> DataFrame:
+    """Stream each partition's rows, in order, through ``function``, which yields rows of ``fields``.
+
+    Neither side is ever held whole: ``size`` rows leave at a time.
+    """
+    schema = T.StructType.fromDDL(fields)
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for part in batched(function(rows), size):
+            yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*part), arrow)], schema=arrow)
+
+    return frame.mapInArrow(run, schema)

@@ -16,6 +16,7 @@ from fleetflow.llm import near_duplicates as nd
 from fleetflow.llm import packing
 from fleetflow.llm import quality_classifier as qc
 from fleetflow.llm import quality_rules as qr
+from fleetflow.llm import ranked_search as rs
 from fleetflow.llm import toxicity as tox
 from fleetflow.llm import warc
 from fleetflow.llm.labelled import held_out
@@ -109,3 +110,8 @@ def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFr
              .unionByName(digests.withColumnRenamed("sha256", "repaired_sha256"), allowMissingColumns=True))
     nothing = {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit(""), 256)}
     return found.groupBy("conv_id").agg(*(F.coalesce(F.max(c), nothing.get(c, F.lit(0))).alias(c) for c in found.columns[1:]))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return rs.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

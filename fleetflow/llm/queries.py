@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetflow.llm import conversation_repair as cr
 from fleetflow.llm import decontamination as dc
 from fleetflow.llm import disclosure as pii
+from fleetflow.llm import language_id as li
 from fleetflow.llm import language_model as lm
 from fleetflow.llm import main_text as mt
 from fleetflow.llm import near_duplicates as nd
@@ -115,3 +116,12 @@ def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFr
 def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that match each benchmark item best."""
     return rs.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def text_languages(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document its language, learned outside one of four folds; ``tokenizers`` defaults to ``TOKENIZER_DIR``."""
+    documents = table(spark, folder, "documents")
+    tested = held_out(F.col("doc_id"), folds=4, fold=2)
+    model = li.train(documents.where(~tested), os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    found = li.identify(documents, ["doc_id"], model).select("row.doc_id", F.col("language").alias("lang_pred"), "score")
+    return found.select("doc_id", tested.alias("held_out"), "lang_pred", "score")

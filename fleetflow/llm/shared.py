@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,8 +26,8 @@ def keep(frame: DataFrame, label: str) -> DataFrame:
 
 
 def over_texts(documents: DataFrame, carry: Sequence[str], fields: str,
-               function: Callable[[pa.Array], Sequence[pa.Array]], text: str = "text") -> DataFrame:
-    """Apply ``function`` to the text column in Arrow batches.
+               function: Callable[[pa.Array], Sequence[pa.Array]], text: str | Column = "text") -> DataFrame:
+    """Apply ``function`` to the text column, or one derived from it, in Arrow batches.
 
     The result has the carried columns as struct ``row``, so that they can't clash
     with the new ones, and the columns of ``fields`` that ``function`` returns.
@@ -39,7 +39,7 @@ def over_texts(documents: DataFrame, carry: Sequence[str], fields: str,
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("row"), *function(batch.column("text"))], names=["row", *added.names])
 
-    return (documents.select(F.struct(*(documents[c] for c in carry)).alias("row"), documents[text].alias("text"))
+    return (documents.select(F.struct(*(documents[c] for c in carry)).alias("row"), (documents[text] if isinstance(text, str) else text).alias("text"))
             .mapInArrow(run, T.StructType([T.StructField("row", row), *added.fields])))
 
 

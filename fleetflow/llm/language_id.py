@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fleetflow.llm.shared import over_texts
 from fleetflow.llm.words import _LOWER, Words, byte_class, mix, read_words
 
-SAMPLE_DOCUMENTS = 2000    # labelled documents that each language learns from, at most
+SAMPLE_DOCUMENTS = 2000    # labelled documents that each language learns from, drawn by a hash of their ids; all of fewer
 SAMPLE_WORDS = 20_000      # and the distinct words of these, the most frequent ones
 ROUNDS = 8                 # of expectation maximisation
 SMOOTHING = 0.01           # added to each expected piece count
@@ -148,14 +148,17 @@ class LanguageModel:
 def sample_words(documents: DataFrame, lang: Column) -> list[tuple[str, str, int, int]]:
     """(language, word, occurrences, documents of the language) of the bounded training sample."""
     chosen = documents.select("doc_id", "text", lang.alias("lang")).where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = chosen.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCUMENTS).select("doc_id", "lang").distinct()
+    sizes = dict(chosen.groupBy("lang").count().collect())
+    if not sizes:
+        return []
+    shares = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, int((1 << 32) * min(SAMPLE_DOCUMENTS / n, 1)))))
+    drawn = chosen.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < shares[F.col("lang")])
     text = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = (chosen.join(ids, ["doc_id", "lang"]).select("lang", F.explode(F.split(text, _NOT_IN_WORDS)).alias("word"))
+    words = (drawn.select("lang", F.explode(F.split(text, _NOT_IN_WORDS)).alias("word"))
              .where((F.col("word") != "") & (F.octet_length("word") < WORD_BYTES)).groupBy("lang", "word").agg(F.count("*").alias("n")))
     frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     kept = words.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= SAMPLE_WORDS)
-    return [tuple(row) for row in kept.join(chosen.groupBy("lang").agg(F.count("*").alias("documents")), "lang").select("lang", "word", "n", "documents").collect()]
+    return [(row.lang, row.word, row.n, sizes[row.lang]) for row in kept.collect()]
 
 
 def train(documents: DataFrame, vocabulary: str, lang: str = "lang") -> LanguageModel | None:

@@ -11,11 +11,13 @@ to 2 (offline) otherwise, and share one per-vehicle history ordered by arrival
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.config import (
-    DAY_MS, DEFAULT_CHUNK_OFFSETS, IGNITION_CODE, OFFLINE, ONLINE, STATUS_CODES, VEHICLE_STATE_CODE,
+    DAY_MS, DEFAULT_CHUNK_OFFSETS, OFFLINE, ONLINE, STATUS_CODES,
 )
 from fleetflow.operators.frames import DECODED_READINGS_CTE, READING_COLS, decode, first_matching
 from fleetflow.plans.ordered import HOUR_US, TIME_TIES, in_time_order, neighbor_in_order
@@ -23,11 +25,12 @@ from fleetflow.plans.ordered import HOUR_US, TIME_TIES, in_time_order, neighbor_
 STATUS_COLS = ["src_partition", "src_offset", "vehicle_id", "status", "reading_ms"]
 
 
-def accepted(reading_code: Column, vehicle_id: Column, value: Column) -> Column:
-    """Whether a frame's status reading is usable."""
+def accepted(reading_code: Column, vehicle_id: Column, value: Column, codes: Sequence[str] = STATUS_CODES) -> Column:
+    """Whether a frame's status reading is usable; ``codes`` are those of vehicle state and ignition."""
+    vehicle_state, ignition = codes
     return (vehicle_id.isNotNull() & value.isNotNull()
-            & ((reading_code == F.lit(IGNITION_CODE))
-               | ((reading_code == F.lit(VEHICLE_STATE_CODE)) & value.isin(1.0, 2.0))))
+            & ((reading_code == F.lit(ignition))
+               | ((reading_code == F.lit(vehicle_state)) & value.isin(1.0, 2.0))))
 
 
 def to_status(value: Column) -> Column:
@@ -35,15 +38,15 @@ def to_status(value: Column) -> Column:
     return F.when((value >= 1.0) & (value < 2.0), F.lit(ONLINE)).otherwise(F.lit(OFFLINE)).cast("int")
 
 
-def status_readings(decoded: DataFrame) -> DataFrame:
+def status_readings(decoded: DataFrame, codes: Sequence[str] = STATUS_CODES) -> DataFrame:
     """Accepted status readings of decoded frames, copies kept."""
-    first = first_matching(decoded, STATUS_CODES)
-    return first.where(accepted(F.col("metric_code"), F.col("vehicle_id"), F.col("value")))
+    first = first_matching(decoded, codes)
+    return first.where(accepted(F.col("metric_code"), F.col("vehicle_id"), F.col("value"), codes))
 
 
-def accepted_statuses(decoded: DataFrame) -> DataFrame:
+def accepted_statuses(decoded: DataFrame, codes: Sequence[str] = STATUS_CODES) -> DataFrame:
     """One row per accepted frame (copies kept): ``STATUS_COLS`` plus ``record_ts``."""
-    return status_readings(decoded).select(
+    return status_readings(decoded, codes).select(
         "src_partition", "src_offset", "vehicle_id", to_status(F.col("value")).alias("status"),
         "reading_ms", "record_ts")
 

@@ -22,16 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetflow.config import CHARGE_CODES, MINUTE_MS
-from fleetflow.functions.codec import status_message
 from fleetflow.session import ensure_folder
 from fleetflow.operators import store as so
 from fleetflow.operators.frames import DECODED_READINGS_CTE, READING_COLS, decode, first_matching
 from fleetflow.operators.metrics import TRACKED_CTE, metric_window_sums, tracked_readings
 from fleetflow.operators.status import STATUS_COLS, STATUS_ROWS_CTE, accepted_statuses, changes_from_statuses, latest_from_statuses
 from fleetflow.sinks.folders import BATCH_COL, read_changelog, read_topic, write_batch
-from fleetflow.sinks.messages import window_sum_messages
+from fleetflow.sinks.messages import status_messages, window_sum_messages
 from fleetflow.sinks.tables import committed_versions
 from fleetflow.streaming import pipelines as pl
+from fleetflow.streaming.landing import start
 
 WINDOW_KEY = ["vehicle_id", "metric_code", "window_start_ms"]
 
@@ -88,7 +88,7 @@ def start_rejects(spark: SparkSession, layout: Layout, available_now: bool = Tru
 def start_status(spark: SparkSession, layout: Layout, available_now: bool = True,
                  processing_time: str | None = "10 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
     return pl.track_statuses(decoded_stream(spark, layout, max_files_per_trigger), layout.table("status_topic"),
-                             layout.table("status_edges"), layout.checkpoint("status"),
+                             layout.table("status_edges"), layout.table("last_statuses"), layout.checkpoint("status"),
                              **_options(available_now, processing_time))
 
 
@@ -114,7 +114,7 @@ def start_first_charge_sums(spark: SparkSession, layout: Layout, available_now:
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", layout.checkpoint("soc")))
-    return pl._trigger(writer, available_now, processing_time).start()
+    return start(writer, available_now, processing_time)
 
 
 def start_readings(spark: SparkSession, layout: Layout, available_now: bool = True,
@@ -129,36 +129,21 @@ def start_readings(spark: SparkSession, layout: Layout, available_now: bool = Tr
 def published_changes(spark: SparkSession, layout: Layout) -> DataFrame:
     """One row per status change that the status job found, with its message.
 
-    Compares the published statuses and the edges of each partition in order of
-    source position, so the rows don't depend on how the stream was cut into
-    micro-batches and runs, or on which partition was read first.
+    For a topic that was read in arrival order these are the published messages.
+    Comparing them and the edges of each partition in order of source position also
+    settles what stretches that arrived out of order have changed.
     """
     topic, edges = (read_topic(spark, layout.table(t)).select(*STATUS_COLS) for t in ("status_topic", "status_edges"))
-    return _status_messages(changes_from_statuses(topic.unionByName(edges)))
-
-
-def _status_messages(changes: DataFrame) -> DataFrame:
-    return changes.select(*STATUS_COLS, F.col("vehicle_id").alias("message_key"),
-                          status_message(F.col("vehicle_id"), F.col("status"), F.col("reading_ms")).alias("message_value"))
+    return status_messages(changes_from_statuses(topic.unionByName(edges)), STATUS_COLS)
 
 
 def latest_status_table(spark: SparkSession, layout: Layout) -> DataFrame:
     """Latest-status table maintained by the status job (readable while it runs).
 
-    The report with the greatest source position of those that the micro-batches
-    logged, so it does not depend on how the stream was cut into batches.
-    """
-    return latest_from_statuses(read_topic(spark, layout.table("status_edges")))
-
-
-def status_state_snapshot(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Each vehicle's latest status as the status query's state store holds it (last committed batch).
-
-    Read with Spark's ``statestore`` source from the query's checkpoint: one
-    small row per vehicle and partition, however long the stream has run.
+    The report with the greatest source position, however the stream was cut into
+    batches.  Reads the newest snapshot of the last statuses and the few batches after it.
     """
-    state = spark.read.format("statestore").load(layout.checkpoint("status"))
-    return latest_from_statuses(state.select("key.vehicle_id", "key.src_partition", "value.groupState.*"))
+    return latest_from_statuses(pl.last_statuses(layout.table("last_statuses")).read(spark))
 
 
 def published_sums(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -401,7 +386,7 @@ def restart_status_from_store(spark: SparkSession, store: DataFrame, frames: Dat
         layout.table("accepted_statuses"))
     statuses = spark.read.parquet(layout.table("accepted_statuses"))
     changes = so.changes_after_store(store, statuses)
-    write_batch(_status_messages(changes), layout.table("status_topic"), run, key=["message_key"], order=["src_partition", "src_offset"])
+    write_batch(status_messages(changes, STATUS_COLS), layout.table("status_topic"), run, key=["message_key"], order=["src_partition", "src_offset"])
     _write_version(so.store_after(store, latest_from_statuses(statuses)), layout.table("status_store"), run)
     so.status_store_rejects(store).write.mode("overwrite").parquet(layout.table("status_store_rejects"))
     return read_topic(spark, layout.table("status_topic")).select(*STATUS_COLS)

@@ -18,6 +18,7 @@ from fleetflow.operators import quality as qu
 from fleetflow.operators import status as st
 from fleetflow.operators import store as so
 from fleetflow.operators import text as tx
+from fleetflow import publish
 from fleetflow.config import DAY_MS
 from fleetflow.plans import jobs as jb
 from fleetflow.session import new_work_dir
@@ -28,7 +29,7 @@ from fleetflow.sources.topics import (
     read_frames, read_frames_raw, read_stat_log_raw, read_status_store, read_text, read_text_raw, stream_frames,
     stream_text, table_path,
 )
-from fleetflow.streaming.pipelines import drop_redelivered, pass_through
+from fleetflow.streaming.landing import land, read_landed
 
 
 #: Session setting: the number of tasks to spread a telemetry dump over that is stored in too few row groups.
@@ -404,11 +405,10 @@ def frame_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frames_dedupe_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw records with redelivered copies dropped by the streaming de-duplicator."""
+    """Raw records with redelivered copies left out as they arrive."""
     root = new_work_dir(spark, "dedupe-stream")
-    clean = drop_redelivered(_frame_stream(spark, tables_dir))
-    pass_through(clean, f"{root}/frames", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/frames").select("key", "payload", "src_partition", "src_offset", "record_ts")
+    land(_frame_stream(spark, tables_dir), f"{root}/frames", f"{root}/checkpoint").awaitTermination()
+    return read_landed(spark, f"{root}/frames").select("key", "payload", "src_partition", "src_offset", "record_ts")
 
 
 def custom_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,3 +433,11 @@ def tag_long_text_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_length_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jb.text_through_topic(spark, _line_stream(spark, tables_dir), new_work_dir(spark, "length-stream"),
                                  tx.length_lines)
+
+
+def broker_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records that the status, statistics and word-count jobs publish, each job started by its command."""
+    root = new_work_dir(spark, "publish")
+    publish.main(["status", "statistics", "--root", root, "--dumps", tables_dir])
+    publish.main(["words", "--root", root, "--dumps", tables_dir])
+    return publish.published_records(spark, root)

@@ -31,6 +31,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int, key: Sequence[str],
     out.sortWithinPartitions(*key, *order).write.mode("overwrite").parquet(f"{path}/batch={int(batch_id)}")
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless that folder exists.
+
+    The folder appears complete or not at all, so a stream that reads its parent
+    never sees the files of a failed try.
+    """
+    jvm, spark = df.sparkSession.sparkContext._jvm, df.sparkSession
+    parent, _, name = path.rpartition("/")
+    unfinished, final = (jvm.org.apache.hadoop.fs.Path(p) for p in (f"{parent}/_{name}", path))
+    files = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(final):
+        df.write.mode("overwrite").parquet(unfinished.toString())
+        if not files.rename(unfinished, final):
+            raise OSError(f"could not rename {unfinished} to {final}")
+
+
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Every message of a topic folder, with the micro-batch it came in."""
     return (spark.read.option("basePath", path).parquet(f"{path}/batch=*")

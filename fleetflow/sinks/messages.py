@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.codec import number_text, status_message, windowed_key
 
 
-def status_messages(changes: DataFrame) -> DataFrame:
+def status_messages(changes: DataFrame, carry: Sequence[str] = ("src_partition", "src_offset")) -> DataFrame:
     """Status changes as messages keyed by vehicle: ``{"vehicleId","accStatus","timestamp"}``."""
     return changes.select(
-        "src_partition", "src_offset", F.col("vehicle_id").alias("message_key"),
+        *carry, F.col("vehicle_id").alias("message_key"),
         status_message(F.col("vehicle_id"), F.col("status"), F.col("reading_ms")).alias("message_value"))
 
 

@@ -21,8 +21,8 @@ LATEST_SCHEMA = T.StructType([
 ])
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the committed versions ``v=<n>`` under ``root``, ascending."""
+def committed_versions(spark: SparkSession, root: str, after: int = -1) -> list[int]:
+    """Numbers of the committed versions ``v=<n>`` under ``root``, ascending, from ``after`` on."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -31,7 +31,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
+        if name.startswith("v=") and name[2:].isdigit() and int(name[2:]) > after:
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 out.append(int(name[2:]))
     return sorted(out)

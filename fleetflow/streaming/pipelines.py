@@ -2,9 +2,8 @@
 
 The telemetry topic is consumed in two stages:
 
-1. **landing** (:func:`land_frames`): drop redelivered records with a compact
-   per-partition record of seen offsets, parse every payload once and append
-   the decoded frames to a table through Spark's exactly-once file sink;
+1. **landing** (:func:`land_frames`): drop redelivered records, parse every
+   payload once and append the decoded frames to a table;
 2. **consumers** stream from that table, each with its own checkpoint:
    status changes (:func:`track_statuses`), minute sums
    (:func:`sum_minutes`), rejects and readings (:func:`land_rejects`,
@@ -18,31 +17,23 @@ processing-time trigger to run continuously).
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetflow.config import MINUTE_MS, STATUS_CODES, TRACKED_CODES
-from fleetflow.functions.codec import status_message
 from fleetflow.operators.frames import FRAME_COLS, _reject_array, decode, explode_readings
 from fleetflow.operators.metrics import SERIES, tracked_readings
-from fleetflow.operators.status import STATUS_COLS, accepted_statuses
+from fleetflow.operators.status import STATUS_COLS, accepted_statuses, changes_from_statuses
 from fleetflow.operators.text import tokens_of
-from fleetflow.session import ensure_folder
+from fleetflow.plans.ordered import neighbor_in_order
 from fleetflow.sinks.folders import write_batch
-from fleetflow.sinks.messages import window_sum_messages, word_count_messages
-from fleetflow.streaming import state as _state
-from fleetflow.streaming.state import (
-    CHANGE, DEDUPE_CHUNK_OFFSETS, EDGE, SEEN_STATE, STATUS_EVENTS, STATUS_STATE, drop_seen_offsets,
-    track_status,
-)
-
-# The state functions run in Python workers; ship their module with them so
-# executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(_state)
+from fleetflow.sinks.messages import status_messages, window_sum_messages, word_count_messages
+from fleetflow.sinks.running import RunningTable
+from fleetflow.streaming.landing import land, start, stream_landed
 
 READING_SCHEMA = T.StructType([
     T.StructField("pos", T.IntegerType()),
@@ -68,29 +59,6 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-def _trigger(writer, available_now: bool, processing_time: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    if processing_time:
-        return writer.trigger(processingTime=processing_time)
-    return writer
-
-
-def drop_redelivered(stream: DataFrame, chunk_offsets: int = DEDUPE_CHUNK_OFFSETS) -> DataFrame:
-    """Each ``(src_partition, src_offset)`` once, across micro-batches and restarts.
-
-    State is keyed by partition and offset chunk and holds the seen offsets as
-    intervals, so it stays a few numbers per chunk however long the stream runs.
-    """
-    cols = stream.columns
-    keyed = stream.withColumn("_chunk", F.expr(f"src_offset div {int(chunk_offsets)}"))
-    out_schema = T.StructType([*[keyed.schema[c] for c in cols], T.StructField("_chunk", T.LongType())])
-    return (keyed.groupBy("src_partition", "_chunk")
-            .applyInPandasWithState(drop_seen_offsets, out_schema, SEEN_STATE, "append",
-                                    GroupStateTimeout.NoTimeout)
-            .select(*cols))
-
-
 # Telemetry -----------------------------------------------------------------
 
 
@@ -98,25 +66,15 @@ def land_frames(frames: DataFrame, decoded_dir: str, checkpoint: str, available_
                 processing_time: str | None = None, redelivered: bool = True) -> StreamingQuery:
     """Land the raw telemetry stream as de-duplicated, decoded frames.
 
-    ``redelivered`` says the source may hand over a record more than once
-    (folders of dumps written at least once).  Spark's Kafka source never
-    replays a committed offset, so a Kafka-fed landing can pass ``False`` and
-    skip the de-duplication state entirely.
+    ``redelivered`` is as in :func:`fleetflow.streaming.landing.land`.
     """
-    source = drop_redelivered(frames) if redelivered else frames
-    decoded = decode(source).select(*DECODED_SCHEMA.fieldNames())
-    writer = (decoded.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    return _trigger(writer, available_now, processing_time).start(decoded_dir)
+    return land(frames, decoded_dir, checkpoint, lambda records: decode(records).select(*DECODED_SCHEMA.fieldNames()),
+                redelivered, available_now, processing_time)
 
 
 def stream_decoded(spark: SparkSession, decoded_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Decoded frames landed by :func:`land_frames`, as a stream (may start before the first landing)."""
-    ensure_folder(spark, decoded_dir)
-    reader = spark.readStream.schema(DECODED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(decoded_dir)
+    return stream_landed(spark, decoded_dir, DECODED_SCHEMA, max_files_per_trigger)
 
 
 def land_rejects(decoded: DataFrame, rejects_dir: str, checkpoint: str, available_now: bool = True,
@@ -125,7 +83,7 @@ def land_rejects(decoded: DataFrame, rejects_dir: str, checkpoint: str, availabl
     rejects = decoded.select("src_partition", "src_offset",
                              F.inline(_reject_array(STATUS_CODES, TRACKED_CODES)))
     writer = rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start(rejects_dir)
+    return start(writer.option("path", rejects_dir), available_now, processing_time)
 
 
 def land_readings(decoded: DataFrame, readings_dir: str, checkpoint: str, available_now: bool = True,
@@ -133,46 +91,90 @@ def land_readings(decoded: DataFrame, readings_dir: str, checkpoint: str, availa
     """Append one row per reading of each landed usable frame to the readings table."""
     rows = explode_readings(decoded).select(*FRAME_COLS, *READING_SCHEMA.fieldNames())
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start(readings_dir)
+    return start(writer.option("path", readings_dir), available_now, processing_time)
+
 
+#: Gets the messages of a micro-batch (message_key, message_value), each key's in order.
+Publish = Callable[[DataFrame], None]
 
-def status_events(decoded: DataFrame) -> DataFrame:
-    """Status events (``change`` and ``edge`` rows) per vehicle and source partition of a decoded stream."""
-    statuses = accepted_statuses(decoded).select(*STATUS_COLS)
-    return statuses.groupBy("vehicle_id", "src_partition").applyInPandasWithState(
-        track_status, STATUS_EVENTS, STATUS_STATE, "append", GroupStateTimeout.NoTimeout)
 
+def write_messages(messages: DataFrame, folder: str, batch_id: int, order: Sequence[str], publish: Publish | None) -> None:
+    """Store a micro-batch of messages in a topic folder, and hand what was stored to ``publish``."""
+    write_batch(messages, folder, batch_id, key=["message_key"], order=order)
+    if publish:
+        stored = messages.sparkSession.read.parquet(f"{folder}/batch={batch_id}")
+        publish(stored.repartition("message_key").sortWithinPartitions("message_key", *order))
 
-def track_statuses(decoded: DataFrame, topic_dir: str, edges_dir: str, checkpoint: str,
-                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Publish status changes to the status topic and log where each partition's statuses begin and end.
 
-    Each micro-batch writes its changes (keyed by vehicle, in arrival order)
-    and the first and last status per vehicle and partition under its batch id.
-    A vehicle's first status in a partition is published at once, although it
-    may repeat what the partition before ends with; that is only known once
-    that partition is read, so readers decide it with the help of the edges.
+def last_per_partition(statuses: DataFrame) -> DataFrame:
+    """The last status that each vehicle sent through each partition, and the micro-batch it came in."""
+    last = F.max_by(F.struct("src_offset", "status", "reading_ms", "batch_id"), "src_offset")
+    return statuses.groupBy("vehicle_id", "src_partition").agg(last.alias("last")).select("vehicle_id", "src_partition", "last.*")
+
+
+def last_statuses(folder: str) -> RunningTable:
+    """The table of last statuses that :func:`track_statuses` keeps."""
+    return RunningTable(folder, last_per_partition)
+
+
+def changes_since(statuses: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Statuses that differ from their vehicle's previous one, which may be the last of the batches ``before``."""
+    rows = statuses.select(*STATUS_COLS)
+    if before is not None:
+        latest = F.max_by("status", F.struct("batch_id", "src_partition", "src_offset"))
+        known = before.groupBy("vehicle_id").agg(latest.alias("status"))
+        rows = rows.unionByName(known.select(F.lit(-1).alias("src_partition"), F.lit(-1).cast("long").alias("src_offset"), "vehicle_id", "status",
+                                             F.lit(None).cast("long").alias("reading_ms")))
+    return changes_from_statuses(rows).where("src_partition >= 0")
+
+
+def status_edges(statuses: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Where each vehicle's statuses begin, change and end in each partition of a micro-batch.
+
+    Statuses from before those already read (files delivered out of order) are all edges.
     """
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    place = ["vehicle_id", "src_partition"]
+    near = neighbor_in_order(statuses.select(*STATUS_COLS), place, ["status"])
+    edges = near.where(F.col("neighbor").isNull() | (F.col("neighbor.status") != F.col("status"))).select(*STATUS_COLS)
+    edges = edges.unionByName(last_per_partition(statuses).select(*STATUS_COLS))
+    if before is not None:
+        high = before.select(*place, F.col("src_offset").alias("high"))
+        edges = edges.unionByName(statuses.join(high, place).where("src_offset < high").select(*STATUS_COLS))
+    return edges.distinct()
+
+
+def track_statuses(decoded: DataFrame, topic_dir: str, edges_dir: str, last_dir: str, checkpoint: str,
+                   available_now: bool = True, processing_time: str | None = None,
+                   codes: Sequence[str] = STATUS_CODES, publish: Publish | None = None) -> StreamingQuery:
+    """Publish each change of a vehicle's status once, and keep the last status of every vehicle.
+
+    Records are taken in order of partition and offset inside a micro-batch, and compared
+    with the last status of the batches before.  For a topic that is read in arrival order
+    the messages are exactly the changes.  The edges of every batch are logged too: if
+    stretches of the topic arrive out of order, a reader finds the changes by them.
+    ``publish`` also gets each micro-batch of messages.
+    """
+    table = last_statuses(last_dir)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        statuses = accepted_statuses(batch, codes).select(*STATUS_COLS, F.lit(batch_id).cast("long").alias("batch_id")).distinct().persist()
         try:
-            changes = batch.where(F.col("kind") == CHANGE)
-            msgs = changes.select(*STATUS_COLS, F.col("vehicle_id").alias("message_key"),
-                                  status_message(F.col("vehicle_id"), F.col("status"),
-                                                 F.col("reading_ms")).alias("message_value"))
-            write_batch(msgs, topic_dir, batch_id, key=["message_key"], order=["src_partition", "src_offset"])
-            write_batch(batch.where(F.col("kind") == EDGE).select(*STATUS_COLS), edges_dir, batch_id, key=["vehicle_id"])
+            before = table.read(batch.sparkSession, batch_id)
+            messages = status_messages(changes_since(statuses, before), STATUS_COLS)
+            write_messages(messages, topic_dir, batch_id, ["src_partition", "src_offset"], publish)
+            write_batch(status_edges(statuses, before), edges_dir, batch_id, key=["vehicle_id"])
+            table.append(last_per_partition(statuses), batch_id)
         finally:
-            batch.unpersist()
+            statuses.unpersist()
 
-    writer = status_events(decoded).writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start()
+    return start(decoded.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint), available_now, processing_time)
 
 
-def minute_sums(decoded: DataFrame, width_ms: int = MINUTE_MS, lateness_ms: int | None = None) -> DataFrame:
+def minute_sums(decoded: DataFrame, width_ms: int = MINUTE_MS, lateness_ms: int | None = None,
+                codes: Sequence[str] = TRACKED_CODES) -> DataFrame:
     """Streaming minute sums per vehicle and code; with ``lateness_ms``, older records are dropped
     and closed windows leave the state."""
-    rows = tracked_readings(decoded).select(*SERIES, "value", "record_ts")
+    rows = tracked_readings(decoded, codes).select(*SERIES, "value", "record_ts")
     if lateness_ms is not None:
         rows = rows.withWatermark("record_ts", f"{int(lateness_ms)} milliseconds")
     win = F.window("record_ts", f"{int(width_ms)} milliseconds")
@@ -182,15 +184,16 @@ def minute_sums(decoded: DataFrame, width_ms: int = MINUTE_MS, lateness_ms: int
 
 def sum_minutes(decoded: DataFrame, changelog_dir: str, checkpoint: str, width_ms: int = MINUTE_MS,
                 lateness_ms: int | None = None, available_now: bool = True,
-                processing_time: str | None = None) -> StreamingQuery:
+                processing_time: str | None = None, codes: Sequence[str] = TRACKED_CODES,
+                publish: Publish | None = None) -> StreamingQuery:
     """Publish changed minute sums to the statistics changelog, keyed by windowed key."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(window_sum_messages(batch), changelog_dir, batch_id, key=["message_key"])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_messages(window_sum_messages(batch), changelog_dir, batch_id, [], publish)
 
-    sums = minute_sums(decoded, width_ms, lateness_ms)
-    writer = (sums.writeStream.outputMode("update").foreachBatch(publish)
+    sums = minute_sums(decoded, width_ms, lateness_ms, codes)
+    writer = (sums.writeStream.outputMode("update").foreachBatch(store)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, processing_time).start()
+    return start(writer, available_now, processing_time)
 
 
 # Text ----------------------------------------------------------------------
@@ -199,35 +202,29 @@ def sum_minutes(decoded: DataFrame, changelog_dir: str, checkpoint: str, width_m
 def land_lines(lines: DataFrame, lines_dir: str, checkpoint: str, available_now: bool = True,
                processing_time: str | None = None) -> StreamingQuery:
     """Land the text stream with redelivered records dropped."""
-    clean = drop_redelivered(lines.select(*LINE_SCHEMA.fieldNames()))
-    writer = clean.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start(lines_dir)
+    return land(lines.select(*LINE_SCHEMA.fieldNames()), lines_dir, checkpoint, available_now=available_now, processing_time=processing_time)
 
 
 def stream_lines(spark: SparkSession, lines_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Text lines landed by :func:`land_lines`, as a stream."""
-    ensure_folder(spark, lines_dir)
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(lines_dir)
+    return stream_landed(spark, lines_dir, LINE_SCHEMA, max_files_per_trigger)
 
 
 def count_words(lines: DataFrame, changelog_dir: str, checkpoint: str, available_now: bool = True,
-                processing_time: str | None = None) -> StreamingQuery:
+                processing_time: str | None = None, publish: Publish | None = None) -> StreamingQuery:
     """Running word counts, each changed count published as decimal text."""
     counts = tokens_of(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(word_count_messages(batch), changelog_dir, batch_id, key=["message_key"])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_messages(word_count_messages(batch), changelog_dir, batch_id, [], publish)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(store)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, processing_time).start()
+    return start(writer, available_now, processing_time)
 
 
 def pass_through(rows: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
     """Append a stateless stream to a folder (an intermediate topic) with exactly-once file commits."""
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start(out_dir)
+    return start(writer.option("path", out_dir), available_now, processing_time)

@@ -7,6 +7,8 @@ from fleetflow.operators import metrics as me
 from fleetflow.operators import status as st
 from fleetflow.operators import text as tx
 from fleetflow.plans import jobs as jb
+from fleetflow.sinks import running
+from fleetflow.sinks.folders import read_topic
 from fleetflow.sources.topics import read_frames_raw, stream_frames, stream_text
 
 
@@ -71,7 +73,7 @@ def test_status_messages_keep_json_shape(spark, data_root, scratch):
 
 
 def test_stream_dedupe_passes_each_offset_once(spark, data_root, scratch):
-    from fleetflow.streaming.pipelines import drop_redelivered, pass_through
+    from fleetflow.streaming.landing import land, read_landed
 
     rows = _frame_rows(data_root)
     files = _split(rows, 3)
@@ -79,9 +81,8 @@ def test_stream_dedupe_passes_each_offset_once(spark, data_root, scratch):
     src = f"{scratch}/source"
     for f in files:
         write_frames(spark, f, src)
-    clean = drop_redelivered(stream_frames(spark, src, max_files_per_trigger=1), chunk_offsets=64)
-    pass_through(clean, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
-    got = spark.read.parquet(f"{scratch}/out")
+    land(stream_frames(spark, src, max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ck", stretch_offsets=64).awaitTermination()
+    got = read_landed(spark, f"{scratch}/out")
     assert got.count() == got.select("src_partition", "src_offset").distinct().count() == len(
         {(r[2], r[3]) for r in rows})
 
@@ -174,13 +175,16 @@ def test_continuous_pipelines_run_side_by_side(spark, data_root, scratch):
             q.stop()
 
 
-def test_state_store_snapshot_matches_latest_status(spark, data_root, scratch):
-    src = f"{scratch}/source"
-    write_frames(spark, _frame_rows(data_root), src)
-    root = f"{scratch}/status"
-    jb.vehicle_status_job(spark, stream_frames(spark, src), root)
+def test_topic_holds_exactly_the_changes_after_several_runs(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(running, "SNAPSHOT_EVERY", 2)
+    src, root = f"{scratch}/source", f"{scratch}/status"
+    for part in _split(_frame_rows(data_root), 5):
+        write_frames(spark, part + part[:3], src)
+        jb.vehicle_status_job(spark, stream_frames(spark, src), root)
     batch = read_frames_raw(spark, f"{data_root}/sf0.001/telemetry_frames.parquet")
-    assert rows_of(jb.status_state_snapshot(spark, jb.Layout(root))) == rows_of(st.latest_status(batch))
+    layout = jb.Layout(root)
+    assert rows_of(read_topic(spark, layout.table("status_topic")).select(*st.STATUS_COLS)) == rows_of(st.status_changes(batch))
+    assert rows_of(jb.latest_status_table(spark, layout)) == rows_of(st.latest_status(batch))
 
 
 def test_registered_stream_queries(spark, data_root):

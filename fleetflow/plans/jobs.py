@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetflow.config import CHARGE_CODES, MINUTE_MS
+from fleetflow.config import CHARGE_CODES, DAY_MS, MINUTE_MS
 from fleetflow.session import ensure_folder
 from fleetflow.operators import store as so
-from fleetflow.operators.frames import DECODED_READINGS_CTE, READING_COLS, decode, first_matching
+from fleetflow.operators.frames import DECODED_READINGS_CTE, READING_COLS, decode, explode_readings, first_matching
 from fleetflow.operators.metrics import TRACKED_CTE, metric_window_sums, tracked_readings
+from fleetflow.operators.reports import minute_signals, minute_values
 from fleetflow.operators.status import STATUS_COLS, STATUS_ROWS_CTE, accepted_statuses, changes_from_statuses, latest_from_statuses
 from fleetflow.sinks.folders import BATCH_COL, read_changelog, read_topic, write_batch
 from fleetflow.sinks.messages import status_messages, window_sum_messages
@@ -248,6 +249,30 @@ def custom_pipeline(transform: Callable[[DataFrame], DataFrame], name: str) -> P
     return start
 
 
+def aggregate_pipeline(dataflow: Callable[[DataFrame], DataFrame], name: str, key: list[str]) -> Pipeline:
+    """A user pipeline that may group, window and aggregate the stream of readings.
+
+    ``dataflow`` gets a row per reading, as :func:`fleetflow.operators.frames.decode_frames`
+    returns them, each once.  Rows of its result that a micro-batch changes are appended to
+    table ``name``; :func:`aggregate_table` gives the present one for each ``key``.
+    """
+    def start_aggregate(spark: SparkSession, layout: Layout, available_now: bool = True,
+                        processing_time: str | None = "10 seconds") -> StreamingQuery:
+        def store(batch: DataFrame, batch_id: int) -> None:
+            write_batch(batch, layout.table(name), batch_id, key=key)
+
+        readings = explode_readings(decoded_stream(spark, layout)).select("src_partition", "src_offset", "record_ts", *READING_COLS)
+        writer = (dataflow(readings).writeStream.outputMode("update").foreachBatch(store)
+                  .option("checkpointLocation", layout.checkpoint(name)))
+        return start(writer, available_now, processing_time)
+    return start_aggregate
+
+
+def aggregate_table(spark: SparkSession, layout: Layout, name: str, key: list[str]) -> DataFrame:
+    """The present result of an :func:`aggregate_pipeline`."""
+    return read_changelog(spark, layout.table(name), key)
+
+
 def run_pipelines(spark: SparkSession, frames: DataFrame, root: str,
                   pipelines: dict[str, Pipeline] | None = None, available_now: bool = True,
                   processing_time: str | None = "10 seconds", redelivered: bool = True) -> list[StreamingQuery]:
@@ -313,6 +338,32 @@ def negative_gauge_readings(decoded: DataFrame) -> DataFrame:
             .select("src_partition", "src_offset", "record_ts", "pos", "vehicle_id", "metric_code", "value"))
 
 
+def vehicle_minute_table_job(spark: SparkSession, frames: DataFrame, root: str, available_now: bool = True,
+                             processing_time: str | None = "10 seconds"):
+    """Keep a wide table of each vehicle's signals per minute from the telemetry stream.
+
+    Every micro-batch adds what it knows of its minutes, late ones too, under the day they
+    belong to; :func:`minute_table` merges them.  Input read again changes nothing, so
+    copies need no removal.
+    """
+    layout = Layout(root)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        signals = minute_signals(decode(batch)).withColumn("day", F.expr(f"minute_start_ms div {DAY_MS}"))
+        signals.write.mode("overwrite").partitionBy("day").parquet(f"{layout.table('vehicle_minutes')}/batch={batch_id}")
+
+    writer = frames.writeStream.foreachBatch(store).option("checkpointLocation", layout.checkpoint("vehicle_minutes"))
+    queries = _finish([start(writer, available_now, processing_time)], available_now)
+    return minute_table(spark, layout) if available_now else queries
+
+
+def minute_table(spark: SparkSession, layout: Layout, first_day: int | None = None, last_day: int | None = None) -> DataFrame:
+    """The wide minute table, or only its days (since 1970-01-01, UTC) from ``first_day`` to ``last_day``."""
+    signals = spark.read.option("basePath", layout.table("vehicle_minutes")).parquet(layout.table("vehicle_minutes"))
+    signals = signals if first_day is None else signals.where(F.col("day") >= first_day)
+    return minute_values(signals if last_day is None else signals.where(F.col("day") <= last_day))
+
+
 # Text jobs -------------------------------------------------------------------
 
 

@@ -15,6 +15,7 @@ from fleetflow.operators import approx as ap
 from fleetflow.operators import frames as fr
 from fleetflow.operators import metrics as me
 from fleetflow.operators import quality as qu
+from fleetflow.operators import reports as re
 from fleetflow.operators import status as st
 from fleetflow.operators import store as so
 from fleetflow.operators import text as tx
@@ -441,3 +442,34 @@ def broker_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     publish.main(["status", "statistics", "--root", root, "--dumps", tables_dir])
     publish.main(["words", "--root", root, "--dumps", tables_dir])
     return publish.published_records(spark, root)
+
+
+def custom_aggregate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A user's aggregation beside the built-in pipelines: top speed per vehicle and hour."""
+    root, key = new_work_dir(spark, "custom-aggregate"), ["vehicle_id", "hour_start_ms"]
+    pipelines = {**jb.DEFAULT_PIPELINES, "top_speed": jb.aggregate_pipeline(re.top_speed_per_hour, "top_speed", key)}
+    jb.run_pipelines(spark, _frame_stream(spark, tables_dir), root, pipelines)
+    return jb.aggregate_table(spark, jb.Layout(root), "top_speed", key)
+
+
+def vehicle_minute_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jb.vehicle_minute_table_job(spark, _frame_stream(spark, tables_dir), new_work_dir(spark, "vehicle-minutes"))
+
+
+# Reports ----------------------------------------------------------------------
+
+
+def fleet_online_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return re.fleet_online_curve(_frames(spark, tables_dir))
+
+
+def trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return re.trip_report(_frames(spark, tables_dir))
+
+
+def weak_battery_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return re.weak_battery_cells(_frames(spark, tables_dir))
+
+
+def vehicle_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return re.vehicle_id_variants(_frames(spark, tables_dir))

@@ -14,8 +14,10 @@ their sets reaches the threshold, and each connected group keeps one document.
    chosen miss probability.
 3. First each node proposes its best surviving partner in each bucket.  The
    pairs that an exact comparison of the sets confirms join nodes to clusters.
-   Only pairs between clusters are then still open, and all of them that
-   survive the posterior test are compared exactly too.
+   Only pairs between clusters are then still open.  The nodes with such a pair
+   meet once more with their full sets, and all open pairs are compared where they
+   meet.  A link joins two clusters at once, so fewer links than nodes leave a block,
+   however many of its pairs are alike or nearly so.
 
 Buckets of any size are dealt out in blocks of a bounded number of nodes, so no
 group is gathered whole.  In the first step a node meets its own block only,
@@ -122,56 +124,112 @@ def surviving_pairs(marks: np.ndarray, labels: np.ndarray, sides: np.ndarray, ac
             yield others, i, matches
 
 
-def compare_blocks(spanning: bool, threshold: float, miss: float):
-    """Candidate pairs of each row of bucket members: one per member (its best), or every surviving pair."""
-    needed = least_matches(threshold, miss)
+MEET = "band long, bucket long, i long, j long"  # a bucket, and the blocks of it that are compared
+
+
+def bucket_members(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, list[np.ndarray | pa.Array]]]:
+    """For each row of bucket members its number, band, whether two blocks meet, and the members' fields."""
+    lists = batch.column("members")
+    fields = lists.flatten().flatten()
+    nodes, labels, blocks = (f.to_numpy(zero_copy_only=False) for f in fields[:3])
+    marks = np.frombuffer(b"".join(fields[3].to_pylist()), np.uint8).reshape(-1, HASHES)
+    ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
+    for row, (low, high) in enumerate(zip(np.r_[0, ends[:-1]].tolist(), ends.tolist())):
+        band, i, j = (batch.column(name)[row].as_py() for name in ("band", "i", "j"))
+        yield row, band, i < j, [*(f[low:high] for f in (nodes, labels, blocks, marks)), *(f.slice(low, high - low) for f in fields[4:])]
+
+
+def first_met(marks: np.ndarray, others: np.ndarray, i: int, band: int) -> np.ndarray:
+    """Those of ``others`` that share no band before ``band`` with member ``i``: each pair belongs to its first bucket only."""
+    same = marks[others, :BANDS * BAND_ROWS] == marks[i, :BANDS * BAND_ROWS]
+    return others[same.reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1) == band]
+
+
+def best_partners(needed: list[tuple[int, int]]):
+    """The best surviving partner of each bucket member."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [sorted((int(nodes[others[matches.argmax()]]), int(nodes[i])))
+                     for _, _, across, (nodes, labels, blocks, marks) in bucket_members(batch)
+                     for others, i, matches in surviving_pairs(marks, labels, blocks, across, needed)]
+            yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    return run
+
+
+def open_members(needed: list[tuple[int, int]]):
+    """The bucket members with a surviving partner in another cluster."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = [], []
-            lists = batch.column("members")
-            fields = lists.flatten().flatten()
-            nodes, labels, blocks = (f.to_numpy(zero_copy_only=False) for f in fields[:3])
-            marks = np.frombuffer(b"".join(fields[3].to_pylist()), np.uint8).reshape(-1, HASHES)
-            ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
-            bands = batch.column("band").to_numpy(zero_copy_only=False)
-            across = batch.column("across").to_numpy(zero_copy_only=False)
-            for low, high, band, apart in zip(np.r_[0, ends[:-1]], ends, bands, across):
-                own, found = marks[low:high], []
-                for others, i, matches in surviving_pairs(own, labels[low:high], blocks[low:high], apart, needed):
-                    if spanning:
-                        found.append((int(others[matches.argmax()]), i))
-                        continue
-                    same = own[others, :BANDS * BAND_ROWS] == own[i, :BANDS * BAND_ROWS]
-                    meet = same.reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
-                    found += [(a, i) for a in others[meet == band].tolist()]  # each pair in its first bucket only
-                for a, b in found:
-                    a, b = nodes[low + a], nodes[low + b]
-                    left.append(min(a, b))
-                    right.append(max(a, b))
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
+            rows, found, sides = [], [], []
+            for row, band, across, (nodes, labels, blocks, marks) in bucket_members(batch):
+                is_open = np.zeros(len(nodes), dtype=bool)
+                for others, i, _ in surviving_pairs(marks, labels, blocks, across, needed):
+                    others = first_met(marks, others, i, band)
+                    is_open[others] = True
+                    is_open[i] |= len(others) > 0
+                rows += [row] * int(is_open.sum())
+                found += nodes[is_open].tolist()
+                sides += blocks[is_open].tolist()
+            place = batch.select(["band", "bucket", "i", "j"]).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*place.columns, pa.array(found, pa.int64()), pa.array(sides, pa.int64())],
+                                             names=[*place.schema.names, "node", "block"])
 
     return run
 
 
-def candidates(nodes: DataFrame, spanning: bool, threshold: float, miss: float) -> DataFrame:
-    """Pairs (a, b) of nodes (node, label, signature) of different labels that may be similar enough."""
-    keys = F.expr(f"transform(sequence(0, {BANDS - 1}), i -> struct(i as band, "
+def find_links(needed: list[tuple[int, int]], percent: int):
+    """Links between clusters, found by comparing the full sets of open bucket members."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for _, band, across, (nodes, labels, blocks, marks, shingles) in bucket_members(batch):
+                labels, sets = labels.copy(), [s.values.to_numpy().view(np.uint64) for s in shingles]  # sorted as unsigned numbers
+                for others, i, _ in surviving_pairs(marks, labels, blocks, across, needed):
+                    for other in first_met(marks, others, i, band).tolist():
+                        if labels[other] != labels[i] and similar(sets[other], sets[i], percent):
+                            links.append((int(nodes[other]), int(nodes[i])))
+                            labels[labels == labels[other]] = labels[i]
+            yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    return run
+
+
+def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether the Jaccard similarity of two sorted sets reaches the threshold."""
+    small, large = sorted((one, other), key=len)
+    if 100 * len(small) < percent * len(large):
+        return False
+    both = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
+    return 100 * both >= percent * (len(one) + len(other) - both)
+
+
+def dealt_members(nodes: DataFrame, paired: bool) -> DataFrame:
+    """Nodes (node, label, signature) that share a bucket with another label, gathered in blocks.
+
+    Without ``paired`` a node meets one block of its bucket; with it, all blocks meet each other.
+    """
+    keys = F.expr(f"transform(sequence(0, {BANDS - 1}), i -> struct(cast(i as long) as band, "
                   f"xxhash64(i, substring(signature, i * {BAND_ROWS} + 1, {BAND_ROWS})) as bucket))")
     members = nodes.select("node", "label", F.explode(keys).alias("k")).select("node", "label", "k.*")
     shared = (members.groupBy("band", "bucket")
               .agg(F.count("*").alias("n"), F.min("label").alias("l"), F.max("label").alias("h"))
               .where("l < h")
-              .select("band", "bucket", F.ceil(F.col("n") / (SPANNING_BLOCK if spanning else BLOCK)).alias("blocks")))
-    open_members = members.join(shared, ["band", "bucket"]).withColumn("block", F.expr("pmod(xxhash64(node, band), blocks)"))
-    met = F.array("block") if spanning else F.expr("sequence(0, blocks - 1)")
-    dealt = (open_members.select("band", "bucket", "node", "block", F.explode(met).alias("other"))
-             .join(nodes, "node")
-             .groupBy("band", "bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-             .agg(F.collect_list(F.struct("node", "label", "block", "signature")).alias("members"))
-             .where(F.size("members") > 1)
-             .select(F.col("band").cast("long"), (F.col("i") < F.col("j")).alias("across"), "members"))
-    return dealt.mapInArrow(compare_blocks(spanning, threshold, miss), "a long, b long").distinct()
+              .select("band", "bucket", F.ceil(F.col("n") / (BLOCK if paired else SPANNING_BLOCK)).alias("blocks")))
+    placed = members.join(shared, ["band", "bucket"]).withColumn("block", F.expr("pmod(xxhash64(node, band), blocks)"))
+    met = F.expr("sequence(0, blocks - 1)") if paired else F.array("block")
+    dealt = placed.select("band", "bucket", "node", "block", F.explode(met).alias("other")).select(
+        "band", "bucket", "node", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return gather_members(dealt, nodes, "signature")
+
+
+def gather_members(dealt: DataFrame, nodes: DataFrame, *fields: str) -> DataFrame:
+    """One row per meeting of blocks, with the members' node, label, block and ``fields``."""
+    return (dealt.join(nodes, "node").groupBy("band", "bucket", "i", "j")
+            .agg(F.collect_list(F.struct("node", "label", "block", *fields)).alias("members")).where(F.size("members") > 1))
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,25 +267,26 @@ def near_duplicates(documents: DataFrame, threshold_percent: int = THRESHOLD_PER
     nodes = keep(rows.where("node is not null").groupBy("node")
                  .agg(F.min(place).alias("place"), F.first("signature").alias("signature")), "nodes")
 
+    needed = least_matches(threshold, miss_probability)
     alone = nodes.select("node", F.col("node").alias("label"), "signature")
-    near = keep(candidates(alone, True, threshold, miss_probability), "near-pairs")
+    near = keep(dealt_members(alone, paired=False).mapInArrow(best_partners(needed), "a long, b long").distinct(), "near-pairs")
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        """The shingle sets of the nodes in ``pairs``."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        found = nodes.join(wanted, "node").select("node", "place.doc_id", "place.text_key")
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """The shingle sets of the nodes in ``wanted``."""
+        found = nodes.join(wanted.distinct(), "node").select("node", "place.doc_id", "place.text_key")
         return keep(texts.join(found, texts.doc_id.eqNullSafe(found.doc_id) & (texts.text_key == found.text_key), "inner")
                     .select("node", "text").mapInArrow(shingle_sets, "node long, shingles array<long>")
                     .dropDuplicates(["node"]), "shingle-sets")
 
-    first_links = keep(confirm(near, sets_of(near), threshold_percent), "first-links")
-    clusters = connect(first_links)
+    partners = near.select(F.col("a").alias("node")).union(near.select("b"))
+    clusters = connect(keep(confirm(near, sets_of(partners), threshold_percent), "first-links"))
 
     # All nodes take part: one without a partner so far may have met only a part of its buckets.
     labelled = keep(nodes.join(clusters, "node", "left").select("node", F.coalesce("cluster", "node").alias("label"), "signature"), "labelled-nodes")
-    open_pairs = keep(candidates(labelled, False, threshold, miss_probability), "open-pairs")
-    more = confirm(open_pairs, sets_of(open_pairs), threshold_percent)
+    still_open = keep(dealt_members(labelled, paired=True).mapInArrow(open_members(needed), f"{MEET}, node long, block long"), "open-members")
+    with_sets = labelled.join(sets_of(still_open.select("node")), "node")
+    more = keep(gather_members(still_open, with_sets, "signature", "shingles").mapInArrow(find_links(needed, threshold_percent), "a long, b long"), "links-between-clusters")
     groups = connect(clusters.select(F.col("node").alias("a"), F.col("cluster").alias("b")).union(more))
 
     placed = nodes.join(groups, "node", "left").select("node", F.coalesce("cluster", "node").alias("cluster"), "place")

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetflow.llm.files import read_file, task_file, write_file
 from fleetflow.llm.shared import keep
@@ -31,6 +33,9 @@ from fleetflow.session import new_work_dir
 SEGMENT_BYTES = 1 << 15
 ARCHIVE_BYTES = 1 << 25
 CHUNK_BYTES = 1 << 13
+SLICE_BYTES = 1 << 13
+BATCH_BYTES = 1 << 24    # payloads in one batch of rows
+ARCHIVES_PER_TASK = 4
 
 RECORD_FIELDS = ("page_id long, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary")
 
@@ -122,12 +127,17 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def read_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of an archive."""
-    while content:
-        member = zlib.decompressobj(31)
-        data = member.decompress(content)
-        content = memoryview(member.unused_data)
-        head, _, rest = data.partition(b"\r\n\r\n")
+    """Headers and block of each record of an archive, unpacked a slice at a time."""
+    view, at = memoryview(content), 0
+    while at < len(view):
+        member, parts = zlib.decompressobj(31), []
+        while not member.eof:
+            if at >= len(view):
+                raise ValueError("the archive ends inside a record")
+            part = view[at:at + SLICE_BYTES]
+            parts.append(member.decompress(part))
+            at += len(part) - len(member.unused_data)
+        head, _, rest = b"".join(parts).partition(b"\r\n\r\n")
         headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         yield headers, rest[:int(headers["Content-Length"])]
 
@@ -159,44 +169,48 @@ def join_segments(segments: list[dict]) -> tuple[dict[str, str], bytes]:
     return dict(line.split(": ", 1) for line in segments[0]["headers"].split("\r\n")), block
 
 
-def record_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary())
-    names = [field.split()[0] for field in RECORD_FIELDS.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)], names=names)
+def in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows as batches of bounded size."""
+    part, size = [], 0
+    for row in rows:
+        part.append(row)
+        size += sum(len(value) for value in row if isinstance(value, bytes)) + 100
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*part), schema)], schema=schema)
+            part, size = [], 0
+    if part:
+        yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*part), schema)], schema=schema)
 
 
 def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     """The records of ``archives`` (path): page_id, record_type, refers_to, payload_digest, payload_bytes, payload.
 
     A revisit has the digest and length of the payload it refers to, and none of its own.
-    Missing segments, wrong total lengths and wrong digests stop the read.
+    Missing segments, wrong total lengths and wrong digests stop the read.  Each archive
+    is read once, by one of many tasks.
     """
-    spread = archives.repartition("path")
+    spark = archives.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, -(-archives.count() // ARCHIVES_PER_TASK))
+    fields = f"{RECORD_FIELDS}, origin string, number long, total long, headers string, block binary"
+    either, whole_only = (to_arrow_schema(T.StructType.fromDDL(ddl)) for ddl in (fields, RECORD_FIELDS))
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                yield record_batch([decode(headers, block, with_payload) for headers, block in read_records(read_file(path))
-                                    if "WARC-Segment-Number" not in headers])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path in batch.column("path").to_pylist():
-                found = [(h.get("WARC-Segment-Origin-ID", h["WARC-Record-ID"]), int(h["WARC-Segment-Number"]),
-                          int(h.get("WARC-Segment-Total-Length", 0)), "\r\n".join(f"{k}: {v}" for k, v in h.items()), block)
-                         for h, block in read_records(read_file(path)) if "WARC-Segment-Number" in h]
-                columns = list(zip(*found)) or [()] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(columns[k], kind) for k, kind in enumerate(
-                    (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()))], names=["origin", "number", "total", "headers", "block"])
+                yield from in_batches((
+                    (*[None] * 6, h.get("WARC-Segment-Origin-ID", h["WARC-Record-ID"]), int(h["WARC-Segment-Number"]),
+                     int(h.get("WARC-Segment-Total-Length", 0)), "\r\n".join(f"{k}: {v}" for k, v in h.items()), block)
+                    if "WARC-Segment-Number" in h else (*decode(h, block, with_payload), *[None] * 5)
+                    for h, block in read_records(read_file(path))), either)
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for segments in batch.column("segments"):
-                yield record_batch([decode(*join_segments(segments.as_py()), with_payload)])
+        yield from in_batches((decode(*join_segments(segments.as_py()), with_payload) for batch in batches for segments in batch.column("segments")),
+                              whole_only)
 
-    segments = (spread.mapInArrow(cut, "origin string, number long, total long, headers string, block binary")
-                .groupBy("origin").agg(F.collect_list(F.struct("number", "total", "headers", "block")).alias("segments")))
-    return spread.mapInArrow(whole, RECORD_FIELDS).union(segments.select("segments").mapInArrow(joined, RECORD_FIELDS))
+    found = keep(archives.repartition(tasks).mapInArrow(read, fields), "archive-records")
+    segments = found.where("origin IS NOT NULL").groupBy("origin").agg(F.collect_list(F.struct("number", "total", "headers", "block")).alias("segments"))
+    whole = found.where("origin IS NULL").select(*(field.split()[0] for field in RECORD_FIELDS.split(", ")))
+    return whole.union(segments.select("segments").mapInArrow(joined, RECORD_FIELDS))
 
 
 def archive_folder(pages: DataFrame) -> str:

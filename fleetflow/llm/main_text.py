@@ -22,7 +22,7 @@ from fleetflow.llm.shared import over_texts
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|math|iframe|object|textarea|select|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"']|[\"'])*+)(?:>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 
 INLINE = set("a abbr acronym b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -31,23 +31,39 @@ ASIDE = set("nav header footer aside form button dialog menu head".split())
 ARTICLE = {"article", "main"}
 PAGE = {"html", "body", "main", "article"}     # their names describe the layout
 LISTS = {"aside", "nav", "footer", "dialog", "menu"}  # articles in these are not the page's own
-LIST_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|related|recommended|comments?|replies|disqus)(?:$|[\s_-])", re.I)
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|cookies?|consent|notice|"
-    r"popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|comments?|replies|disqus|widget|toolbar|complementary|contentinfo)(?:$|[\s_-])", re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}  # their ids name what they are about
+
+# Parts of class names, ids and roles: of lists of other pages or comments, of other elements around an article, and of
+# elements in general.  A name counts if all of its parts are among them, so ``related-posts`` does and ``related-work`` doesn't.
+LIST_PARTS = r"ads?|advert\w*|sponsor\w*|promo\w*|related|recommended|comments?|replies|disqus"
+ASIDE_PARTS = (r"banner|sidebar|side|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|cookies?|consent|notice|popup|modal|newsletter|"
+               r"subscribe|signup|login|search|share|sharing|social|widget|toolbar|complementary|contentinfo")
+PLAIN_PARTS = (r"site|page|main|global|primary|secondary|top|bottom|left|right|inner|outer|wrap|wrapper|container|box|bar|area|block|section|column|col|"
+               r"row|list|item|items|link|links|button|buttons|icons?|form|post|posts|article|articles|stories|content|text|panel|slot|unit|\d+")
+
+
+def whole_names(parts: str) -> re.Pattern:
+    plain = f"(?:{ASIDE_PARTS}|{LIST_PARTS}|{PLAIN_PARTS})"
+    return re.compile(rf"(?:^|\s)(?:{plain}[_-]+)*(?:{parts})\d*(?:[_-]+{plain})*(?:$|\s)", re.I)
+
+
+LIST_NAMES, ASIDE_NAMES = whole_names(LIST_PARTS), whole_names(f"{ASIDE_PARTS}|{LIST_PARTS}")
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Labelled blocks: words, link density, words and link density of the block before, the same of
 # the block after, whether it is in an article, whether it is in an aside element, and whether it is text.
 LABELLED = np.array([
     (6, 0.0, 0, 0.0, 80, 0.0, 1, 0, 1), (80, 0.0, 6, 0.0, 60, 0.1, 1, 0, 1), (1, 0.0, 45, 0.0, 70, 0.0, 1, 0, 1),
     (120, 0.05, 90, 0.0, 3, 0.0, 1, 0, 1), (4, 1.0, 50, 0.0, 60, 0.0, 1, 0, 1), (2, 0.0, 2, 0.0, 2, 0.0, 1, 0, 1),
+    (5, 1.0, 6, 1.0, 4, 1.0, 1, 0, 1), (3, 1.0, 70, 0.0, 5, 1.0, 1, 0, 1), (9, 1.0, 4, 1.0, 40, 0.0, 1, 0, 1),
     (40, 0.0, 5, 0.0, 35, 0.0, 0, 0, 1), (90, 0.1, 40, 0.0, 70, 0.0, 0, 0, 1), (25, 0.0, 60, 0.0, 4, 1.0, 0, 0, 1),
     (7, 0.0, 2, 1.0, 55, 0.0, 0, 0, 1), (14, 0.0, 70, 0.0, 80, 0.0, 0, 0, 1), (30, 0.2, 20, 0.0, 25, 0.0, 0, 0, 1),
+    (6, 1.0, 5, 0.0, 60, 0.1, 0, 0, 1), (15, 0.9, 80, 0.0, 4, 0.0, 0, 0, 1), (3, 1.0, 2, 0.1, 2, 0.0, 0, 0, 1),
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0), (2, 1.0, 1, 1.0, 2, 1.0, 0, 1, 0), (30, 0.0, 2, 1.0, 50, 0.0, 0, 1, 0),
     (12, 0.0, 70, 0.0, 0, 0.0, 0, 1, 0), (45, 0.0, 60, 0.0, 40, 0.0, 0, 1, 0), (8, 0.3, 90, 0.0, 0, 0.0, 1, 1, 0),
     (60, 0.0, 10, 0.0, 55, 0.0, 1, 1, 0), (3, 0.0, 80, 0.0, 60, 0.0, 1, 1, 0), (5, 1.0, 6, 1.0, 4, 1.0, 0, 0, 0),
     (12, 0.9, 8, 0.9, 15, 0.8, 0, 0, 0), (3, 0.8, 1, 1.0, 60, 0.0, 0, 0, 0), (40, 0.9, 3, 1.0, 5, 1.0, 0, 0, 0),
+    (4, 1.0, 70, 0.0, 6, 1.0, 0, 0, 0), (9, 1.0, 3, 0.0, 30, 0.9, 0, 0, 0), (2, 1.0, 40, 0.9, 2, 0.0, 0, 0, 0),
 ])
 
 Tree = tuple[int, float, "Tree", "Tree"] | float
@@ -80,12 +96,13 @@ def is_text(tree: Tree, block: tuple[float, ...]) -> bool:
     return tree >= 0.5
 
 
-def named(names: re.Pattern, attributes: str) -> bool:
-    return "=" in attributes and any(names.search("".join(m)) for m in NAMES.findall(attributes))
+def named(names: re.Pattern, tag: str, attributes: str) -> bool:
+    return "=" in attributes and any(names.search("".join(value)) for name, *value in NAMES.findall(attributes)
+                                     if not (tag in HEADINGS and name.lower() == "id"))
 
 
 def in_aside(tag: str, attributes: str) -> bool:
-    return tag in ASIDE or tag not in PAGE and named(ASIDE_NAMES, attributes)
+    return tag in ASIDE or tag not in PAGE and named(ASIDE_NAMES, tag, attributes)
 
 
 def blocks(page: str) -> list[tuple[str, float, bool, bool]]:
@@ -147,7 +164,7 @@ def blocks(page: str) -> list[tuple[str, float, bool, bool]]:
                     layout.add(around)
                     around = asides[around][0]
             if in_aside(tag, m["attributes"]):
-                asides.append((aside, tag in LISTS or named(LIST_NAMES, m["attributes"])))
+                asides.append((aside, tag in LISTS or named(LIST_NAMES, tag, m["attributes"])))
                 aside = len(asides) - 1
     add(page[at:])
     close()

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -276,3 +277,52 @@ def test_layout_names_around_an_article_do_not_hide_it():
         assert main_text.main_text(page, tree) == f"Ferry\n\n{words}"
     assert main_text.main_text(f'<div class="side"><p>{words}</p>{story}</div>', tree) == f"{words}\n\nFerry\n\n{words}"
     assert main_text.main_text(f'{story}<section id="comments"><article class="comment"><p>{words}</p></article></section>', tree) == f"Ferry\n\n{words}"
+
+
+def test_pairs_just_below_the_threshold_leave_no_rows(spark, monkeypatch):
+    """Documents that are all a little too different are compared where they meet; what is written grows with their number."""
+    base, rows = prose(8, 100).split(), []
+    for k in range(120):
+        own = list(base)
+        own[50:54] = [f"w{k}x{j}" for j in range(4)]
+        rows.append((k, " ".join(own)))   # 88 of 104 shingles in common: 84.6 %
+    written, kept = {}, near_duplicates.keep
+
+    def count(frame, label):
+        written[label] = (out := kept(frame, label)).count()
+        return out
+
+    monkeypatch.setattr(near_duplicates, "keep", count)
+    groups = near_duplicates.near_duplicates(documents(spark, rows)).select("component_id").distinct().count()
+    assert groups == 120
+    assert written["links-between-clusters"] == 0 and written["open-members"] <= 120 * near_duplicates.BANDS
+
+
+def test_large_archives_are_read_in_linear_time():
+    """32 MB of small records; copying the rest of the archive at each record would take many minutes."""
+    one = b"".join(warc.page_records(1, "http://a", random.Random(1).randbytes(3000), None, 0))
+    content = one * (32_000_000 // len(one))
+    began = time.process_time()
+    assert sum(1 for _ in warc.read_records(content)) == 32_000_000 // len(one)
+    assert time.process_time() - began < 30
+    with pytest.raises(ValueError):
+        list(warc.read_records(content[:-5]))
+
+
+def test_main_text_keeps_sections_links_and_text_after_stray_quotes():
+    tree = main_text.grow(main_text.LABELLED)
+    words = "Plain words of a paragraph that is long enough to be read as text."
+    for kept in (f'<section id="side-effects"><h2>Effects</h2><p>{words}</p></section>', f'<section id="related-work"><h2 id="search">Effects</h2><p>{words}</p></section>',
+                 f'<p class="a"">Effects</p><p>{words}</p>', f'<p><a href="x">Effects</a></p><p>{words}</p>', f'<div class="side-effects">Effects</div><p>{words}</p>'):
+        for page in (f"<body><article><p>First.</p>{kept}</article></body>", f"<body><div><p>First words.</p>{kept}</div></body>"):
+            text = main_text.main_text(page, tree)
+            assert "Effects" in text and words in text, page
+    for dropped in ("related-posts", "site-header", "nav", "comment-list comments", "ad-slot-2"):
+        assert main_text.main_text(f'<article><p>{words}</p></article><div class="{dropped}">Other</div>', tree) == words, dropped
+    used = []
+    nodes = [tree]
+    while nodes:
+        if isinstance(node := nodes.pop(), tuple):
+            used.append(node[0])
+            nodes += node[2:]
+    assert {3, 5} <= set(used)   # the link densities of both neighbours

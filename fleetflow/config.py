@@ -18,6 +18,10 @@ CHARGE_CODES = ("BMS_SOC", "GB_VEH_SOC")
 MILEAGE_CODES = ("BUS_TOTAL_MILEAGE", "GB_VEH_TOTAL_MILEAGE")
 TRACKED_CODES = CHARGE_CODES + MILEAGE_CODES
 
+# What the gauges can show; higher and negative values are faults.
+HIGHEST_CHARGE = 100.0
+HIGHEST_MILEAGE = 999_999.9
+
 ONLINE = 1
 OFFLINE = 2
 

@@ -45,12 +45,21 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def parse_whole(text: Column, schema: T.DataType) -> Column:
     """The one JSON value that makes up ``text``, or null.
 
-    The parser stops at the end of the first value.  Inside a list that ends
-    with a null of its own, anything before or after the value shows as a
-    wrong number of elements or a syntax error.
+    ``schema`` is that of objects with a ``vehicleId``, or of lists of them.  The parser
+    stops at the end of the first value.  Inside a list that ends with an object of its
+    own, anything before or after the value shows as a wrong number of elements or a
+    syntax error.  That object holds a hash of ``text``, so no text can end the list itself.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), STRICT)
-    return bind(listed, lambda v: F.when((F.size(v) == 2) & F.get(v, 1).isNull(), F.get(v, 0)))
+    mark = F.hex(F.xxhash64(text))
+    in_list = isinstance(schema, T.ArrayType)
+    end = F.concat(F.lit(',[{"vehicleId":"' if in_list else ',{"vehicleId":"'), mark, F.lit('"}]]' if in_list else '"}]'))
+    listed = F.from_json(F.concat(F.lit("["), text, end), T.ArrayType(schema), STRICT)
+
+    def whole(values: Column) -> Column:
+        last = F.get(F.get(values, 1), 0) if in_list else F.get(values, 1)
+        return F.when((F.size(values) == 2) & (last["vehicleId"] == mark), F.get(values, 0))
+
+    return bind(listed, whole)
 
 
 def parse_payload(payload: Column) -> Column:

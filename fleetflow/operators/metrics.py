@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.config import (
-    CHARGE_CODES, DEFAULT_CHUNK_OFFSETS, HOUR_MS, MILEAGE_CODES, MINUTE_MS, TRACKED_CODES,
+    CHARGE_CODES, DEFAULT_CHUNK_OFFSETS, HIGHEST_CHARGE, HIGHEST_MILEAGE, HOUR_MS, MILEAGE_CODES, MINUTE_MS, TRACKED_CODES,
 )
 from fleetflow.functions.timefn import epoch_ms, floor_ms, utc_day
 from fleetflow.operators.frames import (
@@ -141,10 +141,10 @@ def daily_distance(frames: DataFrame, codes: Sequence[str] = MILEAGE_CODES) -> D
 
     An odometer only counts up, so these are the day's first and last reading
     in whatever order records arrive.  Readings that no odometer shows (zero,
-    negative, NaN, infinite) are left out.  ``min`` and ``max`` are combined
+    negative, above ``HIGHEST_MILEAGE``, NaN) are left out.  ``min`` and ``max`` are combined
     map-side and ignore copies, so no de-duplication shuffle is needed.
     """
-    rows = tracked_readings(decode(frames), codes).where((F.col("value") > 0) & (F.col("value") < float("inf")))
+    rows = tracked_readings(decode(frames), codes).where((F.col("value") > 0) & (F.col("value") <= HIGHEST_MILEAGE))
     return (rows.groupBy(*SERIES, utc_day(F.col("record_ts")).alias("day"))
             .agg(F.min("value").alias("first_value"), F.max("value").alias("last_value"))
             .withColumn("distance", F.col("last_value") - F.col("first_value")))
@@ -153,6 +153,7 @@ def daily_distance(frames: DataFrame, codes: Sequence[str] = MILEAGE_CODES) -> D
 def charge_sessions(frames: DataFrame, codes: Sequence[str] = CHARGE_CODES, bucket_us: int = HOUR_US) -> DataFrame:
     """Charging sessions: runs of rising state of charge per vehicle and charge code.
 
+    Values that are no state of charge (below 0 or above ``HIGHEST_CHARGE``) are passed over.
     Readings of one vehicle and code are taken in order of record time (ties:
     arrival), so late records and several partitions don't break a session; a
     reading *rises* when its value exceeds the previous one.  A session is a run
@@ -164,7 +165,8 @@ def charge_sessions(frames: DataFrame, codes: Sequence[str] = CHARGE_CODES, buck
     ``min_by`` / ``max_by``, combined map-side.
     """
     ties = [*TIME_TIES, "pos"]
-    rows = in_time_order(tracked_readings(decode(frames), codes).select(*READING_KEY, *SERIES, "value", "record_ts"))
+    charges = tracked_readings(decode(frames), codes).where(F.col("value").between(0.0, HIGHEST_CHARGE))
+    rows = in_time_order(charges.select(*READING_KEY, *SERIES, "value", "record_ts"))
     n = neighbor_in_order(rows, SERIES, ["value"], tiebreak=ties, chunk_offsets=bucket_us, drop_copies=True)
     rising = F.col("neighbor").isNotNull() & (F.col("value") > F.col("neighbor.value"))
     flagged = n.select(*rows.columns, rising.alias("rising"),
@@ -288,14 +290,14 @@ DAILY_DISTANCE_SQL = _with("""
 SELECT vehicle_id, metric_code, (record_ts AT TIME ZONE 'UTC')::DATE AS day,
        min(value) AS first_value, max(value) AS last_value, max(value) - min(value) AS distance
 FROM tracked
-WHERE metric_code IN ('BUS_TOTAL_MILEAGE', 'GB_VEH_TOTAL_MILEAGE') AND value > 0 AND value < 'Infinity'::DOUBLE
+WHERE metric_code IN ('BUS_TOTAL_MILEAGE', 'GB_VEH_TOTAL_MILEAGE') AND value > 0 AND value <= 999999.9
 GROUP BY ALL
 """)
 
 CHARGE_SESSIONS_SQL = _with(""",
 ordered AS (
     SELECT *, lag(value) OVER w AS prev FROM tracked
-    WHERE metric_code IN ('BMS_SOC', 'GB_VEH_SOC') AND record_ts IS NOT NULL
+    WHERE metric_code IN ('BMS_SOC', 'GB_VEH_SOC') AND record_ts IS NOT NULL AND value BETWEEN 0 AND 100
     WINDOW w AS (PARTITION BY vehicle_id, metric_code ORDER BY record_ts, src_partition, src_offset, pos)
 ),
 flagged AS (

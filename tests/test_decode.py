@@ -86,3 +86,11 @@ def test_reader_spreads_a_dump_on_request(spark, data_root):
     path = f"{data_root}/sf0.001/telemetry_frames.parquet"
     assert read_frames_raw(spark, path, pieces=5).rdd.getNumPartitions() == 5
     assert "Exchange" not in read_frames_raw(spark, path)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_text_after_the_payload_makes_it_undecodable(spark):
+    """Payloads made up to look like the parser's own surroundings."""
+    good = b'[{"vehicleId":"A","metricCode":"BMS_SOC","value":1.0}]'
+    raws = [good, good + b",null]x", good + b",null", good + b',[{"vehicleId":"0"}]]x', good + b"]", good + b" "]
+    frames = frames_df(spark, [frame(i, None, raw=raw) for i, raw in enumerate(raws)])
+    assert sorted(r.src_offset for r in fr.decode_frames(frames).collect()) == [0, 5]

@@ -464,7 +464,10 @@ def fleet_online_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return re.trip_report(_frames(spark, tables_dir))
+    """Trips of all vehicles; payloads are parsed once, into a table that the report then reads."""
+    rows, path = re.trip_rows(_frames(spark, tables_dir)), new_work_dir(spark, "trip-rows")
+    rows.write.parquet(path)
+    return re.trip_report(spark.read.schema(rows.schema).parquet(path))
 
 
 def weak_battery_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

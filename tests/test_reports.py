@@ -39,7 +39,7 @@ def test_trips_hold_their_readings_at_both_ends(spark, stretch_us):
             frame(4, [state("A", OFF), reading("A", "BMS_SOC", 70.0), reading("A", "GB_VEH_TOTAL_MILEAGE", 112.5)], record_ms=9000),
             frame(5, [reading("A", "BMS_SOC", 5.0)], record_ms=10_000),
             frame(6, [state("A", ON)], record_ms=20_000)]
-    trips = re.trip_report(frames_df(spark, rows + rows[:3]), stretch_us).collect()
+    trips = re.trip_report(re.trip_rows(frames_df(spark, rows + rows[:3])), stretch_us).collect()
     got = sorted((r.src_offset, r.vehicle_id, seconds(r.start_ts), seconds(r.end_ts), r.distance, r.soc_start, r.soc_end) for r in trips)
     assert got == [(1, "A", 1, 9, 12.5, 80.0, 70.0), (6, "A", 20, None, None, None, None)]
 

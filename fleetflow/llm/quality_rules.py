@@ -119,9 +119,10 @@ def order_rules(sample: pa.Array, rules: dict[str, Rule]) -> list[str]:
 def apply_rules(documents: DataFrame, carry: list[str], rules: dict[str, Rule] | None = None, counts: bool = False) -> DataFrame:
     """Run the cascade over every text.
 
-    Returns ``row`` (struct of the carried columns) and failed, the name of the rule that
-    rejected the text or null.  With ``counts`` also n_words, word_chars, n_symbols,
-    n_dup_lines and n_repeat_words of every text.  A null text is empty.
+    Returns ``row`` (struct of the carried columns) and failed, the first of ``rules`` that the
+    text breaks or null: rejected texts are looked at again in the given order, so that the
+    name doesn't depend on measured times.  With ``counts`` also n_words, word_chars,
+    n_symbols, n_dup_lines and n_repeat_words of every text.  A null text is empty.
     """
     rules = rules or RULES
     texts = documents.select("text").where("text is not null")
@@ -133,9 +134,12 @@ def apply_rules(documents: DataFrame, carry: list[str], rules: dict[str, Rule] |
     def run(column: pa.Array) -> list[pa.Array]:
         failed, alive = np.full(len(column), None, object), np.arange(len(column))
         for name in order:
-            rejected = rules[name](column.take(pa.array(alive)))
-            failed[alive[rejected]] = name
-            alive = alive[~rejected]
+            alive = alive[~rules[name](column.take(pa.array(alive)))]
+        unnamed = np.setdiff1d(np.arange(len(column)), alive)
+        for name, rule in rules.items():
+            broken = rule(column.take(pa.array(unnamed)))
+            failed[unnamed[broken]] = name
+            unnamed = unnamed[~broken]
         out = [pa.array(failed, pa.string())]
         if counts:
             per_word = [(w.counts, line_counts(w)[1], repeated_words(w)) for w in read_words(column, SPACED, lower=False)]

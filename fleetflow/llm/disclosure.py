@@ -129,7 +129,7 @@ def terms_of(text: Column) -> Column:
 
 
 def disclosing_terms(scanned: DataFrame) -> DataFrame:
-    """Terms to mark: per place (identity of a text), an array ``terms`` of spans like those of :func:`scan`."""
+    """Terms to mark: per place (identity of a text) that has some, an array ``held`` of them."""
     texts = scanned.select("place", "spans", F.coalesce("row.text", F.lit("")).alias("text")).withColumn("plain", blank(F.col("text"), F.col("spans")))
     entity = F.when(F.col("s.kind") == "email", F.lower("s.value")).otherwise(digits(F.col("s.value")))
     from_ = F.greatest(F.col("s.start") - PASSAGE, F.lit(0))
@@ -151,12 +151,9 @@ def disclosing_terms(scanned: DataFrame) -> DataFrame:
     disclosed = keep(together.join(of_term, "term").join(of_entity, "entity")
                      .where((F.col("both") >= LEAST_SHARE * F.col("n_term")) & (bits >= LEAST_BITS)).select("term").distinct(), "disclosing-terms")
 
-    held = (texts.select("place", F.explode(terms_of(F.col("plain"))).alias("term")).join(disclosed, "term")
-            .groupBy("place").agg(F.collect_set("term").alias("held")))
-    places = find_all(F.col("plain"), TERM, lambda value: F.array_contains("held", F.lower(value)))
-    spans = F.transform(places, lambda s: F.struct(s["start"].alias("start"), F.lit(len(PATTERNS)).alias("order"), s["end"].alias("end"),
-                                                   F.lit("term").alias("kind"), F.lower(s["value"]).alias("value")))
-    return texts.join(held, "place").dropDuplicates(["place"]).select("place", spans.alias("terms"))
+    held = texts.select("place", F.explode(terms_of(F.col("plain"))).alias("term")).join(disclosed, "term").groupBy("place")
+    # As a table its size is known, so that joining a small one leaves the texts where they are.
+    return keep(held.agg(F.collect_set("term").alias("held")), "held-terms")
 
 
 def find_personal_data(documents: DataFrame, carry: list[str]) -> DataFrame:
@@ -166,10 +163,15 @@ def find_personal_data(documents: DataFrame, carry: list[str]) -> DataFrame:
     end, kind, value), sorted; spans has the disclosing terms too.  A null text is empty.
     """
     found = keep(scan(documents, carry), "personal-data")
-    terms = disclosing_terms(found)
-    spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "terms")))
+    text = F.coalesce("row.text", F.lit(""))
+    marked = (found.join(disclosing_terms(found), "place", "left")
+              .withColumn("plain", F.when(F.col("held").isNotNull(), blank(text, F.col("spans")))))
+    places = find_all(F.col("plain"), TERM, lambda value: F.array_contains("held", F.lower(value)))
+    terms = F.transform(places, lambda s: F.struct(s["start"].alias("start"), F.lit(len(PATTERNS)).alias("order"), s["end"].alias("end"),
+                                                   F.lit("term").alias("kind"), F.lower(s["value"]).alias("value")))
     row = F.struct(*(F.col("row")[c].alias(c) for c in carry))
-    return found.join(terms, "place", "left").select(row.alias("row"), F.col("spans").alias("entities"), spans.alias("spans"))
+    return marked.select(row.alias("row"), F.col("spans").alias("entities"),
+                         F.when(F.col("held").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", terms))).alias("spans"))
 
 
 def mask(text: Column, spans: Column) -> Column:

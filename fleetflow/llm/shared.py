@@ -21,7 +21,7 @@ def keep(frame: DataFrame, label: str) -> DataFrame:
     tasks it ran, and the rows are computed once.
     """
     path = new_work_dir(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -84,8 +84,12 @@ def discounts(times: dict[int, int]) -> np.ndarray:
     return np.array([0, *np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0.05, 0.05, 0.05], [1, 1.95, 2.95])])
 
 
-def sorted_arrays(frame: DataFrame, values: tuple[str, ...], folder: str) -> list[tuple[int, str]]:
-    """Write ``key`` and the ``values`` as arrays sorted by key; returns each file's smallest key and path."""
+#: Smallest key of a set of array files, their path, and the type of each array.
+ArrayFiles = tuple[int, str, list[str]]
+
+
+def sorted_arrays(frame: DataFrame, values: tuple[str, ...], folder: str) -> list[ArrayFiles]:
+    """Write ``key`` and the ``values`` (none negative) as arrays sorted by key, each value in as few bytes as its file needs."""
     fields = np.dtype([("key", np.int64), *((v, np.int64) for v in values)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,9 +98,11 @@ def sorted_arrays(frame: DataFrame, values: tuple[str, ...], folder: str) -> lis
         def store() -> pa.RecordBatch:
             rows = np.concatenate(parts)
             path = task_file(folder, number, "")
-            for name in fields.names:
-                write_file(f"{path}.{name}", [np.ascontiguousarray(rows[name]).tobytes()])
-            return pa.RecordBatch.from_pydict({"first": pa.array([rows["key"][0]], pa.int64()), "path": pa.array([path], pa.string())})
+            types = ["int64", *(np.min_scalar_type(rows[v].max()).name for v in values)]
+            for name, kind in zip(fields.names, types):
+                write_file(f"{path}.{name}", [rows[name].astype(kind).tobytes()])
+            return pa.RecordBatch.from_pydict({"first": pa.array([rows["key"][0]], pa.int64()), "path": pa.array([path], pa.string()),
+                                               "types": pa.array([types], pa.list_(pa.string()))})
 
         for batch in batches:
             if batch.num_rows:
@@ -112,15 +118,15 @@ def sorted_arrays(frame: DataFrame, values: tuple[str, ...], folder: str) -> lis
             yield store()
 
     ordered = frame.select("key", *values).repartitionByRange("key").sortWithinPartitions("key")
-    return sorted((r["first"], r.path) for r in ordered.mapInArrow(run, "first long, path string").collect())  # one row per file
+    return sorted(tuple(r) for r in ordered.mapInArrow(run, "first long, path string, types array<string>").collect())  # one row per file
 
 
 class SortedArrays:
     """Look-up in the files of :func:`sorted_arrays`."""
 
-    def __init__(self, files: list[tuple[int, str]], values: tuple[str, ...]):
-        self.firsts = np.array([first for first, _ in files], np.int64)
-        self.parts = [{name: map_file(f"{path}.{name}", np.int64) for name in ("key", *values)} for _, path in files]
+    def __init__(self, files: list[ArrayFiles], values: tuple[str, ...]):
+        self.firsts = np.array([first for first, *_ in files], np.int64)
+        self.parts = [{name: map_file(f"{path}.{name}", np.dtype(kind)) for name, kind in zip(("key", *values), types)} for _, path, types in files]
         self.values = values
 
     def find(self, keys: np.ndarray) -> np.ndarray:
@@ -138,8 +144,8 @@ class SortedArrays:
 
 @dataclass
 class Model:
-    words: list[tuple[int, str]]
-    pairs: list[tuple[int, str]]
+    words: list[ArrayFiles]
+    pairs: list[ArrayFiles]
     tokens: int                 # in all training texts
     vocabulary: int
     kinds: int                  # different pairs

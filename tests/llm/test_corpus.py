@@ -1,11 +1,12 @@
 """Corpus operators against brute force, round trips and held-out accuracy, on texts made up for the tests."""
 
+import math
 import os
 import random
 import re
 import time
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -192,18 +193,45 @@ def test_missing_segments_are_noticed():
             warc.join_segments([p for k, p in enumerate(parts) if k != lost])
 
 
-def test_language_model_adds_up_to_one(spark):
+def plain_language_model(texts):
+    """The same model with dictionaries; returns p(word | word before) and the vocabulary."""
+    pairs = Counter(pair for t in texts for pair in zip(["<s>", *t.split()], [*t.split(), "</s>"]))
+    context, before = Counter(), Counter()
+    for (v, w), n in pairs.items():
+        context[v] += n
+        before[w] += 1
+
+    def discounts(counts):
+        n1, n2, n3, n4 = (sum(n == k for n in counts) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        assert n1 and n2 and n3
+        return [0, *(min(max(d, 0.05), top) for d, top in ((1 - 2 * y * n2 / n1, 1), (2 - 3 * y * n3 / n2, 1.95), (3 - 4 * y * n4 / n3, 2.95)))]
+
+    high, low = discounts(pairs.values()), discounts(before.values())
+    left = sum(low[min(n, 3)] for n in before.values()) / len(pairs)
+
+    def p(w, v):
+        lower = max(before[w] - low[min(before[w], 3)], 0) / len(pairs) + left / (len(before) + 1)
+        if not context[v]:
+            return lower
+        rest = sum(high[min(n, 3)] for (a, _), n in pairs.items() if a == v) / context[v]
+        return max(pairs[v, w] - high[min(pairs[v, w], 3)], 0) / context[v] + rest * lower
+    return p, [*before]
+
+
+def test_language_model_equals_plain_one_and_adds_up_to_one(spark):
     rng = random.Random(4)
-    rows = [(k, " ".join(rng.choices("a b c d e f g".split(), [9, 5, 4, 3, 2, 1, 1], k=rng.randint(3, 30)))) for k in range(200)] + [(900 + k, f"a x{k} b y{k % 9}") for k in range(40)]
-    model = language_model.train(documents(spark, rows))
-    words = sorted({w for _, t in rows for w in t.split()})
-    texts = [(k, f"a {w}") for k, w in enumerate([*words, "unseen"])] + [(10 ** 6, "a")]
-    found = {r.row.doc_id: r.score for r in language_model.score_texts(documents(spark, texts), ["doc_id"], model).collect()}
-    ends = {r.row.doc_id: r.score for r in language_model.score_texts(documents(spark, [(k, w) for k, w in enumerate([*words, "unseen"])]), ["doc_id"], model).collect()}
-    assert model.vocabulary == len(words) + 1
-    starts = sum(10 ** s for s in ends.values())
-    assert 0 < starts < 1 and all(s <= 0 for s in found.values())
-    assert found[words.index("b")] > found[len(words)]
+    texts = [" ".join(rng.choices("a b c d e f g".split(), [9, 5, 4, 3, 2, 1, 1], k=rng.randint(3, 30))) for _ in range(60)] + [
+        f"a x{k} b y{k % 9} z{k // 2} u{k // 5}" for k in range(40)]
+    p, vocabulary = plain_language_model(texts)
+    for v in ("<s>", "a", "x3", "unseen"):
+        assert sum(p(w, v) for w in [*vocabulary, "unseen"]) == pytest.approx(1)
+    model = language_model.train(documents(spark, list(enumerate(texts))))
+    assert model.vocabulary == len(vocabulary)
+    scored = [*texts, "", "unseen", "unseen a", "g x3 unseen y1 b", "a " * 500]
+    found = {r.row.doc_id: r.score for r in language_model.score_texts(documents(spark, list(enumerate(scored))), ["doc_id"], model).collect()}
+    for k, t in enumerate(scored):
+        assert found[k] == pytest.approx(sum(math.log10(p(w, v)) for v, w in zip(["<s>", *t.split()], [*t.split(), "</s>"])))
 
 
 def test_pairs_seen_once_score_above_unseen_pairs(spark):

@@ -107,6 +107,12 @@ def status_message(vehicle_id: Column, status: Column, reading_ms: Column) -> Co
                               reading_ms.alias("timestamp")), {"ignoreNullFields": "false"})
 
 
+def readings_message(readings: Column) -> Column:
+    """An array of decoded readings as a payload that :func:`parse_payload` reads back."""
+    fields = {"vehicleId": "vehicle_id", "metricCode": "metric_code", "value": "value", "timestamp": "reading_ms"}
+    return F.to_json(F.transform(readings, lambda r: F.struct(*(r[c].alias(name) for name, c in fields.items()))), {"ignoreNullFields": "false"})
+
+
 def long_to_be_bytes(value: Column) -> Column:
     """A bigint as 8 bytes, big-endian two's complement."""
     return F.unhex(F.lpad(F.hex(value), 16, "0"))

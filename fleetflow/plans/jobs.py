@@ -29,7 +29,7 @@ from fleetflow.operators.metrics import TRACKED_CTE, metric_window_sums, tracked
 from fleetflow.operators.reports import minute_signals, minute_values
 from fleetflow.operators.status import STATUS_COLS, STATUS_ROWS_CTE, accepted_statuses, changes_from_statuses, latest_from_statuses
 from fleetflow.sinks.folders import BATCH_COL, read_changelog, read_topic, write_batch
-from fleetflow.sinks.messages import status_messages, window_sum_messages
+from fleetflow.sinks.messages import status_messages, vehicle_messages, window_sum_messages
 from fleetflow.sinks.tables import committed_versions
 from fleetflow.streaming import pipelines as pl
 from fleetflow.streaming.landing import start
@@ -364,6 +364,28 @@ def minute_table(spark: SparkSession, layout: Layout, first_day: int | None = No
     return minute_values(signals if last_day is None else signals.where(F.col("day") <= last_day))
 
 
+def vehicle_topic_job(frames: DataFrame, root: str) -> DataFrame:
+    """Rewrite telemetry frames as a topic with one message per frame and vehicle.
+
+    All messages of a vehicle lie in one partition of the topic, in time order.  The
+    topic is written whole, so another run on the same input adds no message.
+    """
+    topic = Layout(root).table("vehicle_topic")
+    write_batch(vehicle_messages(frames), topic, 0, key=["message_key"], order=["seq"])
+    return read_topic(frames.sparkSession, topic).drop(BATCH_COL)
+
+
+def charge_alert_job(spark: SparkSession, frames: DataFrame, root: str, low: float = 30.0, clear: float = 40.0, available_now: bool = True,
+                     processing_time: str | None = "10 seconds", consumer_files_per_trigger: int | None = None):
+    """Publish an alert when a vehicle's charge falls below ``low``, and no other before it was at least ``clear`` again."""
+    layout = Layout(root)
+    queries = land_telemetry(spark, frames, layout, available_now, processing_time)
+    alerts = pl.alert_low_charge(decoded_stream(spark, layout, consumer_files_per_trigger), layout.table("charge_alerts"), layout.table("last_charges"),
+                                 layout.checkpoint("charge_alerts"), low, clear, **_options(available_now, processing_time))
+    queries += _finish([alerts], available_now)
+    return read_topic(spark, layout.table("charge_alerts")).drop(BATCH_COL) if available_now else queries
+
+
 # Text jobs -------------------------------------------------------------------
 
 
@@ -486,6 +508,15 @@ def resume_minute_sums(spark: SparkSession, log: DataFrame, frames: DataFrame, r
     return merged
 
 
+# Reference SQL (DuckDB) of the charge alerts: low charges whose vehicle was not low before.
+CHARGE_ALERTS_SQL = "WITH " + DECODED_READINGS_CTE + """,
+levels AS (
+    SELECT *, lag(value < 30) OVER (PARTITION BY vehicle_id ORDER BY src_partition, src_offset, pos) AS was_low
+    FROM readings WHERE metric_code IN ('BMS_SOC', 'GB_VEH_SOC') AND vehicle_id IS NOT NULL AND value BETWEEN 0 AND 100 AND NOT (value >= 30 AND value < 40)
+)
+SELECT src_partition, src_offset, pos, vehicle_id, record_ts, value FROM levels WHERE value < 30 AND NOT coalesce(was_low, false)
+"""
+
 # Reference SQL (DuckDB) of the fan-out job: both jobs' rows side by side.
 def _fanout_sql() -> str:
     return ("WITH " + DECODED_READINGS_CTE + "," + STATUS_ROWS_CTE + "," + TRACKED_CTE + """

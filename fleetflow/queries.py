@@ -10,10 +10,12 @@ any DataFrame of the same schema, batch or streaming.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetflow.operators import approx as ap
 from fleetflow.operators import frames as fr
 from fleetflow.operators import metrics as me
+from fleetflow.operators import positions as ps
 from fleetflow.operators import quality as qu
 from fleetflow.operators import reports as re
 from fleetflow.operators import status as st
@@ -456,6 +458,18 @@ def vehicle_minute_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jb.vehicle_minute_table_job(spark, _frame_stream(spark, tables_dir), new_work_dir(spark, "vehicle-minutes"))
 
 
+def vehicle_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The telemetry topic with one message per frame and vehicle."""
+    topic = jb.vehicle_topic_job(_frames(spark, tables_dir), new_work_dir(spark, "vehicle-topic"))
+    return topic.select("src_partition", "src_offset", F.col("message_key").alias("vehicle_id"), "record_ts", "seq", "n_readings", "message_value")
+
+
+def low_charge_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of the charge job over the telemetry stream."""
+    alerts = jb.charge_alert_job(spark, _frame_stream(spark, tables_dir), new_work_dir(spark, "charge-alerts"))
+    return alerts.select("src_partition", "src_offset", "pos", F.col("message_key").alias("vehicle_id"), "record_ts", "value")
+
+
 # Reports ----------------------------------------------------------------------
 
 
@@ -463,11 +477,41 @@ def fleet_online_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return re.fleet_online_curve(_frames(spark, tables_dir))
 
 
-def trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips of all vehicles; payloads are parsed once, into a table that the report then reads."""
+def _trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What trips consist of; payloads are parsed once, into a table that the reports then read."""
     rows, path = re.trip_rows(_frames(spark, tables_dir)), new_work_dir(spark, "trip-rows")
     rows.write.parquet(path)
-    return re.trip_report(spark.read.schema(rows.schema).parquet(path))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of all vehicles."""
+    return re.trip_report(_trip_rows(spark, tables_dir))
+
+
+def range_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return re.range_report(_trip_rows(spark, tables_dir))
+
+
+def route_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes of all trips, which are also written as GeoJSON features, one a line."""
+    points, root = ps.route_points(_frames(spark, tables_dir)), new_work_dir(spark, "routes")
+    points.write.parquet(f"{root}/points")
+    points = spark.read.schema(points.schema).parquet(f"{root}/points")
+    ps.route_features(points).write.text(f"{root}/features")
+    return ps.trip_routes(points)
+
+
+def impossible_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ps.impossible_moves(_frames(spark, tables_dir))
+
+
+def silent_online_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return re.silent_online_vehicles(_frames(spark, tables_dir))
+
+
+def ignored_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return re.ignored_statuses(_frames(spark, tables_dir))
 
 
 def weak_battery_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

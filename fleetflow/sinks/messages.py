@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.functions.codec import number_text, status_message, windowed_key
+from fleetflow.functions.codec import number_text, readings_message, status_message, windowed_key
+from fleetflow.operators.frames import FRAME_COLS, decode, generate
+from fleetflow.plans.ordered import HOUR_US, TIME_TIES, in_time_order, prefix_aggregate
 
 
 def status_messages(changes: DataFrame, carry: Sequence[str] = ("src_partition", "src_offset")) -> DataFrame:
@@ -37,3 +39,25 @@ def plain_keyed_messages(readings: DataFrame) -> DataFrame:
         "src_partition", "src_offset", "pos",
         F.concat(F.col("vehicle_id"), F.lit(":"), F.col("metric_code")).alias("message_key"),
         "value", number_text(F.col("value")).alias("message_value"))
+
+
+def charge_alert_messages(alerts: DataFrame) -> DataFrame:
+    """Alerts of a low charge keyed by vehicle: ``{"vehicleId","charge","recordTime"}``, the time in epoch milliseconds."""
+    value = F.to_json(F.struct(F.col("vehicle_id").alias("vehicleId"), F.col("value").alias("charge"), F.unix_millis("record_ts").alias("recordTime")))
+    return alerts.select("src_partition", "src_offset", "pos", "record_ts", "value", F.col("vehicle_id").alias("message_key"), value.alias("message_value"))
+
+
+def vehicle_messages(frames: DataFrame, stretch_us: int = HOUR_US) -> DataFrame:
+    """One message per frame and vehicle with the vehicle's own readings, numbered in time order by ``seq``."""
+    ids = F.transform("readings", lambda r: r["vehicle_id"])
+    vehicles = F.array_distinct(F.filter(ids, lambda v: v.isNotNull()))
+
+    def message(vehicle: Column) -> Column:
+        own = F.filter("readings", lambda r: r["vehicle_id"] == vehicle)
+        return F.struct(vehicle.alias("vehicle_id"), F.size(own).cast("long").alias("n_readings"), readings_message(own).alias("message_value"))
+
+    messages = generate(decode(frames), FRAME_COLS, F.transform(vehicles, message), marker="vehicle_id")
+    numbered = prefix_aggregate(in_time_order(messages).withColumn("one", F.lit(1).cast("long")), ["vehicle_id"], "one", "seq",
+                                tiebreak=TIME_TIES, chunk_offsets=stretch_us, drop_copies=True)
+    return numbered.select(F.col("at_partition").alias("src_partition"), F.col("at_offset").alias("src_offset"), F.col("vehicle_id").alias("message_key"),
+                           "record_ts", "seq", "n_readings", "message_value")

@@ -19,19 +19,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetflow.config import MINUTE_MS, STATUS_CODES, TRACKED_CODES
+from fleetflow.config import CHARGE_CODES, HIGHEST_CHARGE, MINUTE_MS, STATUS_CODES, TRACKED_CODES
 from fleetflow.operators.frames import FRAME_COLS, _reject_array, decode, explode_readings
 from fleetflow.operators.metrics import SERIES, tracked_readings
 from fleetflow.operators.status import STATUS_COLS, accepted_statuses, changes_from_statuses
 from fleetflow.operators.text import tokens_of
 from fleetflow.plans.ordered import neighbor_in_order
 from fleetflow.sinks.folders import write_batch
-from fleetflow.sinks.messages import status_messages, window_sum_messages, word_count_messages
+from fleetflow.sinks.messages import charge_alert_messages, status_messages, window_sum_messages, word_count_messages
 from fleetflow.sinks.running import RunningTable
 from fleetflow.streaming.landing import land, start, stream_landed
 
@@ -170,6 +170,44 @@ def track_statuses(decoded: DataFrame, topic_dir: str, edges_dir: str, last_dir:
     return start(decoded.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint), available_now, processing_time)
 
 
+def last_levels(levels: DataFrame) -> DataFrame:
+    """Whether each vehicle's charge was low or clear last."""
+    place = ["batch_id", "src_partition", "src_offset", "pos"]
+    return levels.groupBy("vehicle_id").agg(F.max_by(F.struct(*place, "is_low"), F.struct(*place)).alias("last")).select("vehicle_id", "last.*")
+
+
+def alert_low_charge(decoded: DataFrame, topic_dir: str, last_dir: str, checkpoint: str, low: float, clear: float,
+                     available_now: bool = True, processing_time: str | None = None, publish: Publish | None = None) -> StreamingQuery:
+    """Publish one alert each time a vehicle's charge turns from clear (or unknown) to low.
+
+    Charges between ``low`` and ``clear`` change nothing, so they are left out at once; an
+    alert is then a low charge whose vehicle was not low just before.  The last level of
+    every vehicle is kept between micro-batches.
+    """
+    table = RunningTable(last_dir, last_levels)
+    place = ["src_partition", "src_offset", "pos"]
+
+    def telling(r: Column) -> Column:
+        return (r["metric_code"].isin(*CHARGE_CODES) & r["vehicle_id"].isNotNull() & r["value"].between(0.0, HIGHEST_CHARGE)
+                & ((r["value"] < low) | (r["value"] >= clear)))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        levels = explode_readings(batch, telling).select(*place, "vehicle_id", "record_ts", "value", (F.col("value") < low).alias("is_low")).distinct().persist()
+        try:
+            before = table.read(batch.sparkSession, batch_id)
+            near = neighbor_in_order(levels, ["vehicle_id"], ["is_low"], tiebreak=["pos"])
+            turned = near.where(F.col("is_low") & ~F.coalesce("neighbor.is_low", F.lit(False)))
+            if before is not None:
+                was_low = before.where("is_low").select("vehicle_id", F.lit(True).alias("was_low"))
+                turned = turned.join(was_low, "vehicle_id", "left").where(F.col("neighbor").isNotNull() | F.col("was_low").isNull())
+            write_messages(charge_alert_messages(turned), topic_dir, batch_id, place, publish)
+            table.append(last_levels(levels.withColumn("batch_id", F.lit(batch_id).cast("long"))), batch_id)
+        finally:
+            levels.unpersist()
+
+    return start(decoded.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint), available_now, processing_time)
+
+
 def minute_sums(decoded: DataFrame, width_ms: int = MINUTE_MS, lateness_ms: int | None = None,
                 codes: Sequence[str] = TRACKED_CODES) -> DataFrame:
     """Streaming minute sums per vehicle and code; with ``lateness_ms``, older records are dropped

@@ -1,10 +1,15 @@
 """Reports on frames made up for the tests."""
 
+import json
+import math
+
 import pytest
 
 from records import frame, frames_df, reading, rows_of, write_frames
 
+from fleetflow.operators import positions as ps
 from fleetflow.operators import reports as re
+from fleetflow.operators.frames import decode_frames
 from fleetflow.plans import jobs as jb
 from fleetflow.sources.topics import stream_frames
 
@@ -81,3 +86,79 @@ def test_id_variants_elect_the_most_used_spelling(spark):
     ids = ["ab", "AB", "ab ", "AB", "Ö1", "ö1", "x", "X ", "\tab", None]
     rows = [frame(0, [reading(v, "SPEED", 1.0) for v in ids])]
     assert rows_of(re.vehicle_id_variants(frames_df(spark, rows + rows))) == [("AB", "AB", 2), ("X ", "X ", 1), ("ab", "AB", 1), ("ab ", "AB", 1), ("x", "X ", 1)]
+
+
+def at(vehicle, latitude, longitude):
+    return [reading(vehicle, "LATITUDE", latitude), reading(vehicle, "LONGITUDE", longitude)]
+
+
+def test_silent_vehicles_are_online_and_have_sent_nothing(spark):
+    rows = [frame(0, [state("A", ON), state("B", ON), reading("C", "SPEED", 1.0)], record_ms=0), frame(1, [state("B", ON)], record_ms=0),
+            frame(2, [state("C", ON)], record_ms=1000), frame(3, [reading("B", "SPEED", 1.0)], record_ms=2000),
+            frame(4, [state("D", ON)], record_ms=0), frame(5, [state("D", OFF)], record_ms=500), frame(6, None, raw=b"{", record_ms=2000 + 10 * MINUTE)]
+    found = re.silent_online_vehicles(frames_df(spark, rows + rows)).collect()
+    assert sorted((r.vehicle_id, seconds(r.status_ts), seconds(r.last_seen), r.silent_ms) for r in found) == [
+        ("A", 0, 0, 2000 + 10 * MINUTE), ("C", 1, 1, 1000 + 10 * MINUTE)]
+
+
+def test_ignored_statuses_have_the_first_reason_that_holds(spark):
+    rows = [frame(0, [state("A", 3.0), reading("A", "SPEED", 1.0), state("B", ON), state("A", None)]), frame(1, [state("A", ON), state("B", OFF), state("A", ON)]),
+            frame(2, [state("A", ON), reading("A", "BUS_ACC_STATUS", 0.0)]), frame(3, [state("A", ON)]), frame(4, [])]
+    assert rows_of(re.ignored_statuses(frames_df(spark, rows + rows))) == [
+        (0, 0, 2, "B", 1, "first_unusable"), (0, 1, 1, "B", 2, "other_vehicle"), (0, 2, 1, "A", 2, "conflict")]
+
+
+def test_range_counts_trips_that_used_charge(spark):
+    def gauges(soc, mileage):
+        return [reading("A", "BMS_SOC", soc), reading("A", "BUS_TOTAL_MILEAGE", mileage)]
+
+    rows = [frame(k, [state("A", ON if k % 2 == 0 else OFF), *gauges(*g)], record_ms=1000 * k)
+            for k, g in enumerate([(90.0, 0.0), (80.0, 30.0), (80.0, 30.0), (85.0, 99.0), (70.0, 100.0), (60.0, 120.0)])]
+    rows.append(frame(9, [reading("B", "GB_VEH_SOC", 5.0), reading("B", "GB_VEH_SOC", 7.0)]))
+    found = re.range_report(re.trip_rows(frames_df(spark, rows + rows))).orderBy("vehicle_id").collect()
+    assert [tuple(r) for r in found] == [("A", 60.0, 2, 50.0, 20.0, 150.0), ("B", 7.0, 0, None, None, None)]
+
+
+@pytest.mark.parametrize("stretch_us", [HOUR * 1000, 1_000_000])
+def test_moves_and_routes(spark, stretch_us):
+    degree = math.radians(1) * ps.EARTH_RADIUS_KM
+    rows = [frame(0, at("A", 0.0, 0.0), record_ms=0),
+            frame(1, [state("A", ON), *at("A", 0.0, 1.0), *at("B", 5.0, 5.0), *at("A", 9.0, 9.0)], record_ms=HOUR),     # 111 km in an hour
+            frame(2, [reading("A", "LATITUDE", 91.0), *at("A", 0.0, 2.0)], record_ms=HOUR + MINUTE),                   # in a minute
+            frame(3, [reading("A", "LATITUDE", 50.0), reading("B", "LONGITUDE", 5.0)], record_ms=HOUR + MINUTE),
+            frame(4, [state("A", OFF), *at("A", 0.0, 2.001)], record_ms=HOUR + MINUTE),                                # within the slack
+            frame(5, at("A", 0.0, 50.0), record_ms=100 * HOUR), frame(6, [state("A", ON), *at("A", 1.0, 50.0)], record_ms=200 * HOUR)]
+    frames = frames_df(spark, rows + rows)
+    (move,) = ps.impossible_moves(frames, stretch_us=stretch_us).collect()
+    assert tuple(move)[:6] == (0, 2, "A", 0, 1, MINUTE) and move.km == pytest.approx(degree)
+    points = ps.route_points(frames, stretch_us)
+    routes = rows_of(ps.trip_routes(points))
+    assert [r[:8] for r in routes] == [(0, 1, "A", 3, 0.0, 1.0, 0.0, 2.001), (0, 6, "A", 1, 1.0, 50.0, 1.0, 50.0)]
+    assert [r[8] for r in routes] == pytest.approx([1.001 * degree, 0.0])
+    shapes = {f["properties"]["src_offset"]: f["geometry"] for f in (json.loads(r.value) for r in ps.route_features(points).collect())}
+    assert shapes == {1: {"type": "LineString", "coordinates": [[1.0, 0.0], [2.0, 0.0], [2.001, 0.0]]}, 6: {"type": "Point", "coordinates": [50.0, 1.0]}}
+
+
+def test_vehicle_topic_gives_back_the_readings(spark, scratch):
+    rows = [frame(0, [reading("A", "SPEED", 1.5, ts=7), reading("B", "x\"y", None), reading("A", None, -1e30), reading(None, "SPEED", 1.0)], record_ms=5000),
+            frame(1, [reading("A", "SPEED", 2.0)], partition=1, record_ms=1000), frame(2, [reading("A", "SPEED", 3.0)], record_ms=5000)]
+    frames = frames_df(spark, rows + rows)
+    for _ in range(2):
+        topic = jb.vehicle_topic_job(frames, scratch)
+    assert rows_of(topic, "message_key", "seq", "src_partition", "src_offset", "n_readings") == [
+        ("A", 1, 1, 1, 1), ("A", 2, 0, 0, 2), ("A", 3, 0, 2, 1), ("B", 1, 0, 0, 1)]
+    values = ["src_offset", "vehicle_id", "metric_code", "value", "reading_ms"]
+    again = decode_frames(topic.selectExpr("message_key AS key", "encode(message_value, 'UTF-8') AS payload", "hash(message_key) AS src_partition", "src_offset", "record_ts"))
+    def as_text(df):
+        return sorted(map(str, df.where("vehicle_id IS NOT NULL").select(*values).collect()))
+    assert as_text(again) == as_text(decode_frames(frames))
+
+
+def test_charge_alerts_once_per_discharge_over_several_runs(spark, scratch):
+    charges = [35.0, 29.0, 10.0, 39.0, 20.0, 40.0, 101.0, 30.0, 29.9, 0.0, 55.0, 5.0]
+    rows = [frame(k, [reading("A", "BMS_SOC" if k % 2 else "GB_VEH_SOC", c)], record_ms=k) for k, c in enumerate(charges)]
+    rows.append(frame(12, [reading("A", "BMS_SOC", c) for c in (3.0, 50.0, 4.0)] + [reading("B", "BMS_SOC", 1.0)]))
+    for part in (rows[:4], rows[2:9], rows[9:11], rows[8:]):
+        write_frames(spark, part, f"{scratch}/source")
+        alerts = jb.charge_alert_job(spark, stream_frames(spark, f"{scratch}/source"), f"{scratch}/job")
+    assert rows_of(alerts, "src_offset", "pos", "message_key", "value") == [(1, 0, "A", 29.0), (8, 0, "A", 29.9), (11, 0, "A", 5.0), (12, 2, "A", 4.0), (12, 3, "B", 1.0)]

@@ -11,6 +11,7 @@ from fleetflow.sources.topics import stream_frames
 
 QUERIES = [
     "broker_publish_job",
+    "custom_stream_job",
 ]
 
 

@@ -12,6 +12,7 @@ from fleetflow.sources.topics import stream_frames
 QUERIES = [
     "broker_publish_job",
     "custom_stream_job",
+    "custom_aggregate_job",
 ]
 
 

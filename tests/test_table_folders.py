@@ -13,6 +13,7 @@ QUERIES = [
     "broker_publish_job",
     "custom_stream_job",
     "custom_aggregate_job",
+    "frames_dedupe_stream",
 ]
 
 

@@ -14,6 +14,7 @@ QUERIES = [
     "custom_stream_job",
     "custom_aggregate_job",
     "frames_dedupe_stream",
+    "frame_ingest_job",
 ]
 
 

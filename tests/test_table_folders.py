@@ -15,6 +15,7 @@ QUERIES = [
     "custom_aggregate_job",
     "frames_dedupe_stream",
     "frame_ingest_job",
+    "latest_status_stream",
 ]
 
 

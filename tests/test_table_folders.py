@@ -16,6 +16,7 @@ QUERIES = [
     "frames_dedupe_stream",
     "frame_ingest_job",
     "latest_status_stream",
+    "low_charge_alerts",
 ]
 
 

@@ -17,6 +17,7 @@ QUERIES = [
     "frame_ingest_job",
     "latest_status_stream",
     "low_charge_alerts",
+    "metric_window_sums_stream",
 ]
 
 

@@ -18,6 +18,7 @@ QUERIES = [
     "latest_status_stream",
     "low_charge_alerts",
     "metric_window_sums_stream",
+    "metric_window_updates_stream",
 ]
 
 

@@ -19,6 +19,7 @@ QUERIES = [
     "low_charge_alerts",
     "metric_window_sums_stream",
     "metric_window_updates_stream",
+    "minute_statistics_job",
 ]
 
 

@@ -20,6 +20,7 @@ QUERIES = [
     "metric_window_sums_stream",
     "metric_window_updates_stream",
     "minute_statistics_job",
+    "soc_window_sums_stream",
 ]
 
 

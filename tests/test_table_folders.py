@@ -21,6 +21,7 @@ QUERIES = [
     "metric_window_updates_stream",
     "minute_statistics_job",
     "soc_window_sums_stream",
+    "status_changes_stream",
 ]
 
 

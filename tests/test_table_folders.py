@@ -22,6 +22,7 @@ QUERIES = [
     "minute_statistics_job",
     "soc_window_sums_stream",
     "status_changes_stream",
+    "tag_long_text_stream",
 ]
 
 

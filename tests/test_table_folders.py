@@ -23,6 +23,7 @@ QUERIES = [
     "soc_window_sums_stream",
     "status_changes_stream",
     "tag_long_text_stream",
+    "telemetry_fanout_job",
 ]
 
 

@@ -24,6 +24,7 @@ QUERIES = [
     "status_changes_stream",
     "tag_long_text_stream",
     "telemetry_fanout_job",
+    "vehicle_minute_table_job",
 ]
 
 

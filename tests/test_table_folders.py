@@ -25,6 +25,7 @@ QUERIES = [
     "tag_long_text_stream",
     "telemetry_fanout_job",
     "vehicle_minute_table_job",
+    "text_length_stream",
 ]
 
 

@@ -26,6 +26,7 @@ QUERIES = [
     "telemetry_fanout_job",
     "vehicle_minute_table_job",
     "text_length_stream",
+    "vehicle_status_job",
 ]
 
 

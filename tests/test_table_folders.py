@@ -27,6 +27,7 @@ QUERIES = [
     "vehicle_minute_table_job",
     "text_length_stream",
     "vehicle_status_job",
+    "word_count_job",
 ]
 
 

@@ -28,6 +28,7 @@ QUERIES = [
     "text_length_stream",
     "vehicle_status_job",
     "word_count_job",
+    "word_counts_stream",
 ]
 
 

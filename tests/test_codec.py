@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from fleetflow.functions.codec import decode_windowed_key, parse_number_text, windowed_key
+from fleetflow.functions.codec import decode_windowed_key, parse_number_text, parse_payload, windowed_key
 
 
 def test_windowed_key_round_trip_and_rejects(spark):
@@ -20,3 +20,8 @@ def test_number_texts(spark):
                                   "value binary")
     got = [r.v for r in texts.select(parse_number_text(F.col("value")).alias("v")).collect()]
     assert got[:2] == [44.4, 12345678.0] and got[2] != got[2] and got[3:] == [None, None, None]
+
+
+def test_a_payload_is_turned_into_text_once(spark):
+    parsed = spark.createDataFrame([(b"[]",)], "payload binary").select(parse_payload(F.col("payload")))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("isValid") == 1

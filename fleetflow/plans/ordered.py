@@ -36,7 +36,7 @@ def _partition_keys(keys: Sequence[str]) -> list[str]:
     return out
 
 
-def _chunked(df: DataFrame, keys: Sequence[str], chunk_offsets: int,
+def _chunked(df: DataFrame, keys: Sequence[str], chunk_offsets: int, order: Sequence[str],
              drop_copies: bool, keys_present: bool = False) -> tuple[DataFrame, list[str]]:
     pk = _partition_keys(keys)
     d = df.withColumn(CHUNK, F.expr(f"src_offset div {int(chunk_offsets)}"))
@@ -47,9 +47,10 @@ def _chunked(df: DataFrame, keys: Sequence[str], chunk_offsets: int,
         d = d.where(present)
     d = d.repartition(*pk)
     if drop_copies:
-        # Copies agree in every column: a distinct over the (narrow) rows is a
-        # hash aggregate that the partitioning above already satisfies.
-        d = d.distinct()
+        # Copies agree in every column, so they meet in the sort that the ordered
+        # work needs anyway; a distinct would hold all rows of a task in hash tables too.
+        alike = [*pk, *order, *(c for c in d.columns if c not in (*pk, *order))]
+        d = d.withColumn("_copy", F.row_number().over(Window.partitionBy(*alike).orderBy(*order))).where("_copy = 1").drop("_copy")
     return d, pk
 
 
@@ -64,8 +65,8 @@ def neighbor_in_order(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
     ``drop_copies``, identical rows (redelivered copies) are dropped first.
     """
     cols = df.columns
-    d, pk = _chunked(df, keys, chunk_offsets, drop_copies)
     order = ["src_offset", *tiebreak]
+    d, pk = _chunked(df, keys, chunk_offsets, order, drop_copies)
     sort = [F.col(c) if previous else F.col(c).desc() for c in order]
     w = Window.partitionBy(*pk).orderBy(*sort)
     carried = F.struct(*[F.col(c) for c in carry])
@@ -103,8 +104,8 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], value: str, out: str, *
     # could never be matched.  Stating that filter up front keeps the rows
     # branch and the chunk branch identical below the shuffle, so the shuffle
     # (and everything before it) runs once and is reused.
-    d, pk = _chunked(df, keys, chunk_offsets, drop_copies, keys_present=True)
     order = ["src_offset", *tiebreak]
+    d, pk = _chunked(df, keys, chunk_offsets, order, drop_copies, keys_present=True)
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*pk).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     inner = d.withColumn("_within", agg(value).over(w))

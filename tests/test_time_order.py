@@ -7,6 +7,7 @@ from records import frame, frames_df, reading, rows_of
 
 from fleetflow.operators.metrics import charge_sessions, daily_distance
 from fleetflow.operators.status import online_time_per_day
+from fleetflow.plans.ordered import neighbor_in_order
 
 HOUR = 3_600_000
 DAY = dt.date(1970, 1, 2)
@@ -38,3 +39,11 @@ def test_online_time_is_split_at_midnight(frames):
     day = dt.timedelta(days=1)
     assert rows_of(online_time_per_day(frames)) == [
         ("A", DAY, 2, (6 + 2) * HOUR), ("A", DAY + day, 1, 24 * HOUR), ("A", DAY + 2 * day, 1, HOUR)]
+
+
+def test_copies_are_dropped_without_holding_all_rows_in_a_hash_table(spark):
+    rows = spark.createDataFrame([(0, 1, "A", 5.0), (0, 1, "A", 5.0), (0, 2, "A", 7.0)], "src_partition int, src_offset long, vehicle_id string, value double")
+    near = neighbor_in_order(rows, ["vehicle_id"], ["value"], drop_copies=True)
+    assert sorted((r.src_offset, r.neighbor and r.neighbor.value) for r in near.collect()) == [(1, None), (2, 5.0)]
+    # The one aggregate finds the ends of each chunk.
+    assert near._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1

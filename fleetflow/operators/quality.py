@@ -8,6 +8,8 @@ holds a large share of all records.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,14 @@ def _vehicles(readings: Column) -> Column:
     return F.array_distinct(F.filter(ids, lambda v: v.isNotNull()))
 
 
+def _frames_once(frames: DataFrame, narrow: Callable[[Column], Column]) -> DataFrame:
+    """Each frame's key and its readings as ``narrow`` gives them.
+
+    Copies are dropped here, while a frame is still one row, not one per reading.
+    """
+    return decode(frames).select(*FRAME_KEY, F.transform("readings", narrow).alias("readings")).distinct()
+
+
 def reject_counts(frames: DataFrame) -> DataFrame:
     """Quarantined frames and readings per partition and reason."""
     return frame_rejects(frames).groupBy("src_partition", "reason").agg(F.count(F.lit(1)).alias("n_rejects"))
@@ -91,20 +101,17 @@ def mixed_vehicle_frames(frames: DataFrame) -> DataFrame:
 def reading_counts_by_code(frames: DataFrame) -> DataFrame:
     """Per exact metric code (null included): readings, frames, vehicles, null values.
 
-    Readings are first counted per code and frame, which also gathers the few
-    vehicles of the frame.  One row per vehicle follows, the first of them with
-    the frame's counts, so that sums by vehicle and then by code count all once.
+    Beside its readings, a frame gives one row per code it contains, so that plain
+    sums by code and vehicle count frames too; only those sums are shuffled again.
     """
-    rows = (explode_readings(decode(frames))
-            .select(*READING_KEY, "metric_code", "vehicle_id", F.col("value").isNull().alias("_null"))
-            .distinct())
-    per_frame = (rows.groupBy("src_partition", "src_offset", "metric_code")
-                 .agg(F.count(F.lit(1)).alias("_n"), F.count_if("_null").alias("_nulls"), F.collect_set("vehicle_id").alias("_vehicles")))
-    counts = per_frame.select("metric_code", "_n", "_nulls", F.posexplode_outer("_vehicles").alias("_at", "vehicle_id"))
-    once = F.coalesce(F.col("_at"), F.lit(0)) == 0
-    per_vehicle = counts.groupBy("metric_code", "vehicle_id").agg(
-        F.sum(F.when(once, F.col("_n")).otherwise(0)).alias("_n"), F.count_if(once).alias("_frames"),
-        F.sum(F.when(once, F.col("_nulls")).otherwise(0)).alias("_nulls"))
+    once = _frames_once(frames, lambda r: F.struct(r["metric_code"], r["vehicle_id"], r["value"].isNull().alias("is_null"), F.lit(False).alias("is_frame")))
+    codes = F.array_distinct(F.transform("readings", lambda r: r["metric_code"]))
+    # A frame's own row has no vehicle, so it adds no vehicle to its code.
+    contained = F.transform(codes, lambda c: F.struct(
+        c.alias("metric_code"), F.lit(None).cast("string").alias("vehicle_id"), F.lit(False).alias("is_null"), F.lit(True).alias("is_frame")))
+    rows = generate(once, [], F.concat("readings", contained), marker="is_frame")
+    per_vehicle = rows.groupBy("metric_code", "vehicle_id").agg(
+        F.count_if(~F.col("is_frame")).alias("_n"), F.count_if("is_frame").alias("_frames"), F.count_if("is_null").alias("_nulls"))
     return per_vehicle.groupBy("metric_code").agg(
         F.sum("_n").alias("n_readings"), F.sum("_frames").alias("n_frames"), F.count("vehicle_id").alias("n_vehicles"),
         F.sum("_nulls").alias("n_null_value"))

@@ -1,5 +1,6 @@
 """Per-partition ordered reports give the same rows whatever the chunking."""
 
+import pytest
 from records import frame, frames_df, reading, rows_of
 
 from fleetflow.operators import quality as qu
@@ -35,3 +36,16 @@ def test_mixed_and_mismatched_frames(spark):
     df = frames_df(spark, rows)
     assert rows_of(qu.mixed_vehicle_frames(df)) == [(0, 0, 2, 3)]
     assert rows_of(qu.key_vehicle_mismatch(df)) == [(0, 0, "A", 2), (0, 1, "A ", 1)]
+
+
+@pytest.mark.parametrize("report, expected", [
+    (qu.reading_counts_by_code, {("X", 4, 2, 2, 1), ("Y", 1, 1, 0, 0), (None, 1, 1, 1, 0)}),
+])
+def test_copies_are_dropped_before_readings_become_rows(spark, report, expected):
+    # Made-up frames: the first one is delivered twice, another one has no readings.
+    first = frame(0, [reading("A", "X", 1.0), reading("A", "X", None), reading("B", "X", 1.0), reading(None, "Y", 1.0)])
+    second = frame(1, [reading("B", "X", 1.0), reading("A", None, 1.0)])
+    out = report(frames_df(spark, [first, first, second, frame(2, [])]))
+    assert {tuple(r) for r in out.collect()} == expected
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") == 1 and "Aggregate [src_partition" in plan.split("Generate")[1]

@@ -119,9 +119,8 @@ def reading_counts_by_code(frames: DataFrame) -> DataFrame:
 
 def vehicle_protocols(frames: DataFrame) -> DataFrame:
     """Per vehicle: vehicle-state readings, ignition readings and all readings."""
-    rows = (explode_readings(decode(frames), lambda r: r["vehicle_id"].isNotNull())
-            .select(*READING_KEY, "vehicle_id", "metric_code")
-            .distinct())
+    once = _frames_once(frames, lambda r: F.struct(r["vehicle_id"], r["metric_code"]))
+    rows = generate(once, [], F.col("readings"), marker="vehicle_id")
     code = F.col("metric_code")
     return rows.groupBy("vehicle_id").agg(
         F.count(F.when(code == VEHICLE_STATE_CODE, 1)).alias("n_gb"),

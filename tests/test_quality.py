@@ -40,6 +40,7 @@ def test_mixed_and_mismatched_frames(spark):
 
 @pytest.mark.parametrize("report, expected", [
     (qu.reading_counts_by_code, {("X", 4, 2, 2, 1), ("Y", 1, 1, 0, 0), (None, 1, 1, 1, 0)}),
+    (qu.vehicle_protocols, {("A", 0, 0, 3), ("B", 0, 0, 2)}),
 ])
 def test_copies_are_dropped_before_readings_become_rows(spark, report, expected):
     # Made-up frames: the first one is delivered twice, another one has no readings.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetflow.config import DAY_MS, DEFAULT_CHUNK_OFFSETS, IGNITION_CODE, VEHICLE_STATE_CODE
 from fleetflow.functions.timefn import epoch_ms
 from fleetflow.operators.frames import (
-    DECODED_READINGS_CTE, FRAME_COLS, FRAME_KEY, FRAME_REJECTS_SQL, READING_KEY, decode, explode_readings,
+    DECODED_READINGS_CTE, FRAME_COLS, FRAME_KEY, FRAME_REJECTS_SQL, decode, explode_readings,
     frame_rejects, generate,
 )
 from fleetflow.plans.ordered import neighbor_in_order, prefix_aggregate, previous_in_time
@@ -38,11 +38,11 @@ def _vehicles(readings: Column) -> Column:
 
 
 def _frames_once(frames: DataFrame, narrow: Callable[[Column], Column]) -> DataFrame:
-    """Each frame's key and its readings as ``narrow`` gives them.
+    """Each frame's key and time, and its readings as ``narrow`` gives them.
 
     Copies are dropped here, while a frame is still one row, not one per reading.
     """
-    return decode(frames).select(*FRAME_KEY, F.transform("readings", narrow).alias("readings")).distinct()
+    return decode(frames).select(*FRAME_COLS, F.transform("readings", narrow).alias("readings")).distinct()
 
 
 def reject_counts(frames: DataFrame) -> DataFrame:
@@ -156,9 +156,9 @@ def reading_clock_anomalies(frames: DataFrame, ahead_ms: int = DAY_MS) -> DataFr
 
     Spots devices whose clocks need fixing before reading-time windows are trusted.
     """
-    rows = (explode_readings(decode(frames), lambda r: r["vehicle_id"].isNotNull() & r["reading_ms"].isNotNull())
-            .select(*READING_KEY, "vehicle_id", "reading_ms", epoch_ms(F.col("record_ts")).alias("_rec"))
-            .distinct())
+    once = _frames_once(frames, lambda r: F.struct(r["vehicle_id"], r["reading_ms"]))
+    timed = F.filter("readings", lambda r: r["vehicle_id"].isNotNull() & r["reading_ms"].isNotNull())
+    rows = generate(once, ["record_ts"], timed, marker="vehicle_id").withColumn("_rec", epoch_ms(F.col("record_ts")))
     ms = F.col("reading_ms")
     return rows.groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("n_timed"),

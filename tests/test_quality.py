@@ -41,11 +41,13 @@ def test_mixed_and_mismatched_frames(spark):
 @pytest.mark.parametrize("report, expected", [
     (qu.reading_counts_by_code, {("X", 4, 2, 2, 1), ("Y", 1, 1, 0, 0), (None, 1, 1, 1, 0)}),
     (qu.vehicle_protocols, {("A", 0, 0, 3), ("B", 0, 0, 2)}),
+    (qu.reading_clock_anomalies, {("A", 3, 1, 1, 1), ("B", 1, 0, 0, 0)}),
 ])
 def test_copies_are_dropped_before_readings_become_rows(spark, report, expected):
     # Made-up frames: the first one is delivered twice, another one has no readings.
-    first = frame(0, [reading("A", "X", 1.0), reading("A", "X", None), reading("B", "X", 1.0), reading(None, "Y", 1.0)])
-    second = frame(1, [reading("B", "X", 1.0), reading("A", None, 1.0)])
+    first = frame(0, [reading("A", "X", 1.0, 0), reading("A", "X", None, 1_700_000_000), reading("B", "X", 1.0), reading(None, "Y", 1.0, 0)],
+                  record_ms=1_700_000_000_000)
+    second = frame(1, [reading("B", "X", 1.0, 1_700_000_000_000), reading("A", None, 1.0, 1_800_000_000_000)], record_ms=1_700_000_000_000)
     out = report(frames_df(spark, [first, first, second, frame(2, [])]))
     assert {tuple(r) for r in out.collect()} == expected
     plan = out._jdf.queryExecution().optimizedPlan().toString()

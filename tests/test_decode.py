@@ -94,3 +94,13 @@ def test_text_after_the_payload_makes_it_undecodable(spark):
     raws = [good, good + b",null]x", good + b",null", good + b',[{"vehicleId":"0"}]]x', good + b"]", good + b" "]
     frames = frames_df(spark, [frame(i, None, raw=raw) for i, raw in enumerate(raws)])
     assert sorted(r.src_offset for r in fr.decode_frames(frames).collect()) == [0, 5]
+
+
+def test_status_reading_is_looked_up_once_a_frame(spark):
+    # Made-up frame: both status readings lack their value, but only the first one is used.
+    rows = [frame(0, [reading("A", "X", None), reading("A", "BUS_ACC_STATUS", None), reading(None, "BMS_SOC", None),
+                      reading("A", "GB_VEH_STATUS", None), reading("A", "GB_VEH_SOC", 1.0)])]
+    out = fr.frame_rejects(frames_df(spark, rows))
+    assert rows_of(out, "pos", "reason") == [(1, "null_value"), (2, "null_vehicle")]
+    # Looked up inside the test of each reading, it would take quadratic time.
+    assert ".pos = filter(" not in out._jdf.queryExecution().optimizedPlan().toString()

@@ -27,6 +27,19 @@ CHUNK = "_chunk"
 TIME_TIES = ["at_partition", "at_offset"]
 HOUR_US = 3_600_000_000
 
+#: Rows that one task orders at most, as long as their keys spread.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(rows: DataFrame, rows_per_task: int | None = None) -> int | None:
+    """How many tasks should order ``rows``, so that the memory of a task does not grow with them.
+
+    None if the session's number of shuffle partitions is enough.  The rows are
+    counted, which is cheap for a table.
+    """
+    needed = -(-rows.count() // (rows_per_task or ROWS_PER_TASK))
+    return needed if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
 
 def _partition_keys(keys: Sequence[str]) -> list[str]:
     out = list(keys)
@@ -37,7 +50,7 @@ def _partition_keys(keys: Sequence[str]) -> list[str]:
 
 
 def _chunked(df: DataFrame, keys: Sequence[str], chunk_offsets: int, order: Sequence[str],
-             drop_copies: bool, keys_present: bool = False) -> tuple[DataFrame, list[str]]:
+             drop_copies: bool, keys_present: bool = False, tasks: int | None = None) -> tuple[DataFrame, list[str]]:
     pk = _partition_keys(keys)
     d = df.withColumn(CHUNK, F.expr(f"src_offset div {int(chunk_offsets)}"))
     if keys_present:
@@ -45,7 +58,10 @@ def _chunked(df: DataFrame, keys: Sequence[str], chunk_offsets: int, order: Sequ
         for c in pk:
             present = present & F.col(c).isNotNull()
         d = d.where(present)
-    d = d.repartition(*pk)
+    # In time order all rows have the same partition.  Windows leave a constant out of their keys,
+    # so rows spread by it too would be shuffled again for them.
+    spread = [c for c in pk if c != "src_partition" or TIME_TIES[0] not in df.columns]
+    d = d.repartition(tasks, *spread) if tasks else d.repartition(*spread)
     if drop_copies:
         # Copies agree in every column, so they meet in the sort that the ordered
         # work needs anyway; a distinct would hold all rows of a task in hash tables too.
@@ -57,16 +73,17 @@ def _chunked(df: DataFrame, keys: Sequence[str], chunk_offsets: int, order: Sequ
 def neighbor_in_order(df: DataFrame, keys: Sequence[str], carry: Sequence[str], *,
                       previous: bool = True, tiebreak: Sequence[str] = (),
                       chunk_offsets: int = DEFAULT_CHUNK_OFFSETS,
-                      drop_copies: bool = False, out: str = "neighbor") -> DataFrame:
+                      drop_copies: bool = False, out: str = "neighbor", tasks: int | None = None) -> DataFrame:
     """Add ``out``: the ``carry`` columns of the previous (or next) row of the same key.
 
     Rows are ordered by ``(src_partition, src_offset, *tiebreak)`` within each
     key; ``out`` is null for the key's first (or last) row.  With
     ``drop_copies``, identical rows (redelivered copies) are dropped first.
+    ``tasks`` (see :func:`tasks_for`) share the rows.
     """
     cols = df.columns
     order = ["src_offset", *tiebreak]
-    d, pk = _chunked(df, keys, chunk_offsets, order, drop_copies)
+    d, pk = _chunked(df, keys, chunk_offsets, order, drop_copies, tasks=tasks)
     sort = [F.col(c) if previous else F.col(c).desc() for c in order]
     w = Window.partitionBy(*pk).orderBy(*sort)
     carried = F.struct(*[F.col(c) for c in carry])
@@ -90,13 +107,14 @@ def neighbor_in_order(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
 def prefix_aggregate(df: DataFrame, keys: Sequence[str], value: str, out: str, *,
                      how: str = "sum", inclusive: bool = True, tiebreak: Sequence[str] = (),
                      chunk_offsets: int = DEFAULT_CHUNK_OFFSETS,
-                     drop_copies: bool = False) -> DataFrame:
+                     drop_copies: bool = False, tasks: int | None = None) -> DataFrame:
     """Add ``out``: sum or max of ``value`` over the key's rows up to this one.
 
     Order is ``(src_partition, src_offset, *tiebreak)``.  With
     ``inclusive=False`` the row itself is left out (null for the first row).
     Rows with a null key or position have no prefix and are not returned.
     With ``drop_copies``, identical rows (redelivered copies) are dropped first.
+    ``tasks`` (see :func:`tasks_for`) share the rows.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
     cols = df.columns
@@ -105,7 +123,7 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], value: str, out: str, *
     # branch and the chunk branch identical below the shuffle, so the shuffle
     # (and everything before it) runs once and is reused.
     order = ["src_offset", *tiebreak]
-    d, pk = _chunked(df, keys, chunk_offsets, order, drop_copies, keys_present=True)
+    d, pk = _chunked(df, keys, chunk_offsets, order, drop_copies, keys_present=True, tasks=tasks)
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*pk).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     inner = d.withColumn("_within", agg(value).over(w))

@@ -46,16 +46,17 @@ def status_changes_after_store(store: DataFrame, frames: DataFrame,
 
 
 def changes_after_store(store: DataFrame, statuses: DataFrame,
-                        chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
+                        chunk_offsets: int = DEFAULT_CHUNK_OFFSETS, tasks: int | None = None) -> DataFrame:
     """Changes of accepted ``statuses`` (``STATUS_COLS``, copies allowed) after the stored states.
 
     A vehicle's first new status is compared with its readable stored status;
     vehicles without a readable entry start fresh.  Only first statuses (one
-    per vehicle) meet the store, so the join is as small as the fleet.
+    per vehicle) meet the store, so the join is as small as the fleet.  ``tasks``
+    share the statuses, as in :func:`neighbor_in_order`.
     """
     statuses = statuses.select(*STATUS_COLS)
     n = neighbor_in_order(statuses, ["vehicle_id"], ["status"], chunk_offsets=chunk_offsets,
-                          drop_copies=True)
+                          drop_copies=True, tasks=tasks)
     later = n.where(F.col("neighbor").isNotNull() & (F.col("neighbor.status") != F.col("status")))
     prior = readable_store(store).select("vehicle_id", F.col("status").alias("_stored"))
     first = (n.where(F.col("neighbor").isNull()).join(prior, "vehicle_id", "left")

@@ -28,6 +28,7 @@ from fleetflow.operators.frames import DECODED_READINGS_CTE, READING_COLS, decod
 from fleetflow.operators.metrics import TRACKED_CTE, metric_window_sums, tracked_readings
 from fleetflow.operators.reports import minute_signals, minute_values
 from fleetflow.operators.status import STATUS_COLS, STATUS_ROWS_CTE, accepted_statuses, changes_from_statuses, latest_from_statuses
+from fleetflow.plans.ordered import tasks_for
 from fleetflow.sinks.folders import BATCH_COL, read_changelog, read_topic, write_batch
 from fleetflow.sinks.messages import status_messages, vehicle_messages, window_sum_messages
 from fleetflow.sinks.tables import committed_versions
@@ -458,7 +459,7 @@ def restart_status_from_store(spark: SparkSession, store: DataFrame, frames: Dat
     accepted_statuses(decode(frames)).select(*STATUS_COLS).write.mode("overwrite").parquet(
         layout.table("accepted_statuses"))
     statuses = spark.read.parquet(layout.table("accepted_statuses"))
-    changes = so.changes_after_store(store, statuses)
+    changes = so.changes_after_store(store, statuses, tasks=tasks_for(statuses))
     write_batch(status_messages(changes, STATUS_COLS), layout.table("status_topic"), run, key=["message_key"], order=["src_partition", "src_offset"])
     _write_version(so.store_after(store, latest_from_statuses(statuses)), layout.table("status_store"), run)
     so.status_store_rejects(store).write.mode("overwrite").parquet(layout.table("status_store_rejects"))

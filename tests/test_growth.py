@@ -37,3 +37,13 @@ def test_trips_of_more_rows_are_ordered_by_more_tasks(spark, monkeypatch, capsys
     plan = _plan(many, capsys)
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
     assert sorted(many.collect()) == want
+
+
+def test_restart_shares_more_statuses_among_more_tasks(spark, monkeypatch, scratch):
+    store = spark.createDataFrame([], "vehicle_id string, state binary")
+    want = sorted(jobs.restart_status_from_store(spark, store, _frames(spark), f"{scratch}/few").collect())
+    used, changes = [], jobs.so.changes_after_store
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(jobs.so, "changes_after_store", lambda *a, tasks=None: used.append(tasks) or changes(*a, tasks=tasks))
+    assert sorted(jobs.restart_status_from_store(spark, store, _frames(spark), f"{scratch}/many").collect()) == want
+    assert used == [9]

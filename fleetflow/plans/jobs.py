@@ -37,6 +37,9 @@ from fleetflow.streaming.landing import start
 
 WINDOW_KEY = ["vehicle_id", "metric_code", "window_start_ms"]
 
+#: Messages of whole frames that one task sorts; they are wider than other rows.
+MESSAGES_PER_TASK = 150_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -372,7 +375,8 @@ def vehicle_topic_job(frames: DataFrame, root: str) -> DataFrame:
     topic is written whole, so another run on the same input adds no message.
     """
     topic = Layout(root).table("vehicle_topic")
-    write_batch(vehicle_messages(frames), topic, 0, key=["message_key"], order=["seq"])
+    tasks = tasks_for(frames, MESSAGES_PER_TASK)
+    write_batch(vehicle_messages(frames, tasks=tasks), topic, 0, key=["message_key"], order=["seq"], partitions=tasks)
     return read_topic(frames.sparkSession, topic).drop(BATCH_COL)
 
 

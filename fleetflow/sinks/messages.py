@@ -47,8 +47,11 @@ def charge_alert_messages(alerts: DataFrame) -> DataFrame:
     return alerts.select("src_partition", "src_offset", "pos", "record_ts", "value", F.col("vehicle_id").alias("message_key"), value.alias("message_value"))
 
 
-def vehicle_messages(frames: DataFrame, stretch_us: int = HOUR_US) -> DataFrame:
-    """One message per frame and vehicle with the vehicle's own readings, numbered in time order by ``seq``."""
+def vehicle_messages(frames: DataFrame, stretch_us: int = HOUR_US, tasks: int | None = None) -> DataFrame:
+    """One message per frame and vehicle with the vehicle's own readings, numbered in time order by ``seq``.
+
+    ``tasks`` share the messages, as in :func:`prefix_aggregate`.
+    """
     ids = F.transform("readings", lambda r: r["vehicle_id"])
     vehicles = F.array_distinct(F.filter(ids, lambda v: v.isNotNull()))
 
@@ -58,6 +61,6 @@ def vehicle_messages(frames: DataFrame, stretch_us: int = HOUR_US) -> DataFrame:
 
     messages = generate(decode(frames), FRAME_COLS, F.transform(vehicles, message), marker="vehicle_id")
     numbered = prefix_aggregate(in_time_order(messages).withColumn("one", F.lit(1).cast("long")), ["vehicle_id"], "one", "seq",
-                                tiebreak=TIME_TIES, chunk_offsets=stretch_us, drop_copies=True)
+                                tiebreak=TIME_TIES, chunk_offsets=stretch_us, drop_copies=True, tasks=tasks)
     return numbered.select(F.col("at_partition").alias("src_partition"), F.col("at_offset").alias("src_offset"), F.col("vehicle_id").alias("message_key"),
                            "record_ts", "seq", "n_readings", "message_value")

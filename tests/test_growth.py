@@ -47,3 +47,10 @@ def test_restart_shares_more_statuses_among_more_tasks(spark, monkeypatch, scrat
     monkeypatch.setattr(jobs.so, "changes_after_store", lambda *a, tasks=None: used.append(tasks) or changes(*a, tasks=tasks))
     assert sorted(jobs.restart_status_from_store(spark, store, _frames(spark), f"{scratch}/many").collect()) == want
     assert used == [9]
+
+
+def test_topic_of_more_messages_has_more_partitions(spark, monkeypatch, scratch):
+    monkeypatch.setattr(jobs, "MESSAGES_PER_TASK", 5)
+    topic = jobs.vehicle_topic_job(_frames(spark), scratch).withColumn("file", F.input_file_name())
+    assert topic.select("file").distinct().count() > 4
+    assert topic.groupBy("message_key").agg(F.count_distinct("file").alias("n")).where("n > 1").count() == 0

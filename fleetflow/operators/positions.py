@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.config import HOUR_MS
+from fleetflow.config import HOUR_MS, STATUS_CODES
 from fleetflow.functions.timefn import epoch_ms
 from fleetflow.operators.frames import DECODED_READINGS_CTE, FRAME_COLS, FRAME_KEY, decode, generate
 from fleetflow.operators.reports import TRIP_PLACES_CTE, place_in_trips
-from fleetflow.operators.status import STATUS_ROWS_CTE, accepted_statuses
+from fleetflow.operators.status import STATUS_ROWS_CTE, accepted, to_status
 from fleetflow.plans.ordered import HOUR_US, TIME_TIES, in_time_order, neighbor_in_order
 
 EARTH_RADIUS_KM = 6371.0088
@@ -29,21 +29,26 @@ def distance_km(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(square > 1, 1.0).otherwise(square)))
 
 
-def positions(decoded: DataFrame) -> DataFrame:
-    """The first possible latitude and longitude of each vehicle in each frame (copies kept).
-
-    A vehicle that lacks one of them in a frame has no position there.
-    """
+def _with_positions(decoded: DataFrame, *more: Column) -> DataFrame:
+    """Each frame's key and time, ``more``, and in ``found`` its vehicles with a latitude and longitude."""
     def gauge(code: str, limit: float) -> Column:
         return F.filter("readings", lambda r: (r["metric_code"] == code) & r["vehicle_id"].isNotNull() & r["value"].between(-limit, limit))
 
     def first(name: str, vehicle: Column) -> Column:
         return F.get(F.filter(name, lambda r: r["vehicle_id"] == vehicle), 0)["value"].alias(name)
 
-    gauges = decoded.select(*FRAME_COLS, gauge("LATITUDE", 90.0).alias("latitude"), gauge("LONGITUDE", 180.0).alias("longitude"))
+    gauges = decoded.select(*FRAME_COLS, *more, gauge("LATITUDE", 90.0).alias("latitude"), gauge("LONGITUDE", 180.0).alias("longitude"))
     vehicles = F.array_distinct(F.transform("latitude", lambda r: r["vehicle_id"]))
     found = F.transform(vehicles, lambda v: F.struct(v.alias("vehicle_id"), *(first(name, v) for name in POSITION)))
-    return generate(gauges, FRAME_COLS, F.filter(found, lambda p: p["longitude"].isNotNull()), marker="vehicle_id")
+    return gauges.select(*gauges.columns, F.filter(found, lambda p: p["longitude"].isNotNull()).alias("found"))
+
+
+def positions(decoded: DataFrame) -> DataFrame:
+    """The first possible latitude and longitude of each vehicle in each frame (copies kept).
+
+    A vehicle that lacks one of them in a frame has no position there.
+    """
+    return generate(_with_positions(decoded), FRAME_COLS, F.col("found"), marker="vehicle_id")
 
 
 def impossible_moves(frames: DataFrame, top_speed: float = 200.0, slack_km: float = 1.0, stretch_us: int = HOUR_US) -> DataFrame:
@@ -62,15 +67,33 @@ def impossible_moves(frames: DataFrame, top_speed: float = 200.0, slack_km: floa
     return moves.where((F.col("km") > slack_km) & (F.col("km") > top_speed * F.col("gap_ms") / HOUR_MS))
 
 
+def route_rows(frames: DataFrame) -> DataFrame:
+    """What :func:`points_on_trips` needs of ``frames``: positions and accepted statuses, from one pass over the payloads."""
+    first = F.slice(F.filter("readings", lambda r: r["metric_code"].isin(*STATUS_CODES)), 1, 1)
+    usable = F.filter(first, lambda r: accepted(r["metric_code"], r["vehicle_id"], r["value"]))
+
+    def row(vehicle: Column, status: Column, *position: Column) -> Column:
+        return F.struct(vehicle.alias("vehicle_id"), status.cast("int").alias("status"),
+                        *(c.cast("double").alias(name) for c, name in zip(position, POSITION)))
+
+    found = F.transform("found", lambda p: row(p["vehicle_id"], F.lit(None), *(p[c] for c in POSITION)))
+    statuses = F.transform("statuses", lambda r: row(r["vehicle_id"], to_status(r["value"]), F.lit(None), F.lit(None)))
+    both = _with_positions(decode(frames), usable.alias("statuses"))
+    return generate(both, FRAME_COLS, F.concat(found, statuses), marker="vehicle_id").withColumn("pos", F.lit(0))
+
+
 def route_points(frames: DataFrame, stretch_us: int = HOUR_US) -> DataFrame:
+    """:func:`points_on_trips` of the positions and statuses in ``frames``."""
+    return points_on_trips(route_rows(frames), stretch_us)
+
+
+def points_on_trips(rows: DataFrame, stretch_us: int = HOUR_US) -> DataFrame:
     """Each position on a trip, with the trip's first frame and the position before on the same trip.
 
     Trips are those of :func:`fleetflow.operators.reports.trip_report`; a trip's first and
-    last frame belong to it.
+    last frame belong to it.  ``rows`` (see :func:`route_rows`) are read several times, so
+    they should come from a table.
     """
-    decoded = decode(frames)
-    rows = positions(decoded).withColumn("pos", F.lit(0)).unionByName(
-        accepted_statuses(decoded).select(*FRAME_COLS, "vehicle_id", "status"), allowMissingColumns=True)
     _, placed = place_in_trips(rows, stretch_us)
     trip = ["trip_partition", "trip_offset"]
     points = placed.select("src_partition", "src_offset", *TIME_TIES, "vehicle_id", *POSITION,
@@ -81,7 +104,7 @@ def route_points(frames: DataFrame, stretch_us: int = HOUR_US) -> DataFrame:
 
 
 def trip_routes(points: DataFrame) -> DataFrame:
-    """One row per trip with a position: number of positions, both ends and length, from :func:`route_points`."""
+    """One row per trip with a position: number of positions, both ends and length, from :func:`points_on_trips`."""
     ends = {"start": F.min_by(F.struct(*POSITION), "place"), "end": F.max_by(F.struct(*POSITION), "place")}
     step = F.coalesce(distance_km(F.col("previous"), F.struct(*POSITION)), F.lit(0.0))
     routes = points.groupBy(*FRAME_KEY, "vehicle_id").agg(F.count("*").alias("n_points"), F.sum(step).alias("length_km"),

@@ -44,6 +44,13 @@ def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_frames_raw(spark, table_path(tables_dir, "telemetry_frames"), int(pieces) if pieces else None)
 
 
+def _landed(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as a table of this run, so that what reads them several times parses payloads once."""
+    path = new_work_dir(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_text_raw(spark, table_path(tables_dir, "text_lines"))
 
@@ -478,10 +485,7 @@ def fleet_online_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What trips consist of; payloads are parsed once, into a table that the reports then read."""
-    rows, path = re.trip_rows(_frames(spark, tables_dir)), new_work_dir(spark, "trip-rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _landed(spark, re.trip_rows(_frames(spark, tables_dir)), "trip-rows")
 
 
 def trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -495,7 +499,8 @@ def range_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routes of all trips, which are also written as GeoJSON features, one a line."""
-    points, root = ps.route_points(_frames(spark, tables_dir)), new_work_dir(spark, "routes")
+    rows, root = _landed(spark, ps.route_rows(_frames(spark, tables_dir)), "route-rows"), new_work_dir(spark, "routes")
+    points = ps.points_on_trips(rows)
     points.write.parquet(f"{root}/points")
     points = spark.read.schema(points.schema).parquet(f"{root}/points")
     ps.route_features(points).write.text(f"{root}/features")

@@ -54,3 +54,8 @@ def test_topic_of_more_messages_has_more_partitions(spark, monkeypatch, scratch)
     topic = jobs.vehicle_topic_job(_frames(spark), scratch).withColumn("file", F.input_file_name())
     assert topic.select("file").distinct().count() > 4
     assert topic.groupBy("message_key").agg(F.count_distinct("file").alias("n")).where("n > 1").count() == 0
+
+
+def test_routes_take_positions_and_statuses_from_one_scan(spark, data_root, capsys):
+    rows = ps.route_rows(q._frames(spark, f"{data_root}/sf0.001"))
+    assert _plan(rows, capsys).count("FileScan") == 1

@@ -150,10 +150,22 @@ def daily_distance(frames: DataFrame, codes: Sequence[str] = MILEAGE_CODES) -> D
             .withColumn("distance", F.col("last_value") - F.col("first_value")))
 
 
+def charge_readings(frames: DataFrame, codes: Sequence[str] = CHARGE_CODES) -> DataFrame:
+    """Readings that are a state of charge, from 0 to ``HIGHEST_CHARGE`` (copies kept)."""
+    charges = tracked_readings(decode(frames), codes).where(F.col("value").between(0.0, HIGHEST_CHARGE))
+    return charges.select(*READING_KEY, *SERIES, "value", "record_ts")
+
+
 def charge_sessions(frames: DataFrame, codes: Sequence[str] = CHARGE_CODES, bucket_us: int = HOUR_US) -> DataFrame:
+    """:func:`sessions_of_charges` of the charge readings in ``frames``."""
+    return sessions_of_charges(charge_readings(frames, codes), bucket_us)
+
+
+def sessions_of_charges(charges: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
     """Charging sessions: runs of rising state of charge per vehicle and charge code.
 
-    Values that are no state of charge (below 0 or above ``HIGHEST_CHARGE``) are passed over.
+    ``charges`` are those of :func:`charge_readings`; they are read several times, so they
+    should come from a table.
     Readings of one vehicle and code are taken in order of record time (ties:
     arrival), so late records and several partitions don't break a session; a
     reading *rises* when its value exceeds the previous one.  A session is a run
@@ -165,8 +177,7 @@ def charge_sessions(frames: DataFrame, codes: Sequence[str] = CHARGE_CODES, buck
     ``min_by`` / ``max_by``, combined map-side.
     """
     ties = [*TIME_TIES, "pos"]
-    charges = tracked_readings(decode(frames), codes).where(F.col("value").between(0.0, HIGHEST_CHARGE))
-    rows = in_time_order(charges.select(*READING_KEY, *SERIES, "value", "record_ts"))
+    rows = in_time_order(charges)
     n = neighbor_in_order(rows, SERIES, ["value"], tiebreak=ties, chunk_offsets=bucket_us, drop_copies=True)
     rising = F.col("neighbor").isNotNull() & (F.col("value") > F.col("neighbor.value"))
     flagged = n.select(*rows.columns, rising.alias("rising"),

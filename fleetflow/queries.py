@@ -166,7 +166,7 @@ def daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def charge_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return me.charge_sessions(_frames(spark, tables_dir))
+    return me.sessions_of_charges(_landed(spark, me.charge_readings(_frames(spark, tables_dir)), "charge-readings"))
 
 
 def active_vehicles_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,3 +59,7 @@ def test_topic_of_more_messages_has_more_partitions(spark, monkeypatch, scratch)
 def test_routes_take_positions_and_statuses_from_one_scan(spark, data_root, capsys):
     rows = ps.route_rows(q._frames(spark, f"{data_root}/sf0.001"))
     assert _plan(rows, capsys).count("FileScan") == 1
+
+
+def test_charge_sessions_read_parsed_charges(spark, data_root, capsys):
+    assert "from_json" not in _plan(q.charge_sessions(spark, f"{data_root}/sf0.001"), capsys)

@@ -63,3 +63,12 @@ def test_routes_take_positions_and_statuses_from_one_scan(spark, data_root, caps
 
 def test_charge_sessions_read_parsed_charges(spark, data_root, capsys):
     assert "from_json" not in _plan(q.charge_sessions(spark, f"{data_root}/sf0.001"), capsys)
+
+
+def test_trip_log_of_more_rows_has_the_same_trips(spark, monkeypatch, capsys):
+    rows = re.trip_rows(_frames(spark))
+    want = sorted(re.trip_report(rows).collect())
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 10)
+    many = re.trip_report(rows)
+    assert "REPARTITION_BY_COL" not in _plan(many, capsys)
+    assert len(want) == 30 and sorted(many.collect()) == want
